@@ -34,7 +34,7 @@ from gambit.operators.relational import filter_by_group_size, mode_with_count, s
 from gambit.operators.reshape import category_grid, crosstab_long
 from gambit.operators.stats import approx_quantiles, describe, distribution_profile
 from gambit.operators.windows import expanding_mean, rows_back, running_totals
-from gambit.plans.games import DISTINCT_CTE, distinct_games, raw_games, sql_half_up
+from gambit.plans.games import DISTINCT_CTE, distinct_games, raw_games, sql_half_up, sql_histogram
 
 _SQL_FAMILY = "regexp_replace(split_part(opening_fullname, ':', 1), '^\\s+|\\s+$', '', 'g')"
 
@@ -392,24 +392,7 @@ def games_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> Data
     )
 
 
-def _sql_histogram(measures: dict[str, str], bins: int, source: str, center: bool) -> str:
-    union = "\nUNION ALL\n".join(f"SELECT '{m}' AS measure, CAST({e} AS DOUBLE) AS x FROM {source}" for m, e in measures.items())
-    extra_stats = ", avg(x) AS mean, quantile_cont(x, 0.5) AS median" if center else ""
-    extra_cols = ", s.mean, s.median" if center else ""
-    return f""", v AS ({union}),
-s0 AS (SELECT measure, min(x) AS lo0, max(x) AS hi0{extra_stats} FROM v WHERE x IS NOT NULL GROUP BY measure),
-s AS (SELECT *, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM s0),
-c AS (SELECT v.measure, CAST(least(greatest(floor({float(bins)} * (x - lo) / (hi - lo)) + 1, 1), {bins}) AS INTEGER) AS bin,
-             count(*)::BIGINT AS count
-      FROM v JOIN s USING (measure) WHERE x IS NOT NULL GROUP BY 1, 2),
-g AS (SELECT s.*, CAST(b AS INTEGER) AS bin FROM s, range(1, {bins + 1}) r(b))
-SELECT g.measure, g.bin, lo + (g.bin - 1) * ((hi - lo) / {bins}) AS bin_lo, lo + g.bin * ((hi - lo) / {bins}) AS bin_hi,
-       coalesce(c.count, 0)::BIGINT AS count{extra_cols.replace('s.', 'g.')}
-FROM g LEFT JOIN c ON c.measure = g.measure AND c.bin = g.bin
-"""
-
-
-GAMES_HISTOGRAMS_SQL = DISTINCT_CTE + _sql_histogram(
+GAMES_HISTOGRAMS_SQL = DISTINCT_CTE + sql_histogram(
     {
         "turns": "turns",
         "rating_gap": "abs(white_rating - black_rating)",

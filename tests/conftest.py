@@ -3,6 +3,7 @@ reader of the same Parquet tables."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -68,6 +69,12 @@ def duck(sql: str, folder: str):
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
