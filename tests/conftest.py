@@ -44,17 +44,15 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.conf.get("spark.gambit.outputDir", None)):
-        session.conf.set("spark.gambit.outputDir", tempfile.mkdtemp(prefix="gambit-tests-"))
+    # every test run writes to a fresh folder of its own
+    session.conf.set("spark.gambit.outputDir", tempfile.mkdtemp(prefix="gambit-tests-"))
     yield session
 
 
-@pytest.fixture(scope="session")
-def scratch(spark):
-    """A fresh output folder for this test run."""
-    path = tempfile.mkdtemp(prefix="gambit-run-")
-    spark.conf.set("spark.gambit.outputDir", path)
-    return path
+@pytest.fixture()
+def tmp_dir():
+    """A fresh folder for one test."""
+    return tempfile.mkdtemp(prefix="gambit-test-")
 
 
 def duck(sql: str, folder: str):
