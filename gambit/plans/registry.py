@@ -147,3 +147,38 @@ j AS (SELECT g.winner, r.country FROM distinct_games g LEFT JOIN r ON g.white_id
 SELECT country, count(*)::BIGINT AS games, CAST(count(*) FILTER (WHERE winner = 'White') AS DOUBLE) * 100.0 / count(*) AS white_win_pct
 FROM j GROUP BY country
 """
+
+
+def _normal_name(c) -> F.Column:
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
+def registry_username_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players of the games with no registry row under their exact username
+    that do match a registry username once both are trimmed and lower-cased:
+    the rows a padded or re-cased registry export loses in the exact join.
+    One row per such player: its appearances over both colours, the smallest
+    matching registry username, and how many registry rows match."""
+    games = distinct_games(raw_games(spark, data_dir))
+    seats = games.select(F.explode(F.array("white_id", "black_id")).alias("player")).where(F.col("player").isNotNull())
+    players = seats.groupBy("player").agg(F.count(F.lit(1)).alias("games"))
+    reg = _registry(spark, data_dir).select("username")
+    unmatched = players.join(reg.select(F.col("username").alias("player")), "player", "left_anti")
+    keyed = reg.select("username", _normal_name(F.col("username")).alias("__key"))
+    return (
+        unmatched.withColumn("__key", _normal_name(F.col("player")))
+        .join(keyed, "__key")
+        .groupBy("player", "games")
+        .agg(F.min("username").alias("registry_username"), F.count(F.lit(1)).alias("candidates"))
+    )
+
+
+REGISTRY_USERNAME_MISMATCHES_SQL = DISTINCT_CTE + """
+, s AS (SELECT white_id AS player FROM distinct_games UNION ALL SELECT black_id FROM distinct_games),
+p AS (SELECT player, count(*)::BIGINT AS games FROM s WHERE player IS NOT NULL GROUP BY player),
+u AS (SELECT * FROM p WHERE player NOT IN (SELECT username FROM player_registry))
+SELECT u.player, u.games, min(r.username) AS registry_username, count(*)::BIGINT AS candidates
+FROM u JOIN player_registry r
+  ON lower(regexp_replace(u.player, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(r.username, '^\\s+|\\s+$', '', 'g'))
+GROUP BY u.player, u.games
+"""
