@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gambit.operators.windows import global_running_sum
+
 _BETA = "'org.apache.commons.math3.special.Beta', 'regularizedBeta'"
 _GAMMA = "'org.apache.commons.math3.special.Gamma', 'regularizedGammaQ'"
 _ERF = "'org.apache.commons.math3.special.Erf', 'erfc'"
@@ -98,8 +100,8 @@ def mann_whitney_u(df: DataFrame, value: str, in_first: Column, in_second: Colum
     0.5 continuity correction (normal approximation): one row ``mw_u, mw_p``.
 
     Rows are first reduced to counts per distinct value; mid-ranks come from a
-    running sum over those distinct values, so the ordered step handles one
-    row per distinct value, not one per input row."""
+    running sum over those distinct values, computed in value ranges (see
+    ``global_running_sum``), so no task holds all distinct values."""
     v = F.col(value)
     first = F.coalesce(in_first, F.lit(False))
     second = F.coalesce(in_second, F.lit(False))
@@ -108,8 +110,8 @@ def mann_whitney_u(df: DataFrame, value: str, in_first: Column, in_second: Colum
         .groupBy(v.alias("__v"))
         .agg(F.count(F.lit(1)).cast("double").alias("t"), F.count_if(first).cast("double").alias("a"))
     )
-    upto = Window.orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("midrank", F.sum("t").over(upto) - (F.col("t") - 1) / 2)
+    ranked = global_running_sum(counts, "__v", "t", "__cum")
+    ranked = ranked.withColumn("midrank", F.col("__cum") - (F.col("t") - 1) / 2)
     s = ranked.agg(
         F.sum(F.col("a") * F.col("midrank")).alias("r1"),
         F.sum("a").alias("n1"),

@@ -74,11 +74,15 @@ def running_totals(
     tiebreak: list[str] = (),
     block_width: int = DEFAULT_BLOCK_WIDTH,
     seq: str = "seq",
+    key_rows: str | None = None,
 ) -> DataFrame:
     """Add ``seq`` (0-based position within the key by ``order`` then
     ``tiebreak``) and, for each integer column ``v`` in ``values``,
     ``v__cnt`` and ``v__sum``: the non-NULL count and sum over this row and
-    all earlier rows of the key. ``order`` must be numeric."""
+    all earlier rows of the key. ``order`` must be numeric. With
+    ``key_rows``, also add the key's total row count under that name (taken
+    from the per-block table, so filtering keys by size needs no extra pass
+    over the rows)."""
     keys = _keys(key)
     values = list(values)
     block = F.floor(F.col(order) / F.lit(block_width)).cast("long")
@@ -96,9 +100,11 @@ def running_totals(
         *[F.coalesce(F.sum(F.col(v).cast("long")), F.lit(0)).alias(f"__bs_{v}") for v in values],
     )
     earlier = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("__n").over(Window.partitionBy(*keys)).alias(key_rows)] if key_rows else []
     offsets = sizes.select(
         *keys,
         "__blk",
+        *extra,
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"),
         *[F.coalesce(F.sum(f"__bc_{v}").over(earlier), F.lit(0)).alias(f"__oc_{v}") for v in values],
         *[F.coalesce(F.sum(f"__bs_{v}").over(earlier), F.lit(0)).alias(f"__os_{v}") for v in values],
@@ -160,10 +166,13 @@ def lag_within(
     out: str | None = None,
     tiebreak: list[str] = (),
     block_width: int = DEFAULT_BLOCK_WIDTH,
+    min_key_rows: int = 0,
 ) -> DataFrame:
-    """``LAG(value) OVER (PARTITION BY key ORDER BY order)``; skew-safe."""
+    """``LAG(value) OVER (PARTITION BY key ORDER BY order)``; skew-safe.
+    Keys with fewer than ``min_key_rows`` rows are left out."""
     out = out or f"prev_{value}"
-    x = running_totals(df, key, order, [], tiebreak, block_width, seq="__seq")
+    x = running_totals(df, key, order, [], tiebreak, block_width, seq="__seq", key_rows="__rows")
+    x = x.where(F.col("__rows") >= min_key_rows).drop("__rows")
     x = rows_back(x, key, 1, [value], seq="__seq")
     return x.withColumnRenamed(f"{value}__back", out).drop("__seq")
 
@@ -187,3 +196,26 @@ def expanding_mean_bounded(df: DataFrame, partition: list[str], order: list[Colu
 def sequence_number(df: DataFrame, partition: list[str], order: list[Column], out: str = "seq") -> DataFrame:
     """Zero-based position inside bounded groups."""
     return df.withColumn(out, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)) - 1)
+
+
+def global_running_sum(df: DataFrame, order: str, value: str, out: str, buckets: int = 256) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows whose ``order`` is
+    smaller or equal (``order`` unique per row, e.g. a table of distinct
+    values with their counts).
+
+    A single ordered window would move every row into one task. Instead the
+    rows are cut into ``buckets`` ranges of ``order`` at approximate
+    quantiles, summed with a window inside each range, and shifted by the
+    totals of all earlier ranges; the per-range table has at most ``buckets``
+    rows, so broadcasting it is bounded by construction."""
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(order, probs, 10000).alias("__b"))
+    x = df.withColumn("__b", bounds.scalar())
+    x = x.withColumn("__bucket", F.size(F.filter("__b", lambda b: b < F.col(order)))).drop("__b")
+    inside = Window.partitionBy("__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    x = x.withColumn("__in", F.sum(value).over(inside))
+    totals = x.groupBy("__bucket").agg(F.sum(value).alias("__t"))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__bucket", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
+    x = x.join(F.broadcast(offsets), "__bucket")
+    return x.withColumn(out, F.col("__off") + F.col("__in")).drop("__bucket", "__in", "__off")

@@ -30,7 +30,7 @@ from gambit.operators.inference import (
     welch_and_cohen,
 )
 from gambit.operators.profile import duplicate_count, shape
-from gambit.operators.relational import filter_by_group_size, mode_with_count, stack_roles
+from gambit.operators.relational import mode_with_count, stack_roles
 from gambit.operators.reshape import category_grid, crosstab_long
 from gambit.operators.stats import approx_quantiles, describe, distribution_profile
 from gambit.operators.windows import expanding_mean, rows_back, running_totals
@@ -286,13 +286,14 @@ def player_rating_trend(spark: SparkSession, data_dir: str, min_games: int = 15)
     by game_id with a trailing 5-game mean (NULL unless all five ratings
     exist), the running mean and the first peak.
 
-    Skew-safe: positions and prefix sums are computed in game_id blocks, the
-    5-back prefix is fetched by a join on (player, position), and the peak is
-    one aggregated row per player."""
-    g = _games(spark, data_dir).select("white_id", "game_id", "white_rating", "turns", "winner", "victory_status", "black_id", "moves")
-    frequent = filter_by_group_size(g, "white_id", min_games)
-    tiebreak = ["white_rating", "turns", "winner", "victory_status", "black_id", "moves"]
-    x = running_totals(frequent, "white_id", "game_id", ["white_rating"], tiebreak)
+    Skew-safe: positions, prefix sums and per-player row counts come from
+    game_id blocks, the 5-back prefix is fetched by a join on (player,
+    position), and the peak is one aggregated row per player."""
+    g = _games(spark, data_dir).select("white_id", "game_id", "white_rating")
+    # rows sharing a game_id share their ratings, so the order among them does
+    # not change any output value; the rating keeps the order deterministic
+    x = running_totals(g, "white_id", "game_id", ["white_rating"], ["white_rating"], key_rows="__rows")
+    x = x.where(F.col("__rows") >= min_games).drop("__rows")
     x = rows_back(x, "white_id", 5, ["white_rating__cnt", "white_rating__sum"])
     cnt = F.col("white_rating__cnt") - F.coalesce(F.col("white_rating__cnt__back"), F.lit(0))
     tot = F.col("white_rating__sum") - F.coalesce(F.col("white_rating__sum__back"), F.lit(0))

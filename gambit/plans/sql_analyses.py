@@ -15,7 +15,6 @@ from pyspark.sql.window import Window
 
 from gambit.functions.columns import ratio_half_up
 from gambit.operators.windows import lag_within, rank_within, top_per_group
-from gambit.operators.relational import filter_by_group_size
 from gambit.plans.games import (
     ACCEPTED_CTE,
     accepted_games,
@@ -218,8 +217,7 @@ def previous_ratings(spark: SparkSession, data_dir: str, min_games: int = 5) ->
     """For White players with at least ``min_games`` accepted White games,
     each game's rating next to the rating of their previous White game."""
     acc = _accepted(spark, data_dir).select("white_id", "game_id", "white_rating")
-    regular = filter_by_group_size(acc, "white_id", min_games)
-    return lag_within(regular, "white_id", "game_id", "white_rating", out="prev_rating").select(
+    return lag_within(acc, "white_id", "game_id", "white_rating", out="prev_rating", min_key_rows=min_games).select(
         "white_id", "game_id", "white_rating", "prev_rating"
     )
 

@@ -68,3 +68,15 @@ def test_rank_within_matches_sql_rank(frame):
     merged = got.sort_values(["k", "o"]).reset_index(drop=True)
     exp = pdf.assign(r=pdf.groupby("k")["v"].rank(method="min", ascending=False, na_option="bottom"))
     assert list(merged["rank"].astype(int)) == list(exp["r"].astype(int))
+
+
+def test_global_running_sum_over_many_ranges(spark):
+    rng = np.random.default_rng(5)
+    vals = rng.permutation(np.arange(3000)).astype(float) / 7
+    w = rng.integers(1, 5, 3000)
+    sdf = spark.createDataFrame([(float(v), int(x)) for v, x in zip(vals, w)], "v double, w long")
+    from gambit.operators.windows import global_running_sum
+
+    got = global_running_sum(sdf, "v", "w", "cum", buckets=16).toPandas().sort_values("v")
+    order = np.argsort(vals)
+    assert list(got["cum"]) == list(np.cumsum(w[order]))
