@@ -206,8 +206,10 @@ def bootstrap_mean_diff(
     point = base.agg(
         (F.avg(F.when(F.col("grp") == 1, F.col("v"))) - F.avg(F.when(F.col("grp") == 2, F.col("v")))).alias("diff")
     )
-    return interval.select(
-        point.scalar().alias("diff"),
+    from gambit.operators.relational import attach
+
+    return attach(point, interval).select(
+        "diff",
         F.col("__q")[0].alias("lo"),
         F.col("__q")[1].alias("hi"),
         F.lit(n_boot).cast("int").alias("n_boot"),

@@ -120,5 +120,6 @@ def value_counts(df: DataFrame, col: str, normalize: bool = False, name: str = "
     counts = df.where(_q(col).isNotNull()).groupBy(_q(col)).agg(F.count(F.lit(1)).alias(name))
     if not normalize:
         return counts
-    total = counts.agg(F.sum(name)).scalar()
-    return counts.withColumn("pct", F.col(name).cast("double") * 100 / total)
+    from gambit.operators.relational import share_of_total
+
+    return share_of_total(counts, name)

@@ -32,10 +32,20 @@ def filter_by_group_size(df: DataFrame, key: str | list[str], min_rows: int) ->
     return df.join(big, on=keys, how="left_semi")
 
 
+def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (a global ``agg``) to every row.
+
+    The row is broadcast through an equi-join on a constant key; its size is
+    one row by construction. Unlike a scalar subquery it stays in the same
+    plan, so a shuffle both sides share (the input of ``df`` and of the
+    aggregate) runs once and is reused."""
+    return df.withColumn("__one", F.lit(1)).join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
+
+
 def share_of_total(df: DataFrame, count_col: str, out: str = "pct") -> DataFrame:
-    """Add ``100 * count / sum(count)``; the total is one scalar subquery."""
-    total = df.agg(F.sum(count_col)).scalar()
-    return df.withColumn(out, F.col(count_col).cast("double") * 100 / total)
+    """Add ``100 * count / sum(count)``, the total attached as one row."""
+    with_total = attach(df, df.agg(F.sum(count_col).alias("__total")))
+    return with_total.withColumn(out, F.col(count_col).cast("double") * 100 / F.col("__total")).drop("__total")
 
 
 def aligned_add(left: DataFrame, right: DataFrame, key: str, value: str, out: str | None = None) -> DataFrame:

@@ -210,7 +210,7 @@ def global_running_sum(df: DataFrame, order: str, value: str, out: str, buckets:
     rows, so broadcasting it is bounded by construction."""
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(order, probs, 10000).alias("__b"))
-    x = df.withColumn("__b", bounds.scalar())
+    x = df.withColumn("__one", F.lit(1)).join(F.broadcast(bounds.withColumn("__one", F.lit(1))), "__one").drop("__one")
     x = x.withColumn("__bucket", F.size(F.filter("__b", lambda b: b < F.col(order)))).drop("__b")
     inside = Window.partitionBy("__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     x = x.withColumn("__in", F.sum(value).over(inside))

@@ -30,7 +30,7 @@ from gambit.operators.inference import (
     welch_and_cohen,
 )
 from gambit.operators.profile import duplicate_count, shape
-from gambit.operators.relational import mode_with_count, stack_roles
+from gambit.operators.relational import attach, mode_with_count, stack_roles
 from gambit.operators.reshape import category_grid, crosstab_long
 from gambit.operators.stats import approx_quantiles, describe, distribution_profile
 from gambit.operators.windows import expanding_mean, rows_back, running_totals
@@ -449,10 +449,9 @@ def rated_length_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _games(spark, data_dir)
     first, second = _rated_split()
     w = welch_and_cohen(two_sample_moments(g, "turns", first, second))
-    mw = mann_whitney_u(g, "turns", first, second).select(F.struct("mw_u", "mw_p").alias("s")).scalar()
-    return w.select(
-        "n1", "n2", "mean1", "mean2", "welch_t", "welch_df", "welch_p", "cohens_d",
-        mw.getField("mw_u").alias("mw_u"), mw.getField("mw_p").alias("mw_p"),
+    mw = mann_whitney_u(g, "turns", first, second)
+    return attach(w, mw).select(
+        "n1", "n2", "mean1", "mean2", "welch_t", "welch_df", "welch_p", "cohens_d", "mw_u", "mw_p"
     )
 
 
