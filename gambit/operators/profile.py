@@ -83,27 +83,32 @@ def duplicate_count(df: DataFrame, subset: list[str] | None = None, name: str =
     return groups.agg(F.coalesce(F.sum(F.col("__k") - 1), F.lit(0)).cast("long").alias(name))
 
 
+def _as_key(df: DataFrame, name: str) -> Column:
+    """A text key that is equal exactly when the values are equal (floating
+    zeros unified, as Spark's own distinct does)."""
+    c = _q(name)
+    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def distinct_counts(df: DataFrame, table_name: str | None = None) -> DataFrame:
     """Exact distinct non-NULL count and presence of NULL for every column:
-    ``[table_name,] column_name, distinct_values, has_null``."""
-    aggs = []
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_distinct(_q(c)).alias(f"__d{i}"))
-        aggs.append(F.max(_q(c).isNull()).alias(f"__h{i}"))
-    wide = df.agg(*aggs)
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"__d{i}").cast("long").alias("distinct_values"),
-                    F.coalesce(F.col(f"__h{i}"), F.lit(False)).alias("has_null"),
-                )
-                for i, c in enumerate(df.columns)
-            ]
+    ``[table_name,] column_name, distinct_values, has_null``.
+
+    Every row is stacked into ``(column, value)`` pairs; a first aggregation
+    removes repeated pairs (partially, before the shuffle) and a second
+    counts them per column. Two shuffles in total, however many columns."""
+    pairs = df.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), _as_key(df, c).alias("__v")) for c in df.columns])
         )
     )
-    out = wide.select(rows)
+    distinct_pairs = pairs.groupBy("column_name", "__v").agg(F.lit(1).alias("__one"))
+    out = distinct_pairs.groupBy("column_name").agg(
+        F.count("__v").alias("distinct_values"), F.max(F.col("__v").isNull()).alias("has_null")
+    )
+    out = out.select("column_name", "distinct_values", F.coalesce("has_null", F.lit(False)).alias("has_null"))
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
     return out

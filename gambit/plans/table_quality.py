@@ -55,3 +55,67 @@ def table_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_columns(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Columns whose missing share reaches ``threshold`` (nothing is dropped)."""
     return sparse_of(table_null_profile(spark, data_dir), threshold)
+
+
+# Stored columns of each table, in order, as (name, is_floating); the
+# reference statements below are written out from them.
+TABLE_COLUMNS = {
+    "games_raw": [
+        ("game_id", False), ("rated", False), ("created_at", False), ("turns", False), ("victory_status", False),
+        ("winner", False), ("time_increment", False), ("white_id", False), ("white_rating", False),
+        ("black_id", False), ("black_rating", False), ("moves", False), ("opening_code", False),
+        ("opening_fullname", False), ("opening_shortname", False), ("opening_response", False),
+        ("opening_variation", False), ("opening_ply", False),
+    ],
+    "player_registry": [
+        ("username", False), ("display_name", False), ("country", False), ("registered_year", False),
+        ("rating_registry", False), ("total_games_registry", False), ("account_status", False),
+        ("email_verified", False), ("join_platform", False),
+    ],
+    "temp_monthly": [("Source", False), ("Year", False), ("Mean", True)],
+    "temp_annual": [("Source", False), ("Year", False), ("Mean", True)],
+    "catalog_titles": [
+        ("show_id", False), ("type", False), ("title", False), ("director", False), ("country", False),
+        ("date_added", False), ("release_year", False), ("rating", False), ("duration", False),
+        ("listed_in", False), ("description", False),
+    ],
+    "health_indicators": [
+        ("country", False), ("year", False), ("status", False), ("life_expectancy", True),
+        ("adult_mortality", True), ("infant_deaths", False), ("alcohol", True), ("bmi", True), ("gdp", True),
+        ("population", True), ("schooling", True), ("hiv_aids", True),
+    ],
+}
+
+
+def _sql_missing(col: str, floating: bool) -> str:
+    return f'("{col}" IS NULL OR isnan("{col}"))' if floating else f'"{col}" IS NULL'
+
+
+TABLE_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*)::BIGINT AS n_rows,
+  count(*) FILTER (WHERE {_sql_missing(c, fl)})::BIGINT AS nulls,
+  CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE {_sql_missing(c, fl)}) AS DOUBLE) * 100 / count(*) END AS null_pct
+FROM {t}"""
+    for t, cols in TABLE_COLUMNS.items()
+    for c, fl in cols
+)
+
+COLUMN_DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT "{c}")::BIGINT AS distinct_values,
+  coalesce(bool_or("{c}" IS NULL), false) AS has_null FROM {t}"""
+    for t, cols in TABLE_COLUMNS.items()
+    for c, _ in cols
+)
+
+TABLE_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*)::BIGINT AS n_rows,
+  (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS duplicate_rows,
+  (count(*) - (SELECT count(*) FROM (SELECT DISTINCT "{PROJECT_TABLES[t]}" FROM {t})))::BIGINT AS duplicate_keys FROM {t}"""
+    for t in TABLE_COLUMNS
+)
+
+SPARSE_COLUMNS_SQL = f"""
+WITH p AS ({TABLE_NULL_PROFILE_SQL})
+SELECT table_name, column_name, CAST(nulls AS DOUBLE) / n_rows AS null_share FROM p
+WHERE n_rows > 0 AND CAST(nulls AS DOUBLE) / n_rows >= 0.9
+"""
