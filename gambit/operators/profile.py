@@ -25,6 +25,18 @@ def _is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns, in stored order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+
+
+def select_columns(df: DataFrame, keep) -> DataFrame:
+    """Keep the columns whose name satisfies ``keep`` (a predicate on the
+    name), in stored order; for example ``lambda c: c >= "1950"`` on a pivot
+    whose columns are decades."""
+    return df.select(*[_q(c) for c in df.columns if keep(c)])
+
+
 def shape(df: DataFrame) -> DataFrame:
     """One row: ``n_rows`` and ``n_columns`` (the stored columns)."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(

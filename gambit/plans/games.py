@@ -6,16 +6,17 @@
   are identical and that row passes the games-table constraints.
 * ``players_dim`` / ``openings_dim`` / ``games_fact``: the star schema.
 
-Acceptance costs one shuffle: rows are hash-partitioned on ``game_id``; the
-exact de-duplication and the per-game row count then run inside those
-partitions (a hash partitioning on ``game_id`` already clusters equal rows).
+Acceptance is planned to survive hot groups: exact de-duplication runs with
+partial aggregation, so a row copied a billion times collapses inside each
+task before the shuffle; the number of distinct rows per game_id is a second,
+partially aggregated count over the narrow key; and the count is joined back
+on game_id, where adaptive execution splits a skewed key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gambit.functions.columns import opening_family
 from gambit.operators.relational import first_row_per_key, stack_roles
@@ -57,9 +58,10 @@ def rejection_reason(conflicting: Column) -> Column:
 
 def split_games(raw: DataFrame) -> DataFrame:
     """Distinct raw rows plus ``reason`` (NULL for accepted games)."""
-    d = raw.repartition("game_id").dropDuplicates()
-    rows_of_game = F.count(F.lit(1)).over(Window.partitionBy("game_id"))
-    return d.withColumn("reason", rejection_reason(rows_of_game > 1))
+    d = raw.dropDuplicates()
+    versions = d.groupBy("game_id").agg(F.count(F.lit(1)).alias("__versions"))
+    j = d.join(versions, d["game_id"].eqNullSafe(versions["game_id"])).drop(versions["game_id"])
+    return j.withColumn("reason", rejection_reason(F.col("__versions") > 1)).drop("__versions")
 
 
 def accepted_games(raw: DataFrame) -> DataFrame:

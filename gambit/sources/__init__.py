@@ -1,6 +1,6 @@
 """Reading, caching, conforming and writing tables."""
 
-from gambit.sources.tables import read_table, table_path
+from gambit.sources.tables import query, read_table, table_path
 from gambit.sources.files import (
     append_checked,
     conform,
@@ -13,6 +13,7 @@ __all__ = [
     "append_checked",
     "conform",
     "load_cached",
+    "query",
     "read_csv",
     "read_table",
     "table_path",

@@ -77,3 +77,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames registered as temporary views under the
+    given names (common table expressions and all of Spark SQL included)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
