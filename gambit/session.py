@@ -14,6 +14,11 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.gambit.outputDir"
 
+# Version of the on-disk layout of caches and stream state. A change to a
+# stream's plan or a cached schema gets a new number, so a job never resumes
+# from state written by a different plan.
+LAYOUT_VERSION = "v1"
+
 
 def output_root(spark: SparkSession) -> str:
     """Shared folder for everything the library writes."""
@@ -33,9 +38,9 @@ def source_tag(path: str) -> str:
 
 
 def output_path(spark: SparkSession, kind: str, name: str, source: str | None = None) -> str:
-    """``<root>/<kind>/<name>[-<tag of source>]``."""
+    """``<root>/<kind>/<layout version>/<name>[-<tag of source>]``."""
     leaf = name if source is None else f"{name}-{source_tag(source)}"
-    return f"{output_root(spark)}/{kind}/{leaf}"
+    return f"{output_root(spark)}/{kind}/{LAYOUT_VERSION}/{leaf}"
 
 
 def cluster_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
