@@ -139,8 +139,10 @@ def outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _games(spark, data_dir)
     long = stack_roles(g, {"winner": {"value": "winner"}, "victory_status": {"value": "victory_status"}}, "dimension")
     counts = long.where(F.col("value").isNotNull()).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("games"))
-    total = F.sum("games").over(Window.partitionBy("dimension"))
-    return counts.withColumn("pct", F.col("games") * 100.0 / total)
+    totals = counts.groupBy("dimension").agg(F.sum("games").alias("__total"))
+    return counts.join(F.broadcast(totals), "dimension").select(
+        "dimension", "value", "games", (F.col("games") * 100.0 / F.col("__total")).alias("pct")
+    )
 
 
 OUTCOME_SHARES_SQL = DISTINCT_CTE + """
@@ -213,6 +215,7 @@ def game_length_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("game_length")
         .agg(F.count(F.lit(1)).alias("games"))
     )
+    # three classes at most, so the whole-table window sees three rows
     total = F.sum("games").over(Window.partitionBy())
     return counts.withColumn("pct", ratio_half_up(F.col("games") * 100, total, 2))
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gambit.functions.columns import COUNTRY_ALIASES, recode_country
+from gambit.operators.relational import share_of_total
 from gambit.plans.games import DISTINCT_CTE, distinct_games, raw_games
 from gambit.sources.tables import read_table
 
@@ -122,7 +122,7 @@ def registry_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("users"))
     )
-    return counts.withColumn("pct", F.col("users") * 100.0 / F.sum("users").over(Window.partitionBy()))
+    return share_of_total(counts, "users")
 
 
 REGISTRY_COUNTRY_COUNTS_SQL = f"""

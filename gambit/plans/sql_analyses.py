@@ -31,7 +31,8 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _total_over(df: DataFrame, col: str) -> F.Column:
-    """Sum of ``col`` over the whole (small, already aggregated) table."""
+    """Sum of ``col`` over a whole aggregated table that has at most a
+    handful of rows (accepted games have three winner values)."""
     return F.sum(col).over(Window.partitionBy())
 
 
