@@ -62,7 +62,8 @@ def parse_added_date(c: str = "date_added") -> F.Column:
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.regexp_extract(text, pattern, 1)).cast("int")
     day = F.regexp_extract(text, pattern, 2).try_cast("int")
     year = F.regexp_extract(text, pattern, 3).try_cast("int")
-    return F.when(text.rlike(pattern), F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
+    stamp = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike(pattern), stamp.cast("date"))
 
 
 def titles_added_per_year(spark: SparkSession, data_dir: str, first: int = 2013, last: int = 2021) -> DataFrame:
