@@ -6,17 +6,21 @@
   are identical and that row passes the games-table constraints.
 * ``players_dim`` / ``openings_dim`` / ``games_fact``: the star schema.
 
-Acceptance is planned to survive hot groups: exact de-duplication runs with
-partial aggregation, so a row copied a billion times collapses inside each
-task before the shuffle; the number of distinct rows per game_id is a second,
-partially aggregated count over the narrow key; and the count is joined back
-on game_id, where adaptive execution splits a skewed key.
+Acceptance reads the raw table once. Exact de-duplication runs with partial
+aggregation, so a row copied a billion times collapses inside each task
+before the first shuffle; the distinct rows are then hash-partitioned on
+game_id and counted per game_id with a window, which needs no further
+shuffle. (A self-join of the distinct rows with their per-game counts would
+scan and de-duplicate the raw table twice, since Spark does not reuse that
+exchange across the two branches.) A game_id's distinct versions share one
+task, which spills to disk if one id ever carried very many.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gambit.functions.columns import opening_family
 from gambit.operators.relational import first_row_per_key, stack_roles
@@ -59,9 +63,8 @@ def rejection_reason(conflicting: Column) -> Column:
 def split_games(raw: DataFrame) -> DataFrame:
     """Distinct raw rows plus ``reason`` (NULL for accepted games)."""
     d = raw.dropDuplicates()
-    versions = d.groupBy("game_id").agg(F.count(F.lit(1)).alias("__versions"))
-    j = d.join(versions, d["game_id"].eqNullSafe(versions["game_id"])).drop(versions["game_id"])
-    return j.withColumn("reason", rejection_reason(F.col("__versions") > 1)).drop("__versions")
+    versions = F.count(F.lit(1)).over(Window.partitionBy("game_id"))
+    return d.withColumn("reason", rejection_reason(versions > 1))
 
 
 def accepted_games(raw: DataFrame) -> DataFrame:
@@ -111,15 +114,22 @@ def players_dim(accepted: DataFrame, chronological: bool = False) -> DataFrame:
     partial aggregation, so a very active user does not load one task.
     """
     a = appearances(accepted)
-    is_white = (F.col("side") == "White").cast("int")
-    if chronological:
-        order = F.struct(F.col("game_id"), is_white)
-    else:
-        order = F.struct(1 - is_white, F.col("game_id"))
-    return a.groupBy("username").agg(
-        F.max_by("rating", order).alias("last_rating"),
+    white, black = F.col("side") == "White", F.col("side") == "Black"
+    # per side, the latest game_id and its rating; every buffer is fixed-width,
+    # so the aggregation stays hash-based with partial aggregation
+    per_user = a.groupBy("username").agg(
         F.count(F.lit(1)).alias("total_games"),
+        F.max(F.when(white, F.col("game_id"))).alias("__wg"),
+        F.max(F.when(black, F.col("game_id"))).alias("__bg"),
+        F.max_by(F.when(white, F.col("rating")), F.when(white, F.col("game_id"))).alias("__wr"),
+        F.max_by(F.when(black, F.col("rating")), F.when(black, F.col("game_id"))).alias("__br"),
     )
+    if chronological:
+        use_white = F.col("__bg").isNull() | (F.col("__wg").isNotNull() & (F.col("__wg") >= F.col("__bg")))
+    else:
+        use_white = F.col("__bg").isNull()
+    last = F.when(use_white, F.col("__wr")).otherwise(F.col("__br"))
+    return per_user.select("username", last.alias("last_rating"), "total_games")
 
 
 def family_of_dimension(openings: DataFrame) -> DataFrame:
