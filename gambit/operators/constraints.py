@@ -45,6 +45,13 @@ def check_conditions(df: DataFrame, conditions: dict[str, Column], table: str) -
     )
 
 
+def check_columns(df: DataFrame, not_null: list[str], conditions: dict[str, Column], table: str) -> DataFrame:
+    """``check_not_null`` and ``check_conditions`` from a single aggregation."""
+    pairs = [(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in not_null]
+    pairs += [(f"check:{name}", F.count_if(~F.coalesce(cond, F.lit(True)))) for name, cond in conditions.items()]
+    return _report(table, pairs, df)
+
+
 def check_primary_key(df: DataFrame, key: str, table: str) -> DataFrame:
     """'primary_key:KEY': rows whose non-NULL key occurs in more than one row."""
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__k"))

@@ -64,9 +64,13 @@ def two_sample_moments(df: DataFrame, value: str, in_first: Column, in_second: C
     """One row: n1, n2, mean1, mean2, var1, var2 over non-NULL values of each
     sample (one aggregation)."""
     v = F.col(value).cast("double")
-    a = F.when(F.coalesce(in_first, F.lit(False)), v)
-    b = F.when(F.coalesce(in_second, F.lit(False)), v)
-    return df.agg(
+    first = F.coalesce(in_first, F.lit(False))
+    second = F.coalesce(in_second, F.lit(False))
+    a = F.when(first, v)
+    b = F.when(second, v)
+    # the same row filter as the rank and bootstrap paths, so plans that
+    # combine them share one computation of the input
+    return df.where(F.col(value).isNotNull() & (first | second)).agg(
         F.count(a).alias("n1"),
         F.count(b).alias("n2"),
         F.avg(a).alias("mean1"),

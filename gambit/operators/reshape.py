@@ -31,20 +31,34 @@ def melt(df: DataFrame, ids: list[str], values: list[str], var_name: str, value_
 
 
 def category_grid(cells: DataFrame, row: str, col: str) -> DataFrame:
-    """Every (row, col) combination of the category values present in an
-    aggregated table. The two value sets are gathered into one row and
-    exploded; they hold distinct categories, not data rows."""
+    """Every (row, col) combination of the non-NULL category values present
+    in an aggregated table. The two value sets are gathered into one row and
+    exploded; they hold distinct categories, not data rows. Because a set
+    ignores repeats, Spark computes it straight from the two input columns
+    (partial sets per task), without the aggregations behind ``cells``."""
     sets = cells.agg(F.collect_set(row).alias("__r"), F.collect_set(col).alias("__c"))
     return sets.select(F.explode("__r").alias(row), "__c").select(row, F.explode("__c").alias(col))
 
 
+def fill_grid(cells: DataFrame, row: str, col: str, values: list[str]) -> DataFrame:
+    """Spread an aggregated ``(row, col, values...)`` table over the full grid
+    of the non-NULL row and column values it contains; absent cells get NULL
+    values. The grid comes from the value sets of ``cells`` (``collect_set``
+    skips NULL) and meets ``cells`` again through a NULL-safe join, which
+    adds no inferred filter to the aggregated side."""
+    from gambit.operators.windows import _null_safe_join
+
+    grid = category_grid(cells, row, col)
+    return _null_safe_join(grid, cells.select(row, col, *values), [row, col], how="left")
+
+
 def crosstab_long(df: DataFrame, row: str, col: str, name: str = "count") -> DataFrame:
     """Contingency counts in long form over the full grid of present row and
     column values, zero cells kept; rows with a NULL key are dropped."""
     base = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
     cells = base.groupBy(row, col).agg(F.count(F.lit(1)).alias(name))
-    grid = category_grid(cells, row, col)
-    return grid.join(cells, [row, col], "left").select(row, col, F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name))
+    grid = fill_grid(cells, row, col, [name])
+    return grid.select(row, col, F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name))
 
 
 def split_explode(df: DataFrame, col: str, sep: str, out: str | None = None, keep: list[str] | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from gambit.operators.inference import (
 )
 from gambit.operators.profile import duplicate_count, shape
 from gambit.operators.relational import attach, mode_with_count, stack_roles
-from gambit.operators.reshape import category_grid, crosstab_long
+from gambit.operators.reshape import crosstab_long, fill_grid
 from gambit.operators.stats import approx_quantiles, describe, distribution_profile
 from gambit.operators.windows import expanding_mean, rows_back, running_totals
 from gambit.plans.games import DISTINCT_CTE, distinct_games, raw_games, sql_half_up, sql_histogram
@@ -260,16 +260,15 @@ SELECT victory_status, n, q1, median, q3, whisker_low, whisker_high, n_outliers
 def turns_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean turns (1 place, half up) for every (victory status, winner) pair
     of the present values, NULL for empty cells (long form)."""
-    g = _games(spark, data_dir)
+    # cells keep NULL statuses and winners, so the grid spans every value seen
+    # anywhere, also in rows whose other field is NULL
     cells = (
-        g.where(F.col("victory_status").isNotNull() & F.col("winner").isNotNull())
+        _games(spark, data_dir)
         .groupBy("victory_status", "winner")
         .agg(F.sum("turns").alias("s"), F.count("turns").alias("n"))
     )
-    grid = category_grid(g, "victory_status", "winner")
-    return grid.join(cells, ["victory_status", "winner"], "left").select(
-        "victory_status", "winner", ratio_half_up("s", "n", 1).alias("avg_turns")
-    )
+    filled = fill_grid(cells, "victory_status", "winner", ["s", "n"])
+    return filled.select("victory_status", "winner", ratio_half_up("s", "n", 1).alias("avg_turns"))
 
 
 TURNS_PIVOT_SQL = DISTINCT_CTE + f"""
@@ -449,8 +448,9 @@ def _rated_split():
 def rated_length_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turns of rated (1) versus unrated (2) games: Welch t-test, Cohen's d
     and Mann-Whitney U, two-sided."""
-    g = _games(spark, data_dir)
     first, second = _rated_split()
+    # both tests read the same filtered rows, so Spark computes them once
+    g = _games(spark, data_dir).where(F.col("turns").isNotNull() & F.col("rated").isNotNull()).select("turns", "rated")
     w = welch_and_cohen(two_sample_moments(g, "turns", first, second))
     mw = mann_whitney_u(g, "turns", first, second)
     return attach(w, mw).select(

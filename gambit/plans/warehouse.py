@@ -199,11 +199,22 @@ def games_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of every games-table constraint over the raw export (every
     row, repeats included), one row per constraint even when 0."""
     raw = raw_games(spark, data_dir)
-    return union_reports(
-        check_not_null(raw, FACT_COLUMNS, "games"),
-        check_primary_key(raw, "game_id", "games"),
-        check_conditions(raw, {"winner": F.col("winner").isin(*WINNERS), "turns": F.col("turns") >= 1}, "games"),
+    checks = {"winner": F.col("winner").isin(*WINNERS), "turns": F.col("turns") >= 1}
+    # one scan: counts per game_id (partially aggregated), then summed
+    per_id = raw.groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__n_{c}") for c in FACT_COLUMNS],
+        *[F.count_if(~F.coalesce(cond, F.lit(True))).alias(f"__c_{name}") for name, cond in checks.items()],
+    )
+    names = [f"not_null:{c}" for c in FACT_COLUMNS] + ["primary_key:game_id"] + [f"check:{n}" for n in checks]
+    sums = [F.sum(f"__n_{c}") for c in FACT_COLUMNS]
+    sums.append(F.sum(F.when(F.col("game_id").isNotNull() & (F.col("__rows") > 1), F.col("__rows"))))
+    sums += [F.sum(f"__c_{n}") for n in checks]
+    totals = per_id.agg(*[F.coalesce(s, F.lit(0)).cast("long").alias(f"__v{i}") for i, s in enumerate(sums)])
+    rows = F.inline(
+        F.array(*[F.struct(F.lit(n).alias("constraint_name"), F.col(f"__v{i}").alias("violations")) for i, n in enumerate(names)])
     )
+    return totals.select(F.lit("games").alias("table_name"), rows)
 
 
 GAMES_CONSTRAINT_REPORT_SQL = (
