@@ -46,7 +46,7 @@ def game_row(game_id, white_id, white_rating, black_id, black_rating, winner, tu
     row = {
         "game_id": game_id,
         "rated": True,
-        "created_at": datetime.datetime(2016, 1, 1) + datetime.timedelta(hours=game_id),
+        "created_at": datetime.datetime(2016, 1, 1) + datetime.timedelta(hours=game_id % 40000),
         "turns": turns,
         "victory_status": "Draw" if winner == "Draw" else "Resign",
         "winner": winner,
