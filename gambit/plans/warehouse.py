@@ -35,7 +35,7 @@ from gambit.plans.games import (
 )
 from gambit.session import output_path
 from gambit.sources.files import conform, load_cached, write_csv
-from gambit.sources.tables import GAMES_RAW_SCHEMA, table_path
+from gambit.sources.tables import GAMES_RAW_SCHEMA, GAMES_SCHEMA, OPENINGS_SCHEMA, PLAYERS_SCHEMA, table_path
 
 RAW_COLUMNS = [f.name for f in GAMES_RAW_SCHEMA.fields]
 
@@ -293,9 +293,10 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, verify the stored row counts, then write the ranking and feature
     exports. Returns ``table_name, row_count`` of the written tables."""
     accepted, _ = _split_stored(spark, data_dir)
-    games = games_fact(accepted)
-    players = players_dim(accepted)
-    openings = openings_dim(accepted)
+    # conform to the declared table schemas (types, column order, defaults)
+    games = conform(games_fact(accepted), GAMES_SCHEMA)
+    players = conform(players_dim(accepted), PLAYERS_SCHEMA, defaults={"total_games": 0})
+    openings = conform(openings_dim(accepted), OPENINGS_SCHEMA)
     enforce(warehouse_report(players, openings, games))
     tables = {"players": (players, "username"), "openings": (openings, "opening_code"), "games": (games, "game_id")}
     stored = {}

@@ -4,7 +4,6 @@ Parquet scan, and results do not depend on how the input is partitioned."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from gambit.plans import climate, explore, health, registry, sql_analyses, table_quality, titles, warehouse
 from gambit.operators.windows import rank_within, rolling_mean

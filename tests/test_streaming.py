@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gambit.plans.games import games_fact, players_dim
 from gambit.streaming.games_stream import append_valid_games, count_games_by_status, upsert_players
 from tests.conftest import data_dir
-from tests.fixtures import GAMES_RAW_STORED
+
 
 
 @pytest.fixture(scope="module")
