@@ -21,6 +21,12 @@ same output.
 
 The ``(spark, data_dir)`` functions run these jobs to the end of the
 currently available input (``availableNow``) and return the resulting table.
+
+The de-duplication state holds every game_id ever counted, so it grows with
+the history; the jobs use the RocksDB state store (state on local disk,
+snapshots in the checkpoint) unless the session names another provider.
+Spark records the provider in each checkpoint, so a restarted query keeps
+the one it started with.
 """
 
 from __future__ import annotations
@@ -49,9 +55,22 @@ def _reason() -> Column:
     return expr.when(~F.col("winner").isin(*WINNERS), F.lit("check:winner")).when(F.col("turns") < 1, F.lit("check:turns"))
 
 
+_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Switch the session to the RocksDB state store if it still uses the
+    in-memory default; an explicit choice is left alone."""
+    if spark.conf.get(_STATE_PROVIDER_KEY, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
+        spark.conf.set(_STATE_PROVIDER_KEY, _ROCKSDB_PROVIDER)
+
+
 def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``source`` (a folder, or a single file,
     which is watched through its folder and a file-name filter)."""
+    use_disk_state(spark)
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
