@@ -81,23 +81,23 @@ def opening_family(c="opening_fullname") -> Column:
 _TIME_CONTROL = r"^[0-9]+\+[0-9]+$"
 
 
+def _part(c: Column, i: int) -> Column:
+    return F.split_part(c, F.lit("+"), F.lit(i)).try_cast("int")
+
+
 def is_time_control(c="time_increment") -> Column:
     """True when the text is two unsigned integers joined by one '+', no spaces,
     and both fit an int."""
     c = _col(c)
-    return (
-        c.rlike(_TIME_CONTROL)
-        & time_control_part(c, 1).isNotNull()
-        & time_control_part(c, 2).isNotNull()
-    )
+    return F.coalesce(c.rlike(_TIME_CONTROL) & _part(c, 1).isNotNull() & _part(c, 2).isNotNull(), F.lit(False))
 
 
 def time_control_part(c, i: int) -> Column:
     """Part ``i`` (1 = base minutes, 2 = increment seconds) of a ``base+inc``
-    time control as an int; NULL when the text is not well formed."""
+    time control as an int; NULL for both parts when the text is not well
+    formed."""
     c = _col(c)
-    part = F.split_part(c, F.lit("+"), F.lit(i)).try_cast("int")
-    return F.when(c.rlike(_TIME_CONTROL), part)
+    return F.when(is_time_control(c), _part(c, i))
 
 
 def extract_number(c, as_type: str = "double") -> Column:

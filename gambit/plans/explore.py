@@ -548,9 +548,12 @@ def time_control_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TIME_CONTROL_PROFILE_SQL = DISTINCT_CTE + """
-, t AS (SELECT CASE WHEN regexp_full_match(time_increment, '[0-9]+\\+[0-9]+') THEN TRY_CAST(split_part(time_increment, '+', 1) AS INTEGER) END AS b,
-               CASE WHEN regexp_full_match(time_increment, '[0-9]+\\+[0-9]+') THEN TRY_CAST(split_part(time_increment, '+', 2) AS INTEGER) END AS i,
-               turns, winner FROM distinct_games)
+, p AS (SELECT regexp_full_match(time_increment, '[0-9]+\\+[0-9]+')
+                 AND TRY_CAST(split_part(time_increment, '+', 1) AS INTEGER) IS NOT NULL
+                 AND TRY_CAST(split_part(time_increment, '+', 2) AS INTEGER) IS NOT NULL AS ok, * FROM distinct_games),
+t AS (SELECT CASE WHEN ok THEN TRY_CAST(split_part(time_increment, '+', 1) AS INTEGER) END AS b,
+             CASE WHEN ok THEN TRY_CAST(split_part(time_increment, '+', 2) AS INTEGER) END AS i,
+             turns, winner FROM p)
 SELECT b AS time_base, i AS time_inc, count(*)::BIGINT AS games, avg(turns) AS avg_turns,
        CAST(count(*) FILTER (WHERE winner = 'Draw') AS DOUBLE) * 100.0 / count(*) AS draw_pct
 FROM t GROUP BY 1, 2

@@ -65,3 +65,10 @@ def test_date_parsers(spark):
     data = [(" March 5, 2019",), ("march 5, 2019",), ("February 30, 2019",), ("unknown",), ("2019-13-01",), ("December 31, 2021 ",)]
     got = values(spark, data, "d string", parse_added_date("d").cast("string"))
     assert got == ["2019-03-05", None, None, None, None, "2021-12-31"]
+
+
+def test_time_control_parts_fail_together(spark):
+    data = [("99999999999+1",), ("10+99999999999",), ("5+3",)]
+    base = values(spark, data, "t string", time_control_part("t", 1))
+    inc = values(spark, data, "t string", time_control_part("t", 2))
+    assert list(zip(base, inc)) == [(None, None), (None, None), (5, 3)]
