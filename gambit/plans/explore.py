@@ -636,3 +636,34 @@ SELECT player, count(*)::BIGINT AS games, count(*) FILTER (WHERE winner = side):
        min(rating) AS min_rating, max(rating) AS max_rating
 FROM a WHERE player IS NOT NULL GROUP BY player
 """
+
+
+def upset_rate_by_rating_gap(spark: SparkSession, data_dir: str, band: int = 100) -> DataFrame:
+    """How often the lower-rated side wins, per band of the rating gap.
+
+    Decisive games (winner exactly 'White' or 'Black') with both ratings
+    present and unequal; ``gap_band`` is the absolute gap rounded down to a
+    multiple of ``band``. Per band: games, upsets (won by the lower-rated
+    side) and their percentage."""
+    g = _games(spark, data_dir).where(
+        F.col("winner").isin("White", "Black") & (F.col("white_rating") != F.col("black_rating"))
+    )
+    lower_won = ((F.col("winner") == "White") & (F.col("white_rating") < F.col("black_rating"))) | (
+        (F.col("winner") == "Black") & (F.col("black_rating") < F.col("white_rating"))
+    )
+    gap = F.abs(F.col("white_rating") - F.col("black_rating"))
+    out = g.groupBy((F.floor(gap / band) * band).cast("int").alias("gap_band")).agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(lower_won).alias("upsets")
+    )
+    return out.withColumn("upset_pct", F.col("upsets") * 100.0 / F.col("games"))
+
+
+UPSET_RATE_BY_RATING_GAP_SQL = DISTINCT_CTE + """
+, d AS (SELECT * FROM distinct_games WHERE winner IN ('White', 'Black') AND white_rating <> black_rating)
+SELECT CAST(floor(abs(white_rating - black_rating) / 100) * 100 AS INTEGER) AS gap_band, count(*)::BIGINT AS games,
+       count(*) FILTER (WHERE (winner = 'White' AND white_rating < black_rating)
+                           OR (winner = 'Black' AND black_rating < white_rating))::BIGINT AS upsets,
+       CAST(count(*) FILTER (WHERE (winner = 'White' AND white_rating < black_rating)
+                                OR (winner = 'Black' AND black_rating < white_rating)) AS DOUBLE) * 100.0 / count(*) AS upset_pct
+FROM d GROUP BY 1
+"""
