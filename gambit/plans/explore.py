@@ -34,7 +34,16 @@ from gambit.operators.relational import attach, mode_with_count, stack_roles
 from gambit.operators.reshape import crosstab_long, fill_grid
 from gambit.operators.stats import approx_quantiles, describe, distribution_profile
 from gambit.operators.windows import expanding_mean, rows_back, running_totals
-from gambit.plans.games import DISTINCT_CTE, distinct_games, raw_games, sql_half_up, sql_histogram
+from gambit.plans.games import (
+    ACCEPTED_CTE,
+    DISTINCT_CTE,
+    accepted_games,
+    appearances,
+    distinct_games,
+    raw_games,
+    sql_half_up,
+    sql_histogram,
+)
 
 _SQL_FAMILY = "regexp_replace(split_part(opening_fullname, ':', 1), '^\\s+|\\s+$', '', 'g')"
 
@@ -667,3 +676,51 @@ SELECT CAST(floor(abs(white_rating - black_rating) / 100) * 100 AS INTEGER) AS g
                                 OR (winner = 'Black' AND black_rating < white_rating)) AS DOUBLE) * 100.0 / count(*) AS upset_pct
 FROM d GROUP BY 1
 """
+
+
+def longest_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player, over both colours of the accepted games in game_id order:
+    games played and the longest run of consecutive wins, with the game_id
+    that ends the first such run (NULL streak end when the player never won).
+
+    Consecutive wins share ``position - wins so far``, so runs are groups of
+    that key; positions and running win counts come from game_id blocks, so a
+    very active player is spread over many tasks."""
+    a = appearances(accepted_games(raw_games(spark, data_dir))).select(
+        F.col("username").alias("player"),
+        "game_id",
+        (F.col("winner") == F.col("side")).cast("int").alias("won"),
+        (F.col("side") == "Black").cast("int").alias("__black"),
+    )
+    x = running_totals(a, "player", "game_id", ["won"], ["__black"], key_rows="games")
+    runs = (
+        x.where(F.col("won") == 1)
+        .groupBy("player", (F.col("seq") - F.col("won__sum")).alias("__run"))
+        .agg(F.count(F.lit(1)).alias("__len"), F.max("game_id").alias("__end"))
+    )
+    best = runs.groupBy("player").agg(
+        F.max_by(F.struct("__len", (-F.col("__end")).alias("__neg_end")), F.struct("__len", -F.col("__end"))).alias("__b")
+    )
+    games = x.groupBy("player").agg(F.max("games").alias("games"))
+    out = games.join(best, "player", "left")
+    return out.select(
+        "player",
+        "games",
+        F.coalesce(F.col("__b.__len"), F.lit(0)).cast("long").alias("longest_win_streak"),
+        (-F.col("__b.__neg_end")).alias("streak_end_game_id"),
+    )
+
+
+LONGEST_WIN_STREAKS_SQL = ACCEPTED_CTE + """
+, a AS (SELECT white_id AS player, game_id, CAST(winner = 'White' AS INTEGER) AS won, 0 AS black FROM accepted
+      UNION ALL SELECT black_id, game_id, CAST(winner = 'Black' AS INTEGER), 1 FROM accepted),
+s AS (SELECT *, row_number() OVER (PARTITION BY player ORDER BY game_id, black) - 1 AS seq,
+             sum(won) OVER (PARTITION BY player ORDER BY game_id, black ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wins
+      FROM a),
+r AS (SELECT player, seq - wins AS run, count(*) AS len, max(game_id) AS run_end FROM s WHERE won = 1 GROUP BY 1, 2),
+b AS (SELECT player, max(len) AS best FROM r GROUP BY player),
+e AS (SELECT r.player, min(r.run_end) AS run_end FROM r JOIN b ON r.player = b.player AND r.len = b.best GROUP BY r.player),
+g AS (SELECT player, count(*)::BIGINT AS games FROM a GROUP BY player)
+SELECT g.player, g.games, coalesce(b.best, 0)::BIGINT AS longest_win_streak, e.run_end AS streak_end_game_id
+FROM g LEFT JOIN b USING (player) LEFT JOIN e USING (player)
+"""

@@ -23,6 +23,7 @@ QUERIES = [
     (sql_analyses, "status_counts"),
     (explore, "player_rating_trend"),
     (explore, "player_activity_profile"),
+    (explore, "longest_win_streaks"),
     (explore, "games_quality"),
     (explore, "rated_length_tests"),
 ]
