@@ -77,7 +77,7 @@ def running_totals(
     key_rows: str | None = None,
 ) -> DataFrame:
     """Add ``seq`` (0-based position within the key by ``order`` then
-    ``tiebreak``) and, for each integer column ``v`` in ``values``,
+    ``tiebreak``, a long: a hot key can pass 2^31 rows) and, for each integer column ``v`` in ``values``,
     ``v__cnt`` and ``v__sum``: the non-NULL count and sum over this row and
     all earlier rows of the key. ``order`` must be numeric. With
     ``key_rows``, also add the key's total row count under that name (taken
@@ -110,7 +110,7 @@ def running_totals(
         *[F.coalesce(F.sum(f"__bs_{v}").over(earlier), F.lit(0)).alias(f"__os_{v}") for v in values],
     )
     x = _null_safe_join(x, offsets, keys + ["__blk"])
-    x = x.withColumn(seq, (F.col("__off") + F.col("__pos")).cast("int"))
+    x = x.withColumn(seq, (F.col("__off") + F.col("__pos")).cast("long"))
     for v in values:
         x = x.withColumn(f"{v}__cnt", F.col(f"__oc_{v}") + F.col(f"__c_{v}")).withColumn(
             f"{v}__sum", F.col(f"__os_{v}") + F.col(f"__s_{v}")

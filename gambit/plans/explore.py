@@ -318,7 +318,7 @@ def player_rating_trend(spark: SparkSession, data_dir: str, min_games: int = 15)
     x = x.join(peak, "white_id", "left")
     return x.select(
         "white_id",
-        "seq",
+        F.col("seq").cast("int").alias("seq"),
         "game_id",
         "white_rating",
         "rolling_5",
