@@ -45,11 +45,23 @@ def check_conditions(df: DataFrame, conditions: dict[str, Column], table: str) -
     )
 
 
-def check_columns(df: DataFrame, not_null: list[str], conditions: dict[str, Column], table: str) -> DataFrame:
-    """``check_not_null`` and ``check_conditions`` from a single aggregation."""
-    pairs = [(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in not_null]
-    pairs += [(f"check:{name}", F.count_if(~F.coalesce(cond, F.lit(True)))) for name, cond in conditions.items()]
-    return _report(table, pairs, df)
+def check_table(df: DataFrame, key: str, not_null: list[str], conditions: dict[str, Column], table: str) -> DataFrame:
+    """Not-null, primary-key and check constraints of one table in a single
+    pass: rows are counted per key with partial aggregation (one row per key
+    and task crosses the shuffle, so a hot key costs nothing extra), and the
+    per-key counts are summed. Emits 'not_null:COL' for each of
+    ``not_null``, 'primary_key:KEY' (rows whose non-NULL key occurs more
+    than once) and 'check:NAME' for each condition (NULL passes)."""
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(not_null)],
+        *[F.count_if(~F.coalesce(cond, F.lit(True))).alias(f"__c{i}") for i, cond in enumerate(conditions.values())],
+    )
+    pairs = [(f"not_null:{c}", F.sum(f"__n{i}")) for i, c in enumerate(not_null)]
+    dup = F.when(F.col(key).isNotNull() & (F.col("__rows") > 1), F.col("__rows"))
+    pairs.append((f"primary_key:{key}", F.sum(dup)))
+    pairs += [(f"check:{name}", F.sum(f"__c{i}")) for i, name in enumerate(conditions)]
+    return _report(table, pairs, per_key)
 
 
 def check_primary_key(df: DataFrame, key: str, table: str) -> DataFrame:

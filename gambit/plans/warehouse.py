@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from gambit.functions.columns import is_time_control, opening_family, time_control_part
 from gambit.operators.constraints import (
-    check_conditions,
     check_foreign_key,
     check_not_null,
-    check_primary_key,
+    check_table,
     enforce,
     union_reports,
 )
@@ -198,23 +197,8 @@ BUILD_OPENINGS_SQL = ACCEPTED_CTE + "SELECT opening_code, opening_shortname, ope
 def games_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of every games-table constraint over the raw export (every
     row, repeats included), one row per constraint even when 0."""
-    raw = raw_games(spark, data_dir)
     checks = {"winner": F.col("winner").isin(*WINNERS), "turns": F.col("turns") >= 1}
-    # one scan: counts per game_id (partially aggregated), then summed
-    per_id = raw.groupBy("game_id").agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"__n_{c}") for c in FACT_COLUMNS],
-        *[F.count_if(~F.coalesce(cond, F.lit(True))).alias(f"__c_{name}") for name, cond in checks.items()],
-    )
-    names = [f"not_null:{c}" for c in FACT_COLUMNS] + ["primary_key:game_id"] + [f"check:{n}" for n in checks]
-    sums = [F.sum(f"__n_{c}") for c in FACT_COLUMNS]
-    sums.append(F.sum(F.when(F.col("game_id").isNotNull() & (F.col("__rows") > 1), F.col("__rows"))))
-    sums += [F.sum(f"__c_{n}") for n in checks]
-    totals = per_id.agg(*[F.coalesce(s, F.lit(0)).cast("long").alias(f"__v{i}") for i, s in enumerate(sums)])
-    rows = F.inline(
-        F.array(*[F.struct(F.lit(n).alias("constraint_name"), F.col(f"__v{i}").alias("violations")) for i, n in enumerate(names)])
-    )
-    return totals.select(F.lit("games").alias("table_name"), rows)
+    return check_table(raw_games(spark, data_dir), "game_id", FACT_COLUMNS, checks, "games")
 
 
 GAMES_CONSTRAINT_REPORT_SQL = (
@@ -230,26 +214,20 @@ GAMES_CONSTRAINT_REPORT_SQL = (
 
 
 def warehouse_report(players: DataFrame, openings: DataFrame, games: DataFrame) -> DataFrame:
-    """Every constraint of the three tables: not-null, keys, references, checks."""
+    """Every constraint of the three tables: not-null, keys, references,
+    checks. One pass per table plus one anti-join per reference."""
+    game_checks = {
+        "winner": F.col("winner").isin(*WINNERS),
+        "turns": F.col("turns") >= 1,
+        "rated": F.col("rated").isin(0, 1),
+    }
     return union_reports(
-        check_not_null(players, ["username", "last_rating", "total_games"], "players"),
-        check_primary_key(players, "username", "players"),
-        check_not_null(openings, ["opening_code", "opening_shortname", "opening_fullname"], "openings"),
-        check_primary_key(openings, "opening_code", "openings"),
-        check_not_null(games, FACT_COLUMNS, "games"),
-        check_primary_key(games, "game_id", "games"),
+        check_table(players, "username", ["username", "last_rating", "total_games"], {}, "players"),
+        check_table(openings, "opening_code", ["opening_code", "opening_shortname", "opening_fullname"], {}, "openings"),
+        check_table(games, "game_id", FACT_COLUMNS, game_checks, "games"),
         check_foreign_key(games, "white_id", players, "username", "games"),
         check_foreign_key(games, "black_id", players, "username", "games"),
         check_foreign_key(games, "opening_code", openings, "opening_code", "games"),
-        check_conditions(
-            games,
-            {
-                "winner": F.col("winner").isin(*WINNERS),
-                "turns": F.col("turns") >= 1,
-                "rated": F.col("rated").isin(0, 1),
-            },
-            "games",
-        ),
     )
 
 

@@ -107,3 +107,27 @@ def test_empty_table_totals(spark, tmp_dir):
     r = sql_analyses.game_totals(spark, folder).first()
     assert (r["total_games"], r["rated_games"]) == (0, 0)
     assert explore.shortest_game(spark, folder).count() == 0
+
+
+def test_warehouse_report_blocks_planted_violations(spark):
+    from gambit.operators.constraints import ConstraintViolation, enforce
+    from gambit.plans.warehouse import warehouse_report
+
+    players = spark.createDataFrame([("ann", 1400, 2), ("bob", 1500, 1), ("bob", 1500, 1)], "username string, last_rating int, total_games bigint")
+    openings = spark.createDataFrame([("B20", "Sicilian", "Sicilian Defense")], "opening_code string, opening_shortname string, opening_fullname string")
+    games = spark.createDataFrame(
+        [
+            (1, "ann", "bob", "White", "Resign", 30, "10+5", 1, "B20", 1400, 1500),
+            (2, "ann", "zed", "Black", "Mate", 12, "10+5", 2, "C00", 1400, 1500),
+        ],
+        "game_id bigint, white_id string, black_id string, winner string, victory_status string, turns int, "
+        "time_increment string, rated int, opening_code string, white_rating int, black_rating int",
+    )
+    report = {(r["table_name"], r["constraint_name"]): r["violations"] for r in warehouse_report(players, openings, games).collect()}
+    assert report[("players", "primary_key:username")] == 2
+    assert report[("games", "foreign_key:black_id")] == 1
+    assert report[("games", "foreign_key:opening_code")] == 1
+    assert report[("games", "check:rated")] == 1
+    assert report[("games", "foreign_key:white_id")] == 0
+    with pytest.raises(ConstraintViolation):
+        enforce(warehouse_report(players, openings, games))

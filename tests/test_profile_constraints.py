@@ -11,6 +11,7 @@ from gambit.operators.constraints import (
     check_foreign_key,
     check_not_null,
     check_primary_key,
+    check_table,
     enforce,
     union_reports,
 )
@@ -82,3 +83,12 @@ def test_describe_and_correlation_edges(spark):
     assert r[("a", "c")][1] is None and r[("a", "a")] == (3, 1.0)
     assert r[("a", "b")] == r[("b", "a")] and r[("a", "b")][0] == 2
     assert r[("a", "b")][1] == pytest.approx(1.0)
+
+
+def test_one_pass_table_report_matches_separate_checks(spark, df):
+    conditions = {"positive": F.col("k") > 1}
+    one = {r["constraint_name"]: r["violations"] for r in check_table(df, "k", ["k", "s"], conditions, "t").collect()}
+    separate = union_reports(
+        check_not_null(df, ["k", "s"], "t"), check_primary_key(df, "k", "t"), check_conditions(df, conditions, "t")
+    )
+    assert one == {r["constraint_name"]: r["violations"] for r in separate.collect()}
