@@ -92,3 +92,12 @@ def test_one_pass_table_report_matches_separate_checks(spark, df):
         check_not_null(df, ["k", "s"], "t"), check_primary_key(df, "k", "t"), check_conditions(df, conditions, "t")
     )
     assert one == {r["constraint_name"]: r["violations"] for r in separate.collect()}
+
+
+def test_describe_with_sketched_quartiles(spark):
+    df = spark.range(1, 1001).selectExpr("CAST(id AS DOUBLE) AS x")
+    exact = describe(df, {"x": "x"}).first()
+    approx = describe(df, {"x": "x"}, exact=False).first()
+    assert (exact["q1"], exact["median"]) == (250.75, 500.5)
+    assert abs(approx["q1"] - 250.75) <= 1 and abs(approx["median"] - 500.5) <= 1
+    assert approx["mean"] == exact["mean"] and approx["skew"] == exact["skew"]
