@@ -306,12 +306,22 @@ UNION ALL SELECT 'games', count(*)::BIGINT FROM accepted
 """
 
 
+def _stage_and_export(spark: SparkSession, df: DataFrame, stage: str, export: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet copy, export that copy as headed CSV
+    and return it, so neither the export nor the caller recomputes ``df``."""
+    df.write.mode("overwrite").parquet(stage)
+    stored = spark.read.parquet(stage)
+    write_csv(stored, export)
+    return stored
+
+
 def game_ranks_export(spark: SparkSession, data_dir: str, export: str | None = None) -> DataFrame:
     """Rank every accepted game within its White player by turns (ties share
     a rank) and export the ranking as headed CSV."""
     ranking = game_ranking(games_fact(accepted_games(raw_games(spark, data_dir))))
-    write_csv(ranking, export or _out(spark, data_dir, "export_game_ranks"))
-    return ranking
+    return _stage_and_export(
+        spark, ranking, _out(spark, data_dir, "game_ranks"), export or _out(spark, data_dir, "export_game_ranks")
+    )
 
 
 GAME_RANKS_EXPORT_SQL = ACCEPTED_CTE + """
@@ -324,8 +334,9 @@ def feature_table_export(spark: SparkSession, data_dir: str, export: str | None
     """Build the per-game feature table and export it as headed CSV."""
     accepted = accepted_games(raw_games(spark, data_dir))
     features = feature_rows(games_fact(accepted), openings_dim(accepted))
-    write_csv(features, export or _out(spark, data_dir, "export_feature_table"))
-    return features
+    return _stage_and_export(
+        spark, features, _out(spark, data_dir, "feature_table"), export or _out(spark, data_dir, "export_feature_table")
+    )
 
 
 FEATURE_TABLE_EXPORT_SQL = ACCEPTED_CTE + """
