@@ -93,9 +93,9 @@ def append_valid_games(spark: SparkSession, source: str, base: str, max_files_pe
     """Append each new valid game_id of ``source`` to ``base/games`` and
     quarantine invalid rows in ``base/quarantine``; returns the games table."""
     stream = read_stream(spark, source, max_files_per_trigger)
+    valid_games = _fact(_first_valid_per_game(stream))
     games = (
-        _fact(_first_valid_per_game(stream))
-        .writeStream.format("parquet")
+        valid_games.writeStream.format("parquet")
         .option("checkpointLocation", f"{base}/checkpoints/games")
         .outputMode("append")
         .trigger(availableNow=True)
@@ -111,7 +111,8 @@ def append_valid_games(spark: SparkSession, source: str, base: str, max_files_pe
     )
     games.awaitTermination()
     quarantine.awaitTermination()
-    return spark.read.parquet(f"{base}/games")
+    # the declared schema also reads a table that no valid row has reached yet
+    return spark.read.schema(valid_games.schema).parquet(f"{base}/games")
 
 
 def count_games_by_status(spark: SparkSession, source: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -92,3 +92,17 @@ def test_status_counts_and_players_upsert_survive_restart(spark, parts, tmp_dir)
     exp = batch.join(unstable_users, batch.username == unstable_users.u, "left_anti")
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
     assert players.select("username").distinct().count() == players.count()
+
+
+def test_append_with_no_valid_rows_returns_empty_table(spark, tmp_dir):
+    from tests.fixtures import game_row, write_folder
+
+    # every row is made up and breaks a games-table rule
+    rows = [
+        game_row(1, "ann", 1400, "bob", 1500, "white", 10, "m", "A00", "Polish Opening"),
+        game_row(2, "ann", None, "bob", 1500, "White", 10, "m", "A00", "Polish Opening"),
+    ]
+    folder = write_folder(spark, os.path.join(tmp_dir, "in"), rows)
+    table = append_valid_games(spark, os.path.join(folder, "games_raw.parquet"), os.path.join(tmp_dir, "out"))
+    assert table.count() == 0
+    assert "game_id" in table.columns
