@@ -83,7 +83,7 @@ def clean_games(spark: SparkSession, data_dir: str, export: str | None = None) -
     rows = rows.withColumn("status", _status(F.col("quarantine_reason")))
     store = _out(spark, data_dir, "clean_games_rows")
     rows.write.mode("overwrite").partitionBy("status").parquet(store)
-    stored = spark.read.parquet(store)
+    stored = spark.read.schema(rows.schema).parquet(store)
     kept = stored.where(F.col("status") == "accepted").select(*RAW_COLUMNS)
     cleaned = derive_clean_columns(kept)
     assert_clean(cleaned)
@@ -138,7 +138,8 @@ def _split_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     store = _out(spark, data_dir, "games_split")
     split = split_games(raw_games(spark, data_dir)).withColumn("status", _status(F.col("reason")))
     split.write.mode("overwrite").partitionBy("status").parquet(store)
-    stored = spark.read.parquet(store)
+    # with the written schema, an empty input (no partition folders) reads too
+    stored = spark.read.schema(split.schema).parquet(store)
     accepted = stored.where(F.col("status") == "accepted").drop("status", "reason")
     rejected = stored.where(F.col("status") == "quarantined").drop("status")
     return accepted, rejected
@@ -281,7 +282,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, (df, _) in tables.items():
         path = _out(spark, data_dir, f"warehouse/{name}")
         df.write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.parquet(path)
+        stored[name] = spark.read.schema(df.schema).parquet(path)
     counts = None
     for name, (_, key) in tables.items():
         c = stored[name].agg(
@@ -310,7 +311,7 @@ def _stage_and_export(spark: SparkSession, df: DataFrame, stage: str, export: st
     """Compute ``df`` once into a Parquet copy, export that copy as headed CSV
     and return it, so neither the export nor the caller recomputes ``df``."""
     df.write.mode("overwrite").parquet(stage)
-    stored = spark.read.parquet(stage)
+    stored = spark.read.schema(df.schema).parquet(stage)
     write_csv(stored, export)
     return stored
 
