@@ -18,6 +18,7 @@ __all__ = [
     "is_time_control",
     "month_name",
     "opening_family",
+    "parse_date",
     "pct",
     "prefix_before",
     "ratio_half_up",
@@ -149,6 +150,13 @@ def month_name(month) -> Column:
     return F.try_element_at(names, _col(month).cast("int"))
 
 
+def parse_date(c, fmt: str, strict: bool = False) -> Column:
+    """Date from text in the Spark datetime pattern ``fmt``. Lenient by
+    default (text that does not parse becomes NULL); with ``strict`` the job
+    fails on such text instead."""
+    return F.to_date(_col(c), fmt) if strict else F.try_to_date(_col(c), fmt)
+
+
 def ratio_half_up(num, den, scale: int) -> Column:
     """``num / den`` rounded half up to ``scale`` decimals, computed exactly in
     integer arithmetic for non-negative integer ``num`` and positive ``den``.

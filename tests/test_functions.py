@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 
 from gambit.functions.columns import (
     classify_length,
@@ -72,3 +74,12 @@ def test_time_control_parts_fail_together(spark):
     base = values(spark, data, "t string", time_control_part("t", 1))
     inc = values(spark, data, "t string", time_control_part("t", 2))
     assert list(zip(base, inc)) == [(None, None), (None, None), (5, 3)]
+
+
+def test_parse_date_lenient_and_strict(spark):
+    from gambit.functions.columns import parse_date
+
+    data = [("2019-03-05",), ("not a date",)]
+    assert [str(v) if v else None for v in values(spark, data, "d string", parse_date("d", "yyyy-MM-dd"))] == ["2019-03-05", None]
+    with pytest.raises(Exception):
+        values(spark, data, "d string", parse_date("d", "yyyy-MM-dd", strict=True))
