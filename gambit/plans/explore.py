@@ -37,9 +37,9 @@ from gambit.operators.windows import expanding_mean, rows_back, running_totals
 from gambit.plans.games import (
     ACCEPTED_CTE,
     DISTINCT_CTE,
-    accepted_games,
     appearances,
-    distinct_games,
+    load_accepted,
+    load_distinct,
     raw_games,
     sql_half_up,
     sql_histogram,
@@ -49,7 +49,7 @@ _SQL_FAMILY = "regexp_replace(split_part(opening_fullname, ':', 1), '^\\s+|\\s+$
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_games(raw_games(spark, data_dir))
+    return load_distinct(spark, data_dir)
 
 
 def _rating_gap() -> F.Column:
@@ -686,7 +686,7 @@ def longest_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     Consecutive wins share ``position - wins so far``, so runs are groups of
     that key; positions and running win counts come from game_id blocks, so a
     very active player is spread over many tasks."""
-    a = appearances(accepted_games(raw_games(spark, data_dir))).select(
+    a = appearances(load_accepted(spark, data_dir)).select(
         F.col("username").alias("player"),
         "game_id",
         (F.col("winner") == F.col("side")).cast("int").alias("won"),

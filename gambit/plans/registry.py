@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gambit.functions.columns import COUNTRY_ALIASES, recode_country
 from gambit.operators.relational import share_of_total
-from gambit.plans.games import DISTINCT_CTE, distinct_games, raw_games
+from gambit.plans.games import DISTINCT_CTE, load_distinct
 from gambit.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ SELECT username, display_name, {_SQL_RECODE} AS country, registered_year, rating
 def games_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct games with the White player's standardised registry country
     (left join on the exact username; k registry rows give k rows)."""
-    games = distinct_games(raw_games(spark, data_dir)).select(
+    games = load_distinct(spark, data_dir).select(
         "game_id", "white_id", "white_rating", "winner", "turns", "rated"
     )
     reg = clean_registry(_registry(spark, data_dir)).select(F.col("username").alias("white_id"), "country")
@@ -91,7 +91,7 @@ def unregistered_white_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """White players without a registry country: as a left join sees it
     (no registry row, or a registry row without country) and strictly (no
     registry row). White ids are reduced to distinct values before the join."""
-    whites = distinct_games(raw_games(spark, data_dir)).where(F.col("white_id").isNotNull()).select("white_id").distinct()
+    whites = load_distinct(spark, data_dir).where(F.col("white_id").isNotNull()).select("white_id").distinct()
     reg = _registry(spark, data_dir).select(F.col("username").alias("white_id"), "country", F.lit(True).alias("__reg"))
     joined = whites.join(reg, "white_id", "left")
     per_player = joined.groupBy("white_id").agg(
@@ -159,7 +159,7 @@ def registry_username_mismatches(spark: SparkSession, data_dir: str) -> DataFram
     the rows a padded or re-cased registry export loses in the exact join.
     One row per such player: its appearances over both colours, the smallest
     matching registry username, and how many registry rows match."""
-    games = distinct_games(raw_games(spark, data_dir))
+    games = load_distinct(spark, data_dir)
     seats = games.select(F.explode(F.array("white_id", "black_id")).alias("player")).where(F.col("player").isNotNull())
     players = seats.groupBy("player").agg(F.count(F.lit(1)).alias("games"))
     reg = _registry(spark, data_dir).select("username")

@@ -20,6 +20,7 @@ from gambit.plans.games import (
     accepted_games,
     family_of_dimension,
     games_fact,
+    load_accepted,
     openings_dim,
     raw_games,
     sql_half_up,
@@ -27,7 +28,7 @@ from gambit.plans.games import (
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_games(raw_games(spark, data_dir))
+    return load_accepted(spark, data_dir)
 
 
 def _total_over(df: DataFrame, col: str) -> F.Column:
@@ -329,7 +330,7 @@ def games_of_player(spark: SparkSession, data_dir: str, player: str | None = Non
     most active White player of the accepted games is looked up."""
     raw = raw_games(spark, data_dir)
     if player is None:
-        acc = accepted_games(raw)
+        acc = load_accepted(spark, data_dir)
         who = (
             acc.groupBy("white_id")
             .agg(F.count(F.lit(1)).alias("n"))

@@ -25,12 +25,13 @@ from gambit.plans.games import (
     ACCEPTED_CTE,
     FACT_COLUMNS,
     WINNERS,
-    accepted_games,
     games_fact,
+    load_accepted,
     openings_dim,
     players_dim,
     raw_games,
-    split_games,
+    stored_split,
+    write_split,
 )
 from gambit.session import output_path
 from gambit.sources.files import conform, load_cached, write_csv
@@ -133,13 +134,12 @@ WHERE regexp_full_match(time_increment, '[0-9]+\\+[0-9]+')
 
 
 def _split_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Classify every distinct raw row once, store the result, and return the
-    accepted rows and the quarantined rows (with ``reason``)."""
-    store = _out(spark, data_dir, "games_split")
-    split = split_games(raw_games(spark, data_dir)).withColumn("status", _status(F.col("reason")))
-    split.write.mode("overwrite").partitionBy("status").parquet(store)
-    # with the written schema, an empty input (no partition folders) reads too
-    stored = spark.read.schema(split.schema).parquet(store)
+    """The classified distinct raw rows, stored once per raw input (reused
+    while the raw files are unchanged): accepted rows, and quarantined rows
+    with ``reason``."""
+    stored = stored_split(spark, data_dir)
+    if stored is None:
+        stored = write_split(spark, data_dir)
     accepted = stored.where(F.col("status") == "accepted").drop("status", "reason")
     rejected = stored.where(F.col("status") == "quarantined").drop("status")
     return accepted, rejected
@@ -161,7 +161,7 @@ SELECT game_id, white_id, black_id, winner, victory_status, turns, time_incremen
 def build_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players dimension; ``last_rating`` puts all White games before all
     Black games (the rating of the latest Black game if there is one)."""
-    return players_dim(accepted_games(raw_games(spark, data_dir)))
+    return players_dim(load_accepted(spark, data_dir))
 
 
 _SQL_APPEARANCES = """
@@ -178,7 +178,7 @@ FROM a GROUP BY username
 def build_players_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players dimension whose ``last_rating`` is the rating in the user's
     latest accepted game (White's rating if the user played both sides)."""
-    return players_dim(accepted_games(raw_games(spark, data_dir)), chronological=True)
+    return players_dim(load_accepted(spark, data_dir), chronological=True)
 
 
 BUILD_PLAYERS_CHRONOLOGICAL_SQL = ACCEPTED_CTE + _SQL_APPEARANCES + """
@@ -189,7 +189,7 @@ FROM a GROUP BY username
 
 def build_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Openings dimension: per code, the names of its smallest accepted game_id."""
-    return openings_dim(accepted_games(raw_games(spark, data_dir)))
+    return openings_dim(load_accepted(spark, data_dir))
 
 
 BUILD_OPENINGS_SQL = ACCEPTED_CTE + "SELECT opening_code, opening_shortname, opening_fullname FROM openings"
@@ -319,7 +319,7 @@ def _stage_and_export(spark: SparkSession, df: DataFrame, stage: str, export: st
 def game_ranks_export(spark: SparkSession, data_dir: str, export: str | None = None) -> DataFrame:
     """Rank every accepted game within its White player by turns (ties share
     a rank) and export the ranking as headed CSV."""
-    ranking = game_ranking(games_fact(accepted_games(raw_games(spark, data_dir))))
+    ranking = game_ranking(games_fact(load_accepted(spark, data_dir)))
     return _stage_and_export(
         spark, ranking, _out(spark, data_dir, "game_ranks"), export or _out(spark, data_dir, "export_game_ranks")
     )
@@ -333,7 +333,7 @@ FROM accepted
 
 def feature_table_export(spark: SparkSession, data_dir: str, export: str | None = None) -> DataFrame:
     """Build the per-game feature table and export it as headed CSV."""
-    accepted = accepted_games(raw_games(spark, data_dir))
+    accepted = load_accepted(spark, data_dir)
     features = feature_rows(games_fact(accepted), openings_dim(accepted))
     return _stage_and_export(
         spark, features, _out(spark, data_dir, "feature_table"), export or _out(spark, data_dir, "export_feature_table")
