@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.gambit.outputDir"
 
-# Version of the on-disk layout of caches and stream state. A change to a
-# stream's plan or a cached schema gets a new number, so a job never resumes
-# from state written by a different plan.
+# Version of the on-disk layout of caches, stored layers and stream state. A
+# change to a stream's plan, a cached schema or the rules that classify raw
+# games gets a new number, so no job resumes from or reads output written
+# under different rules.
 LAYOUT_VERSION = "v1"
 
 
