@@ -310,10 +310,14 @@ def player_rating_trend(spark: SparkSession, data_dir: str, min_games: int = 15)
     tot = F.col("white_rating__sum") - F.coalesce(F.col("white_rating__sum__back"), F.lit(0))
     x = x.withColumn("rolling_5", F.when(cnt == 5, tot / 5.0))
     x = expanding_mean(x, "white_rating")
+    # highest rating first, then earliest position, packed into one long so
+    # the per-player aggregation stays hash-based (positions stay below 2^40,
+    # ratings far below 2^22)
+    first_peak_order = -F.col("white_rating").cast("long") * F.lit(1 << 40) + F.col("seq")
     peak = (
         x.where(F.col("white_rating").isNotNull())
         .groupBy("white_id")
-        .agg(F.min_by("seq", F.struct(-F.col("white_rating"), F.col("seq"))).alias("__peak"))
+        .agg(F.min_by("seq", first_peak_order).alias("__peak"))
     )
     x = x.join(peak, "white_id", "left")
     return x.select(
