@@ -602,10 +602,13 @@ def opening_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes whose games carry more than one full name, with the name the
     openings dimension keeps (the smallest game_id's, then the smallest name)."""
     g = _games(spark, data_dir).where(F.col("opening_code").isNotNull())
-    out = g.groupBy("opening_code").agg(
-        F.count_distinct("opening_fullname").alias("names"),
+    # one row per distinct (code, name) with its smallest game_id, by a hash
+    # aggregation over the games; the per-code figures come from that table
+    names = g.groupBy("opening_code", "opening_fullname").agg(F.min("game_id").alias("__first"))
+    out = names.groupBy("opening_code").agg(
+        F.count("opening_fullname").alias("names"),
         F.count_distinct(opening_family()).alias("families"),
-        F.min_by("opening_fullname", F.struct("game_id", "opening_fullname")).alias("first_name"),
+        F.min_by("opening_fullname", F.struct("__first", "opening_fullname")).alias("first_name"),
     )
     return out.where(F.col("names") > 1)
 

@@ -177,8 +177,20 @@ def games_fact(accepted: DataFrame) -> DataFrame:
 
 
 def openings_dim(accepted: DataFrame) -> DataFrame:
-    """One row per opening code with the names of its smallest accepted game_id."""
-    return first_row_per_key(accepted, "opening_code", F.col("game_id"), ["opening_shortname", "opening_fullname"])
+    """One row per opening code with the names of its smallest accepted game_id.
+
+    Games are first reduced, by a hash aggregation, to one row per distinct
+    (code, short name, full name) with its smallest game_id; the choice per
+    code then runs over that small table."""
+    names = accepted.groupBy("opening_code", "opening_shortname", "opening_fullname").agg(
+        F.min("game_id").alias("__first")
+    )
+    return first_row_per_key(
+        names,
+        "opening_code",
+        F.struct("__first", "opening_shortname", "opening_fullname"),
+        ["opening_shortname", "opening_fullname"],
+    )
 
 
 def appearances(games: DataFrame) -> DataFrame:
