@@ -64,3 +64,25 @@ def test_append_checked_refuses_bad_rows(spark, tmp_dir):
     with pytest.raises(ConstraintViolation):
         append_checked(bad, target, check_not_null(bad, ["x"], "t"))
     assert spark.read.parquet(target).count() == 1
+
+
+def test_cached_copy_from_csv_source(spark, tmp_dir):
+    source = os.path.join(tmp_dir, "games.csv")
+    with open(source, "w") as f:
+        # two made-up games; the second has an unreadable rating
+        f.write("game_id,rated,turns,winner,white_rating,extra\n")
+        f.write("1,true,40,White,1500,x\n2,false,12,Black,oops,y\n")
+    cache = os.path.join(tmp_dir, "cache")
+    rows = load_cached(spark, source, cache, GAMES_RAW_SCHEMA, source_format="csv").orderBy("game_id").collect()
+    assert [(r["game_id"], r["rated"], r["turns"], r["white_rating"]) for r in rows] == [(1, True, 40, 1500), (2, False, 12, None)]
+    assert rows[0]["black_id"] is None
+
+
+def test_cluster_settings_scale_with_input():
+    from gambit.session import cluster_settings
+
+    small = cluster_settings(10 << 30, 64)
+    large = cluster_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 192
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
