@@ -705,16 +705,18 @@ def longest_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("player", (F.col("seq") - F.col("won__sum")).alias("__run"))
         .agg(F.count(F.lit(1)).alias("__len"), F.max("game_id").alias("__end"))
     )
-    best = runs.groupBy("player").agg(
-        F.max_by(F.struct("__len", (-F.col("__end")).alias("__neg_end")), F.struct("__len", -F.col("__end"))).alias("__b")
-    )
+    # longest run per player, then the earliest run of that length: two hash
+    # aggregations and an equi-join on (player, length), which spreads a very
+    # active player's runs over the length values
+    longest = runs.groupBy("player").agg(F.max("__len").alias("__len"))
+    best = runs.join(longest, ["player", "__len"]).groupBy("player", "__len").agg(F.min("__end").alias("__end"))
     games = x.groupBy("player").agg(F.max("games").alias("games"))
     out = games.join(best, "player", "left")
     return out.select(
         "player",
         "games",
-        F.coalesce(F.col("__b.__len"), F.lit(0)).cast("long").alias("longest_win_streak"),
-        (-F.col("__b.__neg_end")).alias("streak_end_game_id"),
+        F.coalesce(F.col("__len"), F.lit(0)).cast("long").alias("longest_win_streak"),
+        F.col("__end").alias("streak_end_game_id"),
     )
 
 
