@@ -27,6 +27,7 @@ from gambit.plans.games import (
     WINNERS,
     games_fact,
     load_accepted,
+    load_distinct,
     openings_dim,
     players_dim,
     raw_games,
@@ -74,7 +75,9 @@ def clean_games(spark: SparkSession, data_dir: str, export: str | None = None) -
     with the reason. All rows are classified in one job and stored; the
     stored cleaned rows are checked (no missing rating gap, no repeated row)
     before they are exported as headed CSV."""
-    raw = conform(raw_games(spark, data_dir), GAMES_RAW_SCHEMA).dropDuplicates()
+    # distinct rows of the sixteen columns; starting from the stored distinct
+    # games (when fresh) gives the same rows with copies already collapsed
+    raw = conform(load_distinct(spark, data_dir), GAMES_RAW_SCHEMA).dropDuplicates()
     reason = (
         F.when(~F.coalesce(is_time_control("time_increment"), F.lit(False)), F.lit("bad_time_increment"))
         .when(F.col("white_rating").isNull(), F.lit("missing:white_rating"))
