@@ -80,6 +80,25 @@ def anchors(docs: list[tuple[int, bytes]]) -> np.ndarray:
     return found
 
 
+def packed(entries: np.ndarray) -> bytes:
+    """Anchors column by column, compressed; hashes are left out."""
+    columns = [np.diff(entries["doc"], prepend=0), np.diff(entries["place"], prepend=0), entries["far"], entries["near"], entries["around"]]
+    return pa.Codec("zstd", compression_level=5).compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns), asbytes=True)
+
+
+def unpacked(payload: bytes, count: int) -> np.ndarray:
+    """The anchors that ``packed`` wrote, with their hashes."""
+    entries, at = np.zeros(count, _ANCHOR), 0
+    raw = pa.Codec("zstd").decompress(payload, count * (_ANCHOR.itemsize - 8), asbytes=True)
+    for name in ("doc", "place", "far", "near", "around"):
+        kind = _ANCHOR[name]
+        part = np.frombuffer(raw, kind, count, at)
+        entries[name] = np.cumsum(part) if name in ("doc", "place") else part
+        at += count * kind.itemsize
+    entries["hash"] = _hashed(entries["around"], _WHOLE_PIECE)
+    return entries
+
+
 def _strings(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel()
 
@@ -136,28 +155,59 @@ def united(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndar
     return doc[begins], start[begins], (reach - number * room)[np.append(begins[1:], len(doc)) - 1]
 
 
+# A match reaches at least this far to one side of its piece: the piece and the
+# bytes after it, or the piece and the bytes before it.
+_FARTHEST = PIECE + LEFT // 2 - 8
+_ALL = tuple(range(0, AROUND, 8))
+_WHOLE_PIECE = ((LEFT, LEFT + PIECE - 8),)
+_SIDES = (
+    tuple(LEFT + i for i in (0, 8, 16, _FARTHEST)),
+    tuple(LEFT + PIECE - 8 - i for i in (0, 8, 16, _FARTHEST)),
+)
+
+
+def _hashed(around: np.ndarray, starts: tuple[int, ...]) -> np.ndarray:
+    """A hash of the eight bytes from each of some columns on."""
+    out = np.zeros(len(around), np.uint64)
+    for start in starts:
+        out = _mixed(out * _ODD[0] + np.ascontiguousarray(around[:, start : start + 8]).view("<u8").ravel())
+    return out
+
+
+def _in_several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which rows have a key that occurs with different documents."""
+    if not len(keys):
+        return np.zeros(0, bool)
+    order = np.argsort(keys, kind="stable")
+    begins = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+    sizes, ordered = np.diff(np.append(begins, len(keys))), docs[order]
+    out = np.empty(len(keys), bool)
+    out[order] = np.repeat(np.minimum.reduceat(ordered, begins) != np.maximum.reduceat(ordered, begins), sizes)
+    return out
+
+
 def earlier_matches(batches: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Spans of the strings that also start in an earlier document, from
     batches that hold every anchor with their hashes."""
     entries = np.concatenate(batches)
     batch = np.repeat(np.arange(len(batches)), [len(b) for b in batches])
-    order = np.argsort(entries["hash"], kind="stable")
-    begins = np.flatnonzero(np.append(True, np.diff(entries["hash"][order]) != 0)) if len(order) else order
-    if not len(order):
+    for alternatives in (_WHOLE_PIECE, _SIDES):  # what no other document can match goes early
+        keep = np.zeros(len(entries), bool)
+        for part in alternatives:
+            keep |= _in_several(_hashed(entries["around"], part), entries["doc"])
+        entries, batch = entries[keep], batch[keep]
+    if not len(entries):
         return []
-    group = np.empty(len(order), np.int64)
-    group[order] = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(order))))
-    docs = entries["doc"][order]
-    shared = (np.minimum.reduceat(docs, begins) != np.maximum.reduceat(docs, begins))[group]
-    entries, batch, group = entries[shared], batch[shared], group[shared]
     whole = SuffixLevels()
     for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(batch)) + 1):
         whole.add(_passages(entries[part]), entries["doc"][part])
-    first = whole.earliest(_passages(entries)) if len(entries) else np.zeros(0, np.int64)
+    first = whole.earliest(_passages(entries))
     known = first < entries["doc"]
     spans = [(entries["doc"][known], (entries["place"] - entries["far"])[known], (entries["place"] - entries["near"])[known] + MATCH)]
-    # Where a passage differs from all earlier ones as a whole, its strings are looked up one by one.
-    partly, each = np.flatnonzero(~known), SuffixLevels()
+    # Where passages with the same piece differ, their strings are looked up one by one.
+    passages = _hashed(entries["around"][~known], _ALL).view(np.int64)
+    several = _in_several(entries["hash"][~known], passages)
+    partly, each = np.flatnonzero(~known)[several], SuffixLevels()
     for part in _slices(partly):
         each.add(*_single(entries[part])[:2])
     for part in _slices(partly):
@@ -183,7 +233,7 @@ def _single(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def matched_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``end`` (bytes) of what is to go; spans may overlap."""
     buckets = 4 * parallelism(docs.sparkSession)
-    packed = pa.schema([("bucket", pa.int64()), ("entries", pa.int64()), ("payload", pa.binary())])
+    dealt_schema = pa.schema([("bucket", pa.int64()), ("entries", pa.int64()), ("payload", pa.binary())])
     spans = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
     span_type = np.dtype([("doc", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
@@ -191,8 +241,10 @@ def matched_spans(docs: DataFrame) -> DataFrame:
         found = anchors(sorted(chunk))
         # Within the chunk, equal passages of later documents are settled here, so
         # a passage of many documents leaves one entry per chunk.
-        _, first, same = np.unique(_passages(found), return_index=True, return_inverse=True)
-        later = found["doc"] > found["doc"][first][same] if len(found) else np.zeros(0, bool)
+        reach = found["far"].astype(np.uint64) << np.uint64(8) | found["near"]
+        _, first, same = np.unique(_hashed(found["around"], _ALL) ^ reach, return_index=True, return_inverse=True)
+        earliest = found[first][same]
+        later = (found["doc"] > earliest["doc"]) & (_passages(found) == _passages(earliest))
         gone = found[later]
         doc, start, end = united(gone["doc"], gone["place"] - gone["far"], gone["place"] - gone["near"] + MATCH)
         settled = np.zeros(len(doc), span_type)
@@ -204,8 +256,8 @@ def matched_spans(docs: DataFrame) -> DataFrame:
         rows = [{"bucket": number % buckets, "entries": -len(settled), "payload": settled.tobytes()}] if len(settled) else []
         for b in np.flatnonzero(np.diff(cuts)):
             own = found[order[cuts[b] : cuts[b + 1]]]
-            rows.append({"bucket": int(b), "entries": len(own), "payload": pa.compress(own.tobytes(), codec="zstd", asbytes=True)})
-        return pa.RecordBatch.from_pylist(rows, schema=packed)
+            rows.append({"bucket": int(b), "entries": len(own), "payload": packed(own)})
+        return pa.RecordBatch.from_pylist(rows, schema=dealt_schema)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
@@ -234,8 +286,7 @@ def matched_spans(docs: DataFrame) -> DataFrame:
             if row["bucket"] != bucket:
                 yield matches()
                 bucket, held = row["bucket"], []
-            raw = pa.decompress(row["payload"], row["entries"] * _ANCHOR.itemsize, codec="zstd", asbytes=True)
-            held.append(np.frombuffer(raw, _ANCHOR))
+            held.append(unpacked(row["payload"], row["entries"]))
         yield matches()
 
     entries = texts(docs).mapInArrow(split, "bucket long, entries long, payload binary")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Documents per Arrow batch. Spark bounds batches by rows, not bytes, so a low
 # number keeps a batch of very long texts small.
 TEXTS_PER_BATCH = "1000"
@@ -36,10 +37,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back. Later steps start
-    from the written table, so a lost executor costs no recomputation."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    from the written table, so a lost executor costs no recomputation, and the
+    shuffle files behind it are removed at once."""
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def texts(docs: DataFrame, *extra: Column | str, column: str = "text") -> DataFrame:
