@@ -95,7 +95,7 @@ def unpacked(payload: bytes, count: int) -> np.ndarray:
         part = np.frombuffer(raw, kind, count, at)
         entries[name] = np.cumsum(part) if name in ("doc", "place") else part
         at += count * kind.itemsize
-    entries["hash"] = _hashed(entries["around"], _WHOLE_PIECE)
+    entries["hash"] = _hashed(entries["around"], _WHOLE_PIECE[0])
     return entries
 
 
