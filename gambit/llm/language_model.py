@@ -32,7 +32,8 @@ OWN_CLASSES, ENDING_CLASSES = 128, 128
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 KNOWN_WORDS = 400_000  # words whose counts every task gets, at most
 COUNTED_AT_ONCE = 500_000  # distinct words a task counts before passing them on
-CONTEXT, WIDTH, NOISE, BATCH = 4, 24, 32, 4096
+CONTEXT, WIDTH, NOISE = 4, 24, 32
+TRAINED_AT_ONCE, SCORED_AT_ONCE = 1024, 4096
 
 
 def ending_class(word: bytes) -> int:
@@ -161,12 +162,12 @@ class LogBilinearModel:
         vectors = context[before]
         return vectors, np.einsum("bnd,nd->bd", vectors, scale)
 
-    def train(self, tokens: np.ndarray, before: np.ndarray, random: np.random.Generator, rate: float = 0.1) -> None:
+    def train(self, tokens: np.ndarray, before: np.ndarray, random: np.random.Generator, rate: float = 0.2) -> None:
         """One pass of noise-contrastive estimation in random order; the noise
         words, drawn by class share, serve a whole batch."""
         order = random.permutation(len(tokens))
-        for at in range(0, len(order), BATCH):
-            rows = order[at : at + BATCH]
+        for at in range(0, len(order), TRAINED_AT_ONCE):
+            rows = order[at : at + TRAINED_AT_ONCE]
             self._step(tokens[rows], before[rows], random.choice(CLASSES, NOISE, p=self.noise / self.noise.sum(dtype=np.float64)), rate)
 
     def _step(self, target: np.ndarray, before: np.ndarray, noise: np.ndarray, rate: float) -> None:
@@ -191,8 +192,8 @@ class LogBilinearModel:
         """Normalised log10 probability of each token's class."""
         _, _, classes, bias = self.parameters
         out = np.empty(len(tokens))
-        for at in range(0, len(tokens), BATCH):
-            rows = slice(at, at + BATCH)
+        for at in range(0, len(tokens), SCORED_AT_ONCE):
+            rows = slice(at, at + SCORED_AT_ONCE)
             scores = self.predict(before[rows])[1] @ classes.T + bias
             scores -= scores.max(axis=1, keepdims=True)
             own = scores[np.arange(len(scores)), tokens[rows]]

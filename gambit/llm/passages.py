@@ -85,7 +85,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(kept, pa.string()))
 
     spans = repeated_units(docs, min_words).withColumnRenamed("doc_id", "__doc_id").withColumnRenamed("spans", "removed")
-    joined = docs.join(spans, docs["doc_id"] == spans["__doc_id"], "left").select(*[docs[c] for c in docs.columns if c != "removed"], "removed")
+    docs = docs.drop("removed")
+    joined = docs.join(spans, docs["doc_id"] == spans["__doc_id"], "left").drop("__doc_id")
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
     joined = joined.withColumn("removed", F.coalesce("removed", none))
     return joined.mapInArrow(cut, joined.schema)
