@@ -57,16 +57,13 @@ COUNTRY_ALIASES = {
 # English month abbreviations, January first.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-_WS = r"[\s]"
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip(c) -> Column:
-    """Remove surrounding white space (spaces, tabs, line breaks), not only spaces."""
-    return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
+    """Remove surrounding white space (spaces, tabs, line breaks, no-break and other Unicode spaces)."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
 
 
 def prefix_before(c, sep: str = ":") -> Column:
@@ -79,7 +76,7 @@ def opening_family(c="opening_fullname") -> Column:
     return prefix_before(c, ":")
 
 
-_TIME_CONTROL = r"^[0-9]+\+[0-9]+$"
+_TIME_CONTROL = r"^[0-9]+\+[0-9]+\z"
 
 
 def _part(c: Column, i: int) -> Column:

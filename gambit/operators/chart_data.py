@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gambit.operators.relational import attach
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,8 +45,13 @@ def histogram(
         F.when(same, F.col("__hi0") + 0.5).otherwise(F.col("__hi0")).alias("__hi"),
     )
     idx = F.floor(F.lit(float(bins)) * (F.col("__x") - F.col("__lo")) / (F.col("__hi") - F.col("__lo"))) + 1
+    # all bounds travel as one row, so no measure's values meet in one task
+    entry = F.struct("__m", F.struct("__lo", "__hi"))
+    bounds = stats.agg(F.map_from_entries(F.collect_list(entry)).alias("__bounds"))
     counts = (
-        long.join(stats.select("__m", "__lo", "__hi"), "__m")
+        attach(long, bounds)
+        .select("__m", "__x", F.col("__bounds")[F.col("__m")].alias("__b"))
+        .select("__m", "__x", "__b.__lo", "__b.__hi")
         .select("__m", F.least(F.greatest(idx, F.lit(1)), F.lit(bins)).cast("int").alias("bin"))
         .groupBy("__m", "bin")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -66,14 +73,13 @@ def box_summary(df: DataFrame, value: str, by: str) -> DataFrame:
     """Box-plot figures per group over non-NULL values: n, q1, median, q3
     (linear interpolation), whiskers at the furthest values within 1.5 IQR
     of the quartiles, and the number of values outside the whiskers.
-    Quartiles come from one grouped aggregation; the whisker pass joins the
-    per-group fences (one row per group, broadcast by size) back to the
-    values. A value outside the whiskers is exactly a value outside the
+    The rows are first reduced to distinct values with counts; quartiles and
+    whiskers come from that small table. A value outside the whiskers is exactly a value outside the
     fences, so whiskers and outliers share one aggregation."""
     v = F.col(value)
-    base = df.where(v.isNotNull() & F.col(by).isNotNull()).select(by, v.alias("__v"))
+    base = df.where(v.isNotNull() & F.col(by).isNotNull()).groupBy(by, v.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
     q = base.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("__v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q")
+        F.sum("__n").alias("n"), F.percentile("__v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("__n")).alias("__q")
     )
     q = q.select(by, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
@@ -85,7 +91,7 @@ def box_summary(df: DataFrame, value: str, by: str) -> DataFrame:
         .agg(
             F.min(F.when(inside, F.col("__v"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("__v"))).alias("whisker_high"),
-            F.count_if(~inside).alias("n_outliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("__n"))).alias("n_outliers"),
         )
     )
     return q.join(wh, by).select(by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")

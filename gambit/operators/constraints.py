@@ -76,11 +76,11 @@ def check_primary_key(df: DataFrame, key: str, table: str) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, fk: str, parent: DataFrame, pk: str, table: str) -> DataFrame:
-    """'foreign_key:FK': non-NULL child keys with no parent row."""
-    orphans = child.where(F.col(fk).isNotNull()).join(
-        parent.select(F.col(pk).alias(fk)), on=fk, how="left_anti"
-    )
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+    """'foreign_key:FK': non-NULL child keys with no parent row. Rows are
+    counted per key first, so a frequent key is one row in the join."""
+    keys = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("__rows"))
+    orphans = keys.join(parent.select(F.col(pk).alias(fk)), on=fk, how="left_anti")
+    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit(f"foreign_key:{fk}").alias("constraint_name"), "violations"
     )
 

@@ -20,8 +20,7 @@ def pivot_fill(df: DataFrame, index: str, columns: str, values: str, column_valu
     Fails when a pair occurs twice."""
     from gambit.operators.constraints import check_primary_key, enforce
 
-    pair = F.concat_ws("\u0000", F.col(index).cast("string"), F.col(columns).cast("string"))
-    enforce(check_primary_key(df.withColumn("__pair", pair), "__pair", "pivot"))
+    enforce(check_primary_key(df.withColumn("__pair", F.struct(index, columns)), "__pair", "pivot"))
     return df.groupBy(index).pivot(columns, column_values).agg(F.first(values)).fillna(0)
 
 

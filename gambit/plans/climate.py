@@ -15,7 +15,7 @@ from gambit.functions.columns import month_name, sign_label
 from gambit.operators.windows import rolling_mean_bounded
 from gambit.sources.tables import read_table
 
-_MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+_MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def parse_month(c: str = "Year") -> Column:

@@ -317,9 +317,11 @@ def player_rating_trend(spark: SparkSession, data_dir: str, min_games: int = 15)
     peak = (
         x.where(F.col("white_rating").isNotNull())
         .groupBy("white_id")
-        .agg(F.min_by("seq", first_peak_order).alias("__peak"))
+        .agg(F.min_by("seq", first_peak_order).alias("seq"))
+        .withColumn("__peak", F.lit(True))
     )
-    x = x.join(peak, "white_id", "left")
+    # the pair is unique, so a very active player's rows spread over all tasks
+    x = x.join(peak, ["white_id", "seq"], "left")
     return x.select(
         "white_id",
         F.col("seq").cast("int").alias("seq"),
@@ -327,7 +329,7 @@ def player_rating_trend(spark: SparkSession, data_dir: str, min_games: int = 15)
         "white_rating",
         "rolling_5",
         "expanding_avg",
-        F.coalesce(F.col("seq") == F.col("__peak"), F.lit(False)).alias("is_peak"),
+        F.coalesce("__peak", F.lit(False)).alias("is_peak"),
     )
 
 

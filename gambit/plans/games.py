@@ -18,7 +18,7 @@ task, which spills to disk if one id ever carried very many.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ from pyspark.sql.window import Window
 from gambit.functions.columns import opening_family
 from gambit.operators.relational import first_row_per_key, stack_roles
 from gambit.session import output_path
-from gambit.sources.files import _hadoop_path, path_exists
 from gambit.sources.tables import read_table, table_path
 
 FACT_COLUMNS = [
@@ -82,70 +81,38 @@ def rejected_games(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- stored layer
-# ``write_split`` stores the classified distinct rows (partitioned by status)
-# once; later analyses of the same raw table read that copy instead of
-# de-duplicating the raw table again, as long as the raw files are unchanged.
-# Freshness is a fingerprint of the raw files (path, size, modification time)
-# kept as the name of an empty marker file, created only after the copy has
-# committed, so a copy from a stopped run or an older input is never used.
+# ``write_split`` stores the classified distinct rows (partitioned by status).
+# A session that names such a folder in ``STORED_GAMES_KEY`` reads its games
+# from there; without the setting, every analysis starts from the raw table.
 
-_MARKER = "_SOURCE_"
+STORED_GAMES_KEY = "spark.gambit.storedGames"
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    p, fs = _hadoop_path(spark, path)
-    entries = []
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
-
-
-def split_store(spark: SparkSession, data_dir: str) -> str:
-    return output_path(spark, "games", "games_split", table_path(data_dir, "games_raw"))
-
-
-def write_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_split(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Classify the distinct raw rows once, store them (partitioned by
-    ``status``: 'accepted' or 'quarantined', with ``reason``) and return the
-    stored copy."""
-    store = split_store(spark, data_dir)
-    fingerprint = _fingerprint(spark, table_path(data_dir, "games_raw"))
+    ``status``: 'accepted' or 'quarantined', with ``reason``) in ``folder``, by
+    default a new one, and return the stored copy."""
+    store = folder or f"{output_path(spark, 'games', 'games_split', table_path(data_dir, 'games_raw'))}/{uuid.uuid4().hex}"
     split = split_games(raw_games(spark, data_dir)).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
     )
-    split.write.mode("overwrite").partitionBy("status").parquet(store)
-    p, fs = _hadoop_path(spark, f"{store}/{_MARKER}{fingerprint}")
-    fs.create(p, True).close()
+    split.write.partitionBy("status").parquet(store)
     # with the written schema, an empty input (no partition folders) reads too
     return spark.read.schema(split.schema).parquet(store)
 
 
 def stored_split(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The stored classified rows if they were written from the raw files as
-    they are now, else None."""
-    store = split_store(spark, data_dir)
-    if not path_exists(spark, f"{store}/_SUCCESS"):
-        return None
-    fingerprint = _fingerprint(spark, table_path(data_dir, "games_raw"))
-    if not path_exists(spark, f"{store}/{_MARKER}{fingerprint}"):
+    """The stored classified rows the session has chosen, or None."""
+    store = spark.conf.get(STORED_GAMES_KEY, None)
+    if not store:
         return None
     schema = raw_games(spark, data_dir).schema.add("reason", "string").add("status", "string")
     return spark.read.schema(schema).parquet(store)
 
 
-def load_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classified distinct rows: the fresh stored copy, or computed from raw."""
-    stored = stored_split(spark, data_dir)
-    if stored is not None:
-        return stored.drop("status")
-    return split_games(raw_games(spark, data_dir))
-
-
 def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted games of ``data_dir`` (raw columns), from the stored layer
-    when it is fresh (reading only the accepted partition)."""
+    """Accepted games of ``data_dir`` (raw columns), from the stored games
+    if the session has chosen any (reading only the accepted partition)."""
     stored = stored_split(spark, data_dir)
     if stored is not None:
         return stored.where(F.col("status") == "accepted").drop("status", "reason")
@@ -153,7 +120,7 @@ def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raw rows of ``data_dir``, from the stored layer when fresh."""
+    """Distinct raw rows of ``data_dir``, from the stored games if chosen."""
     stored = stored_split(spark, data_dir)
     if stored is not None:
         return stored.drop("status", "reason")

@@ -145,9 +145,10 @@ SELECT c.opening_code, o.opening_fullname, c.total FROM c JOIN openings o USING
 def never_played_white(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players of accepted games who never had White (one row)."""
     acc = _accepted(spark, data_dir)
-    blacks = acc.select(F.col("black_id").alias("username")).distinct()
-    whites = acc.select(F.col("white_id").alias("username"))
-    return blacks.join(whites, "username", "left_anti").agg(F.count(F.lit(1)).alias("never_played_white"))
+    white = F.struct(F.col("white_id").alias("username"), F.lit(True).alias("white"))
+    black = F.struct(F.col("black_id").alias("username"), F.lit(False).alias("white"))
+    players = acc.select(F.inline(F.array(white, black))).groupBy("username").agg(F.bool_or("white").alias("white"))
+    return players.agg(F.count_if(~F.col("white")).alias("never_played_white"))
 
 
 NEVER_PLAYED_WHITE_SQL = ACCEPTED_CTE + """

@@ -9,6 +9,8 @@ never leaves a table that is read as complete.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,6 @@ from gambit.plans.games import (
     openings_dim,
     players_dim,
     raw_games,
-    stored_split,
     write_split,
 )
 from gambit.session import output_path
@@ -86,7 +87,8 @@ def clean_games(spark: SparkSession, data_dir: str, export: str | None = None) -
     rows = raw.withColumn("quarantine_reason", reason)
     rows = rows.withColumn("status", _status(F.col("quarantine_reason")))
     store = _out(spark, data_dir, "clean_games_rows")
-    rows.write.mode("overwrite").partitionBy("status").parquet(store)
+    store = f"{store}/{uuid.uuid4().hex}"
+    rows.write.partitionBy("status").parquet(store)
     stored = spark.read.schema(rows.schema).parquet(store)
     kept = stored.where(F.col("status") == "accepted").select(*RAW_COLUMNS)
     cleaned = derive_clean_columns(kept)
@@ -137,12 +139,9 @@ WHERE regexp_full_match(time_increment, '[0-9]+\\+[0-9]+')
 
 
 def _split_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The classified distinct raw rows, stored once per raw input (reused
-    while the raw files are unchanged): accepted rows, and quarantined rows
-    with ``reason``."""
-    stored = stored_split(spark, data_dir)
-    if stored is None:
-        stored = write_split(spark, data_dir)
+    """The classified distinct raw rows, stored in a folder of this run:
+    accepted rows, and quarantined rows with ``reason``."""
+    stored = write_split(spark, data_dir)
     accepted = stored.where(F.col("status") == "accepted").drop("status", "reason")
     rejected = stored.where(F.col("status") == "quarantined").drop("status")
     return accepted, rejected
@@ -281,10 +280,11 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     openings = conform(openings_dim(accepted), OPENINGS_SCHEMA)
     enforce(warehouse_report(players, openings, games))
     tables = {"players": (players, "username"), "openings": (openings, "opening_code"), "games": (games, "game_id")}
-    stored = {}
+    stored, expected, run = {}, {}, uuid.uuid4().hex
     for name, (df, _) in tables.items():
-        path = _out(spark, data_dir, f"warehouse/{name}")
-        df.write.mode("overwrite").parquet(path)
+        path = f"{_out(spark, data_dir, f'warehouse/{name}')}/{run}"
+        expected[name] = df.count()
+        df.write.parquet(path)
         stored[name] = spark.read.schema(df.schema).parquet(path)
     counts = None
     for name, (_, key) in tables.items():
@@ -295,9 +295,9 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         counts = c if counts is None else counts.unionByName(c)
     verified = counts.collect()
-    bad = [r for r in verified if r["row_count"] != r["keys"]]
+    bad = [r for r in verified if not r["row_count"] == r["keys"] == expected[r["table_name"]]]
     if bad:
-        raise RuntimeError(f"stored tables do not match their keys: {bad}")
+        raise RuntimeError(f"stored tables lack rows or repeat keys: {bad}, expected {expected}")
     write_csv(game_ranking(stored["games"]), _out(spark, data_dir, "export_game_ranks"))
     write_csv(feature_rows(stored["games"], stored["openings"]), _out(spark, data_dir, "export_feature_table"))
     return counts.select("table_name", "row_count")
@@ -312,8 +312,10 @@ UNION ALL SELECT 'games', count(*)::BIGINT FROM accepted
 
 def _stage_and_export(spark: SparkSession, df: DataFrame, stage: str, export: str) -> DataFrame:
     """Compute ``df`` once into a Parquet copy, export that copy as headed CSV
-    and return it, so neither the export nor the caller recomputes ``df``."""
-    df.write.mode("overwrite").parquet(stage)
+    and return it, so neither the export nor the caller recomputes ``df``. Each
+    run has a copy of its own; earlier results stay readable."""
+    stage = f"{stage}/{uuid.uuid4().hex}"
+    df.write.parquet(stage)
     stored = spark.read.schema(df.schema).parquet(stage)
     write_csv(stored, export)
     return stored
