@@ -76,8 +76,8 @@ def test_mix_meets_its_targets(spark):
 def test_language_model_scores(spark):
     draw = np.random.default_rng(4)
     # two made-up languages: words of one document come from one of them only
-    rows = [(i, " ".join(draw.choice([f"{'ab'[i % 2]}{k}{'xy'[i % 2]}" for k in range(50)], 80))) for i in range(400)]
-    docs = spark.createDataFrame(rows + [(400, None), (401, ""), (402, "UNSEEN unseen")], "doc_id long, text string")
+    rows = [(i, " ".join(draw.choice([f"{'ab'[i % 2]}{k}{'xy'[i % 2]}" for k in range(50)], 80))) for i in range(4000)]
+    docs = spark.createDataFrame(rows + [(4000, None), (4001, ""), (4002, "UNSEEN unseen")], "doc_id long, text string")
     own = {i: (t or "").encode().lower().split() + [b"\n"] for i, t in texts_of(docs).items()}
     held = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i in own}
     counts = Counter(w for i, ws in own.items() if not held[i] for w in ws)
