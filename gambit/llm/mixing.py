@@ -115,10 +115,12 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents as often as the mix takes them (0, 1 or 2 times under the
     default limits, at most one per source rounded), with all their columns.
-    Documents without words drop out."""
+    Documents without words drop out. Rows that share a ``doc_id``, null
+    included, are taken equally often: as often as the most wanted of them."""
     _, described = mix_sources(docs, **options)
-    copies = described.where("taken > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("__copies"))
-    often = docs.join(copies.where("__copies > 0"), "doc_id")
+    often = F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("__copies")
+    copies = described.where("taken > 0").groupBy(F.col("doc_id").alias("__id")).agg(often)
+    often = docs.join(copies.where("__copies > 0"), F.col("doc_id").eqNullSafe(F.col("__id")))
     return often.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
 
 

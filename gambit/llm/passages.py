@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.llm.shared import staged, texts
+from gambit.llm.shared import staged, text_key, texts
 from gambit.sources.tables import read_table
 
 # A unit ends with its line or with the white space after closing punctuation.
@@ -46,24 +46,25 @@ def text_units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, in
 
 
 def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``spans`` (``start``, ``end`` in characters, ascending)
-    of the units that also stand earlier: in a document with a smaller
-    ``doc_id``, or before in the same document."""
+    """``doc_id``, ``text_key`` and ``spans`` (``start``, ``end`` in characters,
+    ascending) of the units that also stand earlier: in a document with a
+    smaller ``doc_id``, or before in the same document."""
+    names = ["doc_id", "text_key", "start", "end", "high", "low"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                rows += [(doc_id, *unit) for unit in text_units(text, min_words)]
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end", "high", "low"])
+            for doc_id, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text"))):
+                rows += [(doc_id, key, *unit) for unit in text_units(text, min_words)]
+            columns = list(zip(*rows)) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    plain = texts(docs).withColumn("text", F.col("text").cast("string"))
-    units = staged(plain.mapInArrow(run, "doc_id long, start long, end long, high long, low long"), "units")
-    first = units.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("start").alias("times"))
-    later = units.join(first.where("times > 1"), ["high", "low"])
-    later = later.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-    return later.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    plain = texts(docs, text_key()).withColumn("text", F.col("text").cast("string"))
+    units = staged(plain.mapInArrow(run, ", ".join(f"{name} long" for name in names)), "units")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
+    first = units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("start").alias("times"))
+    later = units.join(first.where("times > 1"), ["high", "low"]).where(~place.eqNullSafe(F.col("first")))
+    return later.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -71,8 +72,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     as they are, plus ``removed``: the cut spans in characters of the original
     text (empty where nothing was cut).
 
-    A null text stays null; a text may become empty. Rows that repeat a
-    ``doc_id`` with the same text are cut alike and both stay."""
+    A null text stays null; a text may become empty. Rows that share a
+    ``doc_id`` are cut each by its own text; where the text is equal too, they
+    are the same document and are cut alike. A null ``doc_id`` comes last."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,11 +86,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
                 kept.append(text)
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(kept, pa.string()))
 
-    spans = repeated_units(docs, min_words).withColumnRenamed("doc_id", "__doc_id").withColumnRenamed("spans", "removed")
-    docs = docs.drop("removed")
-    joined = docs.join(spans, docs["doc_id"] == spans["__doc_id"], "left").drop("__doc_id")
+    spans = repeated_units(docs, min_words).toDF("__id", "__key", "__spans")
+    kept = [c for c in docs.columns if c != "removed"]
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key() == F.col("__key"))
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    joined = joined.withColumn("removed", F.coalesce("removed", none))
+    joined = docs.join(spans, same, "left").select(*kept, F.coalesce("__spans", none).alias("removed"))
     return joined.mapInArrow(cut, joined.schema)
 
 

@@ -128,9 +128,18 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, at_least: int = 2, thr
 
 
 def select_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents the model keeps, with all their columns."""
-    rejected = grade_documents(docs, fit_quality(docs, labels), threshold=threshold).where("not keep").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose chance of the top grade reaches ``threshold``, with
+    all their columns. Each row is judged by its own text, whatever its
+    ``doc_id``; a null text counts as empty."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            model = shared.value
+            features = [text_features((t.as_py() or "").encode()) for t in batch.column("text")]
+            yield batch.filter(pa.array(model.grade(features, model.grades - 1)[1] >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def documents_graded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,11 @@ def texts(docs: DataFrame, *extra: Column | str, column: str = "text") -> DataFr
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), body, *extra)
 
 
+def text_key() -> Column:
+    """``text_key``: a hash that tells apart the texts of rows with equal ``doc_id``."""
+    return F.xxhash64(F.col("text").cast("string")).alias("text_key")
+
+
 def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

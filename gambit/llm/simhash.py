@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.llm.components import connected_components
-from gambit.llm.shared import staged, texts
+from gambit.llm.shared import staged, text_key, texts
 from gambit.sources.tables import read_table
 
 SEGMENTS = 5
@@ -45,14 +45,14 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and the 64-bit ``fingerprint`` of every document."""
+    """``doc_id``, ``text_key`` and the 64-bit ``fingerprint`` of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(bits, pa.int64())], names=["doc_id", "fingerprint"])
+            bits = pa.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], pa.int64())
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), bits], names=["doc_id", "text_key", "fingerprint"])
 
-    return texts(docs).mapInArrow(run, "doc_id long, fingerprint long")
+    return texts(docs, text_key()).mapInArrow(run, "doc_id long, text_key long, fingerprint long")
 
 
 def _ring(max_bits: int, segments: int) -> tuple[list[tuple[int, int]], list[int]]:
@@ -111,14 +111,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     labels = distinct.join(groups, distinct.id == groups.node, "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
-    return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without those that have an earlier near duplicate: the
-    smallest ``doc_id`` of each group stays, with all its columns."""
-    later = near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    smallest ``doc_id`` of each group stays, with all its columns.
+
+    Rows that share a ``doc_id`` are judged each by its own text; a row that
+    repeats another one entirely is the same document and stays or goes with
+    it. A null ``doc_id`` comes after all others."""
+    found = near_duplicates(docs, shingle_words, max_bits)
+    later = found.where("not doc_id <=> component_id").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key() == F.col("__key"))
+    return docs.join(later, same, "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

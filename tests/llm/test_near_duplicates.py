@@ -6,7 +6,7 @@ import xxhash
 
 from gambit.llm.components import connected_components
 from gambit.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
-from tests.llm.data import no_documents, odd_documents, texts_of
+from tests.llm.data import no_documents, odd_documents, texts_of, words
 
 
 def plain_fingerprint(text: str) -> int:
@@ -60,3 +60,14 @@ def test_components(spark, links):
 
 def test_empty_table(spark):
     assert near_duplicates(no_documents(spark)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    a, b, c = words(1, 40), words(2, 40), words(3, 40)
+    rows = [(3, a), (5, b), (5, a), (5, b), (None, c), (None, a), (None, None)]
+    docs = spark.createDataFrame([(*r, "a column of the caller") for r in rows], "doc_id long, text string, text_key string")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r["doc_id"]), str(r["text"])) for r in kept.collect()) == sorted(
+        (str(i), str(t)) for i, t in [(3, a), (5, b), (5, b), (None, c), (None, None)]
+    )

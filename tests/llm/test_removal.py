@@ -43,6 +43,14 @@ def test_passages_keep_their_earliest_place(spark):
     assert after[7 * 9]["text"] == before[7 * 9] and after[0]["text"] is None
 
 
+def test_rows_that_share_an_id_are_cut_by_their_own_text(spark):
+    passage, a, b = (words(i, 30) + "." for i in (1, 2, 3))
+    rows = [(1, passage), (5, f"{a} {passage}"), (5, b), (5, b), (None, f"{passage} {b}"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = [(str(r["doc_id"]), str(r["text"]).strip()) for r in remove_repeated_passages(docs).collect()]
+    assert sorted(cleaned) == sorted([("1", passage), ("5", a), ("5", b), ("5", b), ("None", ""), ("None", "None")])
+
+
 def test_empty_tables(spark):
     assert remove_long_matches(no_documents(spark)).count() == 0
     assert remove_repeated_passages(no_documents(spark)).count() == 0
