@@ -32,6 +32,10 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.drops_space = self._ids("a b\n c") == self._ids("a b c")
+        vocabulary = self.tokenizer.get_vocab()
+        # tokens that end a word, or, where white space counts, begin one with a blank or newline
+        self.at_edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.at_edge[[i for t, i in vocabulary.items() if (t.endswith("</w>") if self.drops_space else t.startswith(("Ġ", "Ċ")))]] = True
         self.after_blank: dict[bytes, bytes] = {}
         self.line_start: dict[bytes, bytes] = {}
         self.endings: dict[str, bytes] = {}
@@ -41,16 +45,17 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn_letters(self, words: list[str], cache: dict[bytes, bytes], before: str) -> None:
-        """Encode words of letters only, many in one call. ``before`` precedes
-        each; a newline forms a piece of its own, a blank joins the word."""
+        """Encode words of letters only, many in one call, without the offsets
+        that take the tokenizer a third of its time. ``before`` precedes each;
+        a newline is a token of its own, a blank joins the word."""
+        skipped = len(self.newline) if before == "\n" and not self.drops_space else 0
         for at in range(0, len(words), 5000):
             part = words[at : at + 5000]
-            found = self.tokenizer.encode(before + before.join(part), add_special_tokens=False)
-            ids, piece = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
-            raw, cuts = ids.tobytes(), [0, *(4 * (np.flatnonzero(np.diff(piece)) + 1)).tolist(), 4 * len(ids)]
-            pieces = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
-            if before == "\n" and not self.drops_space:
-                pieces = pieces[1::2]
+            found = self.tokenizer.encode_batch_fast([before + before.join(part)], add_special_tokens=False)
+            ids = np.array(found[0].ids, "<u4")
+            edge = self.at_edge[ids][:-1] if self.drops_space else self.at_edge[ids][1:]
+            raw, cuts = ids.tobytes(), [0, *(4 * (np.flatnonzero(edge) + 1)).tolist(), 4 * len(ids)]
+            pieces = [raw[a + skipped : b] for a, b in zip(cuts, cuts[1:])]
             if len(pieces) != len(part):  # a letter that the tokenizer splits
                 pieces = [self._ids(w if before == "\n" else before + w) for w in part]
             cache.update(zip(map(str.encode, part), pieces))
