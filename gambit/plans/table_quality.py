@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.operators.profile import distinct_counts, duplicate_count, null_profile, sparse_columns as sparse_of
-from gambit.sources.tables import PROJECT_TABLES, read_table
+from gambit.operators.profile import distinct_counts, drop_sparse_columns, duplicate_count, null_profile, sparse_columns as sparse_of
+from gambit.session import output_path
+from gambit.sources.tables import PROJECT_TABLES, read_table, table_path
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -57,6 +58,21 @@ def sparse_columns(spark: SparkSession, data_dir: str, threshold: float = 0.9) -
     return sparse_of(table_null_profile(spark, data_dir), threshold)
 
 
+def sparse_columns_drop(spark: SparkSession, data_dir: str, threshold: float = 0.9, target: str | None = None) -> DataFrame:
+    """Write every table again without its mostly empty columns, to
+    ``<target>/<table>.parquet`` (replacing an earlier copy), and report per
+    table the rows written and the columns dropped."""
+    target = target or output_path(spark, "tables", "without_sparse_columns", data_dir)
+    report = []
+    for name, df in _tables(spark, data_dir).items():
+        kept = drop_sparse_columns(df, threshold)
+        kept.write.mode("overwrite").parquet(table_path(target, name))
+        rows = spark.read.schema(kept.schema).parquet(table_path(target, name)).count()
+        dropped = [c for c in df.columns if c not in kept.columns]
+        report.append((name, rows, len(df.columns), len(kept.columns), dropped))
+    return spark.createDataFrame(report, "table_name string, n_rows long, columns_before int, columns_after int, dropped array<string>")
+
+
 # Stored columns of each table, in order, as (name, is_floating); the
 # reference statements below are written out from them.
 TABLE_COLUMNS = {

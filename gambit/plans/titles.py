@@ -66,6 +66,34 @@ def parse_added_date(c: str = "date_added") -> F.Column:
     return F.when(text.rlike(pattern), stamp.cast("date"))
 
 
+def list_items(c: str) -> F.Column:
+    """The pieces between ', ', without commas and white space at their ends;
+    empty pieces are dropped, a NULL text gives a NULL list."""
+    trimmed = F.transform(F.split(c, ", "), lambda x: F.regexp_replace(x, r"(?U)^[\s,]+|[\s,]+\z", ""))
+    return F.filter(trimmed, lambda x: x != "")
+
+
+def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per title: the date it was added, running time or number
+    of seasons, and lists of countries and genres. What cannot be read becomes
+    NULL; no title is lost."""
+    number = extract_number("duration", "int")
+    return _titles(spark, data_dir).dropDuplicates(["show_id"]).select(
+        "show_id",
+        "type",
+        "title",
+        "director",
+        list_items("country").alias("countries"),
+        parse_added_date().alias("date_added"),
+        "release_year",
+        "rating",
+        F.when(F.col("type") == "Movie", number).alias("minutes"),
+        F.when(F.col("type") == "TV Show", number).alias("seasons"),
+        list_items("listed_in").alias("genres"),
+        "description",
+    )
+
+
 def titles_added_per_year(spark: SparkSession, data_dir: str, first: int = 2013, last: int = 2021) -> DataFrame:
     """Movies and shows added per year from ``first`` to ``last``, zero for
     a type with none; unparseable dates are dropped."""

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text tokens a headed CSV uses for a missing value.
-NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>")
+NA_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -57,10 +60,14 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV. Every field is read as text, the usual missing-value
     tokens become NULL, and with a schema the columns are conformed to it
-    (unreadable values become NULL); without one, the text columns are kept."""
+    (unreadable values become NULL); without one, the text columns are kept.
+
+    With ``multi_line``, quoted fields may hold line breaks of any kind; each
+    file is then read by one task, so an export should have many files."""
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("lineSep", "\n")
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .option("inferSchema", False)
@@ -74,8 +81,13 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headed CSV export (a folder of part files)."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Overwrite ``path`` with a headed CSV export (a folder of part files).
+    Every field is quoted and text is kept to the character, white space at
+    its ends included; times without a zone keep their microseconds."""
+    local_times = {f.name: F.col(f"`{f.name}`").cast("string") for f in df.schema if isinstance(f.dataType, T.TimestampNTZType)}
+    writer = df.withColumns(local_times).write.mode("overwrite").option("header", True)
+    writer = writer.option("escape", '"').option("quoteAll", True).option("lineSep", "\n")
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def load_cached(
@@ -102,10 +114,23 @@ def load_cached(
     return spark.read.schema(schema).parquet(cache)
 
 
-def append_checked(df: DataFrame, path: str, report: DataFrame) -> None:
+def append_checked(df: DataFrame, path: str, report: DataFrame, key: str | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path`` only if ``report`` (a
-    constraint report with a ``violations`` column) is all zero."""
-    from gambit.operators.constraints import enforce
+    constraint report with a ``violations`` column) is all zero.
+
+    With ``key``, the table must exist, no key may occur twice among stored
+    and new rows together, and the stored row count is compared with the
+    expected one afterwards. ``df`` is read several times, so it must not
+    depend on the table it is appended to."""
+    from gambit.operators.constraints import check_primary_key, check_row_count, enforce
 
     enforce(report)
-    df.write.mode("append").parquet(path)
+    if key is None:
+        df.write.mode("append").parquet(path)
+        return
+    stored = lambda: df.sparkSession.read.schema(df.schema).parquet(path)
+    enforce(check_primary_key(stored().select(key).unionByName(df.select(key)), key, path))
+    before, added = stored().count(), df.count()
+    if added:
+        df.write.mode("append").parquet(path)
+    enforce(check_row_count(stored(), before + added, path))

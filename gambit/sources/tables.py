@@ -28,6 +28,16 @@ GAMES_RAW_SCHEMA = T.StructType(
     ]
 )
 
+# The whole export, all eighteen columns in stored order.
+GAMES_EXPORT_SCHEMA = T.StructType(
+    [
+        *GAMES_RAW_SCHEMA.fields[:2],
+        T.StructField("created_at", T.TimestampNTZType()),
+        *GAMES_RAW_SCHEMA.fields[2:],
+        T.StructField("opening_ply", T.IntegerType()),
+    ]
+)
+
 # Normalised star schema: every column is required.
 PLAYERS_SCHEMA = T.StructType(
     [
