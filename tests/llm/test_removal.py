@@ -1,5 +1,7 @@
+import random
+
 from gambit.llm.long_matches import MATCH, remove_long_matches
-from gambit.llm.passages import remove_repeated_passages
+from gambit.llm.passages import MIN_WORDS, remove_repeated_passages
 from tests.llm.data import no_documents, odd_documents, texts_of, words
 
 
@@ -43,6 +45,33 @@ def test_passages_keep_their_earliest_place(spark):
     assert after[7 * 9]["text"] == before[7 * 9] and after[0]["text"] is None
 
 
+def cut_texts(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in remove_repeated_passages(docs).orderBy("doc_id").collect()]
+
+
+def test_passages_go_wherever_they_start(spark):
+    a, b, c, d, plain = (words(i, n) for i, n in ((1, 20), (2, 20), (3, 20), (4, 20), (5, 30)))
+    sentences = f"{words(6, 12)}. {words(7, 15)}! {words(8, 3)}. {words(9, 9)}"
+    texts = [f"{a} {plain} {b}", f"{c} {plain.upper()} {d}", f"{b[::-1]} {sentences} {a[::-1]}", f"{c[::-1]}\n{d[::-1]} {sentences}\nend"]
+    assert cut_texts(spark, texts) == [texts[0], f"{c} {d}", texts[2], f"{c[::-1]}\n{d[::-1]} \nend"]
+
+
+def test_passages_equal_a_plain_search(spark):
+    draw = random.Random(3)
+    # few different words, so that runs of all lengths repeat, also within a text and over themselves
+    texts = [" ".join(draw.choices("abc", k=draw.randint(0, 60))) for _ in range(60)] + ["d " * 30, "e d " * 20]
+    seen, expected = {}, []
+    for i, text in enumerate(texts):
+        own, gone = text.split(), set()
+        for at in range(len(own) - MIN_WORDS + 1):
+            doc, first = seen.setdefault(tuple(own[at : at + MIN_WORDS]), (i, at))
+            if (doc, first) != (i, at):
+                gone |= set(range(max(at, first + MIN_WORDS) if doc == i else at, at + MIN_WORDS))
+        expected.append([w for j, w in enumerate(own) if j not in gone])
+    assert [t.split() for t in cut_texts(spark, texts)] == expected
+
+
 def test_rows_that_share_an_id_are_cut_by_their_own_text(spark):
     passage, a, b = (words(i, 30) + "." for i in (1, 2, 3))
     rows = [(1, passage), (5, f"{a} {passage}"), (5, b), (5, b), (None, f"{passage} {b}"), (None, None)]
