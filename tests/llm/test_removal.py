@@ -57,6 +57,14 @@ def test_passages_go_wherever_they_start(spark):
     assert cut_texts(spark, texts) == [texts[0], f"{c} {d}", texts[2], f"{c[::-1]}\n{d[::-1]} \nend"]
 
 
+def test_passages_of_short_lines_and_without_blanks(spark):
+    verse = "\n".join(words(i, 1 + i % 3) for i in range(20, 40)) + "\n"
+    draw = random.Random(5)
+    chinese, thai = ("".join(chr(draw.randrange(*r)) for _ in range(60)) for r in ((0x4E00, 0x9F00), (0x0E01, 0x0E2F)))
+    texts = [f"one\n{verse}two", f"three\n{verse}four", f"前{chinese}後", f"上{chinese}。下", f"ก{thai}ข", f"ค {thai} ง"]
+    assert cut_texts(spark, texts) == [texts[0], "three\nfour", texts[2], "上。下", texts[4], "ค ง"]
+
+
 def test_passages_equal_a_plain_search(spark):
     draw = random.Random(3)
     # few different words, so that runs of all lengths repeat, also within a text and over themselves
