@@ -1,11 +1,12 @@
 """Removing every passage of 50 bytes or more that an earlier document has.
 
-Suffixes are indexed at sampled places: of the short pieces inside any 50-byte
+Texts are indexed at sampled places: of the short pieces inside any 50-byte
 string, the one with the smallest hash is its anchor, so equal strings have
 equal anchors. An anchor travels with the bytes around it to the task that
-owns its hash. There each arriving batch gets a suffix array, sorted arrays of
-equal size are merged, and the batches are scanned against the few levels that
-result. Comparisons are of the bytes themselves; nothing is approximate.
+owns its hash. Once all have arrived, each batch of them is sorted, sorted
+arrays of similar size are merged, and all anchors are looked up in the few
+levels that result. Comparisons are of the bytes themselves; nothing is
+approximate.
 """
 
 from __future__ import annotations
