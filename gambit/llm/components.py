@@ -11,13 +11,13 @@ from gambit.llm.shared import staged
 def _toward_minimum(links: DataFrame) -> DataFrame:
     """Every node's larger neighbours are linked to its smallest neighbour."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = staged(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _smaller_neighbours(links: DataFrame) -> DataFrame:
     """Every node and its smaller neighbours are linked to the smallest one."""
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    least = staged(links.groupBy("a").agg(F.min("b").alias("m")), "least")
     moved = links.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
@@ -32,9 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     every node of ``links`` (two integer columns, either direction, repeats
     and self-links allowed) except the smallest ones themselves.
 
-    Each step is two aggregations with map-side combining and two joins that
-    Spark can split at run time, so a node with very many links needs no task
-    of its own. The number of steps grows with the logarithm of the longest
+    Each step is two aggregations with map-side combining and two joins. The
+    aggregated side is written first: Spark then splits the other side of a node
+    with very many links over several tasks. The number of steps grows with the logarithm of the longest
     chain. An empty table gives an empty result."""
     a, b = links.columns
     current = staged(
