@@ -32,7 +32,7 @@ from gambit.sources.tables import read_table
 COUNTERS = 1 << 20  # shingle counts kept, whatever the corpus: 8 MB
 SLICES = 64  # parts in which tasks send their counts
 MOST_MATCHES = 8
-COMPARISON_COST = 50  # of one pair, in list entries read
+COMPARISON_COST = 1  # of one pair, in list entries read
 SEED = 42
 
 
@@ -117,34 +117,26 @@ def _total_counts(parts: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def _entries(docs: DataFrame, shingle_words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """One row per document set and shingle of its prefix: ``shingle``, its
-    ``place`` there, ``set``, ``size`` and the ``matches`` asked for. A task
+def _prefixes(docs: DataFrame, shingle_words: int, percent: int, counts: np.ndarray) -> DataFrame:
+    """``set``, the ``matches`` asked for and the ``shingles`` of its prefix. A task
     gives each set once, however many copies it reads."""
     usual, shared = int(np.median(counts)) + 1, docs.sparkSession.sparkContext.broadcast(counts)
-    schema = pa.schema([("shingle", pa.int64()), ("place", pa.int32()), ("set", pa.binary()), ("size", pa.int32()), ("matches", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            found, keys = [], []
+            found = []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), shingle_words)
                 digest = hashlib.blake2b(shingles, digest_size=16).digest()
                 if len(shingles) and digest not in seen:
                     seen.add(digest)
-                    keys.append(digest)
-                    found.append((*prefix(shingles, shared.value, usual, percent), len(shingles)))
-            if not found:
-                continue
-            lengths = np.array([len(p) for p, _, _ in found])
-            place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            numbers = [np.repeat([f[i] for f in found], lengths).astype(np.int32) for i in (2, 1)]
-            sets = pa.array(keys, pa.binary()).take(pa.array(np.repeat(np.arange(len(keys)), lengths)))
-            columns = [np.concatenate([p for p, _, _ in found]).view(np.int64), place.astype(np.int32), sets, *numbers]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
+                    found.append((digest, *prefix(shingles, shared.value, usual, percent)))
+            keys, leading, matches = zip(*found) if found else ((), (), ())
+            columns = [pa.array(keys, pa.binary()), pa.array(matches, pa.int32()), pa.array([p.view(np.int64) for p in leading], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["set", "matches", "shingles"])
 
-    return texts(docs).mapInArrow(run, "shingle long, place int, set binary, size int, matches int")
+    return texts(docs).mapInArrow(run, "set binary, matches int, shingles array<long>")
 
 
 def _may_match(percent: int) -> Column:
@@ -186,20 +178,19 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     of ``docs`` are not read. An empty table gives no rows."""
     found = staged(_sets(docs, shingle_words), "shingle-sets")
     documents = found.where("slice is null")
-    first = F.min_by(F.struct("doc_id", "text_key"), F.coalesce("doc_id", F.lit((1 << 63) - 1)))
+    first = F.min_by(F.struct("doc_id", "text_key", "size"), F.coalesce("doc_id", F.lit((1 << 63) - 1)))
     distinct = documents.where("set is not null").groupBy("set").agg(first.alias("first"))
     nodes = staged(distinct.select(F.monotonically_increasing_id().alias("node"), "set", "first.*"), "distinct-sets")
     counts = _total_counts(found.where("slice is not null").select("slice", "counts"))
 
-    entries = staged(_entries(docs, shingle_words, percent, counts), "prefixes")
-    lists = entries.groupBy("shingle").agg(F.min(F.struct("place", "set", "size", "matches")).alias("lead"), F.max("set").alias("last"), F.min("set").alias("least"))
-    leaders = staged(lists.where("last != least").select("shingle", "lead"), "leaders")
-    shared = staged(
-        entries.join(leaders, "shingle").join(nodes.select("set", "node"), "set").select("shingle", "place", "size", "matches", "node", "lead"),
-        "shared-shingles",
-    )
-    heads = nodes.select(F.col("set").alias("__set"), F.col("node").alias("head"))
-    shared = staged(shared.join(heads, F.col("lead.set") == F.col("__set")).drop("__set"), "shared-shingles")
+    prefixes = _prefixes(docs, shingle_words, percent, counts).dropDuplicates(["set"]).join(nodes.hint("merge"), "set")
+    prefixes = staged(prefixes.select("node", "size", "matches", "shingles"), "prefixes")
+    entries = prefixes.select("node", "size", "matches", F.posexplode("shingles").alias("place", "shingle"))
+    # only shingles that several sets have; the set with the fewest rarer ones leads
+    lists = prefixes.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = staged(entries.join(lists.select("shingle").hint("merge"), "shingle"), "shared-shingles")
+    leaders = shared.groupBy("shingle").agg(F.min(F.struct("place", "node", "size", "matches")).alias("lead"))
+    shared = staged(shared.join(staged(leaders, "leaders"), "shingle").withColumn("head", F.col("lead.node")), "led-shingles")
 
     tied = shared.where("node != head").select(F.struct("node", "place", "size", "matches").alias("a"), F.col("lead").alias("b"), "head")
     pairs = tied.where(_may_match(percent)).select(F.greatest("a.node", "head").alias("a"), F.least("a.node", "head").alias("b")).distinct()
