@@ -13,7 +13,6 @@ more of them are needed. Character offsets refer to the original text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.llm.long_matches import united
-from gambit.llm.shared import parallelism, staged, text_key, texts
+from gambit.llm.shared import kept_by_worker, parallelism, staged, text_key, texts
 from gambit.sources.tables import read_table
 
 MIN_WORDS = 8
-CHUNK_CHARACTERS = 4 << 20  # text hashed together in one step of a task
+CHUNK_CHARACTERS = 4 << 20  # text whose repeats a task settles by itself
+PART_CHARACTERS = 1 << 19  # text hashed in one step; only a longer document takes more
 # Scripts without blanks between words, by the characters that count as a word.
 UNSPACED = {
     2: [(0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)],
@@ -43,8 +43,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-@cache
-def _characters() -> tuple[np.ndarray, np.ndarray]:
+def _character_table() -> tuple[np.ndarray, np.ndarray]:
     """For each code point a number, the same for both cases and 0 for white
     space, and its kind: 0 for white space, 1 in words between blanks, else how
     many such characters count as a word."""
@@ -59,16 +58,14 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
     return np.where(kind > 0, _mixed((lower + np.uint64(1)) * np.uint64(_BASE)), np.uint64(0)), kind
 
 
-@cache
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of the hash's base, and what undoes them."""
-    return tuple(np.cumprod(np.append(np.uint64(1), np.full(count, b, np.uint64))) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    return kept_by_worker("characters", _character_table)
 
 
 def _hashed(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of the values from each start to its end."""
-    power, undo = _powers(1 << max(CHUNK_CHARACTERS.bit_length(), len(values).bit_length()))
-    sums = np.append(np.uint64(0), np.cumsum(values * power[: len(values)]))
+    power, undo = (np.cumprod(np.append(np.uint64(1), np.full(len(values), b, np.uint64))) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(values * power[:-1]))
     return _mixed((sums[end] - sums[start]) * undo[start])
 
 
@@ -114,6 +111,17 @@ def word_runs(bodies: list[str], min_words: int = MIN_WORDS) -> tuple[np.ndarray
     return hashes, own[at], at - firsts[own[at]], _length(hashes, min_words)
 
 
+def _runs_by_part(bodies: list[str], min_words: int) -> tuple[np.ndarray, ...]:
+    """``word_runs`` of many texts, hashed a bounded part at a time."""
+    ends = np.cumsum([len(b) + 1 for b in bodies])
+    cuts = [0, *(np.flatnonzero(np.diff(ends // PART_CHARACTERS)) + 1).tolist(), len(bodies)]
+    found = []
+    for start, end in zip(cuts, cuts[1:]):
+        hashes, own, word, length = word_runs(bodies[start:end], min_words)
+        found.append((hashes, own + start, word, length))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
 def _length(hashes: np.ndarray, min_words: int) -> np.ndarray:
     return min_words << (hashes & np.uint64(3)).astype(np.int64)
 
@@ -173,7 +181,7 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def index(chunk: dict[tuple, str]) -> pa.RecordBatch:
         ordered = sorted(chunk)
         table = np.array([(*doc, 0) for doc in ordered], _DOC)
-        hashes, own, word, length = word_runs([chunk[doc] for doc in ordered], min_words)
+        hashes, own, word, length = _runs_by_part([chunk[doc] for doc in ordered], min_words)
         # What repeats within the chunk is settled here, so a passage of many
         # documents leaves one entry per chunk.
         order = np.argsort(hashes, kind="stable")

@@ -6,7 +6,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +21,20 @@ SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TEXTS_PER_BATCH = "1000"
 
 
+_kept: dict[str, Any] = {}
+
+
+def kept_by_worker(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept for the next tasks of the same Python worker.
+    Only the last name's object is kept: a worker serves one operator after the
+    other, and would else gather the tables of all."""
+    if name not in _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+        _kept[name] = make()
+    return _kept[name]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder ``spark.checkpoint.dir`` names, which every executor reaches.
     Only a local session without the setting gets a fresh temporary folder."""

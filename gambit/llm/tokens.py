@@ -13,6 +13,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
+from gambit.llm.shared import kept_by_worker
+
 # Words kept per Python worker; the cache starts anew when it is full.
 CACHED_WORDS = 900_000
 OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -119,11 +121,6 @@ class TextEncoder:
         self._learn({w for t in texts for x in t for w in x[1:]}, self.after_blank, " ")
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
 def encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file, kept for the life of the Python worker."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+    """The encoder of a tokenizer file, with the words it has met so far."""
+    return kept_by_worker(f"encoder {path}", lambda: TextEncoder(path))
