@@ -87,40 +87,39 @@ def drop_sparse_columns(df: DataFrame, threshold: float) -> DataFrame:
     return df.drop(*[r["column_name"] for r in prof])
 
 
+def row_digest(df: DataFrame, cols: list[str] | None = None) -> Column:
+    """128 bits that stand for the values of ``cols`` (all columns by default):
+    rows are equal exactly when these are, up to a chance below one in 10^15
+    among 10^11 different rows. NULL equals NULL and nothing else."""
+    values = [v for c in cols or df.columns for v in (_q(c).isNull(), _q(c))]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values, F.lit(1)).alias("b"))
+
+
+def distinct_rows(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of every different row, judged on all columns. Wide
+    columns that are not kept count by their digest and are never shuffled."""
+    return df.select(*[_q(c) for c in keep], row_digest(df).alias("__row")).distinct().drop("__row")
+
+
 def duplicate_count(df: DataFrame, subset: list[str] | None = None, name: str = "duplicates") -> DataFrame:
     """Surplus rows over ``subset`` (all columns by default): a value seen k
-    times adds k - 1. NULL equals NULL. One row with ``name``."""
-    cols = subset or df.columns
-    groups = df.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("__k"))
+    times adds k - 1. NULL equals NULL. One row with ``name``. Only digests
+    are shuffled."""
+    groups = df.select(row_digest(df, subset).alias("__row")).groupBy("__row").agg(F.count(F.lit(1)).alias("__k"))
     return groups.agg(F.coalesce(F.sum(F.col("__k") - 1), F.lit(0)).cast("long").alias(name))
 
 
-def _as_key(df: DataFrame, name: str) -> Column:
-    """A text key that is equal exactly when the values are equal (floating
-    zeros unified, as Spark's own distinct does)."""
-    c = _q(name)
-    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
-        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-    return c.cast("string")
-
-
 def distinct_counts(df: DataFrame, table_name: str | None = None) -> DataFrame:
     """Exact distinct non-NULL count and presence of NULL for every column:
     ``[table_name,] column_name, distinct_values, has_null``.
 
-    Every row is stacked into ``(column, value)`` pairs; a first aggregation
-    removes repeated pairs (partially, before the shuffle) and a second
-    counts them per column. Two shuffles in total, however many columns."""
-    pairs = df.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), _as_key(df, c).alias("__v")) for c in df.columns])
-        )
-    )
-    distinct_pairs = pairs.groupBy("column_name", "__v").agg(F.lit(1).alias("__one"))
-    out = distinct_pairs.groupBy("column_name").agg(
-        F.count("__v").alias("distinct_values"), F.max(F.col("__v").isNull()).alias("has_null")
-    )
-    out = out.select("column_name", "distinct_values", F.coalesce("has_null", F.lit(False)).alias("has_null"))
+    Every row is stacked into pairs of a column and its value's digest; a first
+    aggregation removes repeated pairs (partially, before the shuffle) and a
+    second counts them per column. Two shuffles in total, however many columns,
+    and no value crosses them."""
+    pair = lambda c: F.struct(F.lit(c).alias("column_name"), row_digest(df, [c]).alias("__v"), _q(c).isNull().alias("__null"))
+    pairs = df.select(F.inline(F.array(*[pair(c) for c in df.columns]))).distinct()
+    out = pairs.groupBy("column_name").agg(F.count_if(~F.col("__null")).alias("distinct_values"), F.max("__null").alias("has_null"))
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
     return out

@@ -6,8 +6,9 @@
   are identical and that row passes the games-table constraints.
 * ``players_dim`` / ``openings_dim`` / ``games_fact``: the star schema.
 
-Acceptance reads the raw table once. Exact de-duplication runs with partial
-aggregation, so a row copied a billion times collapses inside each task
+Acceptance reads the raw table once. Rows are compared on all columns, but the
+long lists of moves only by a digest unless they are wanted, so they cross no
+shuffle. De-duplication runs with partial aggregation, so a row copied a billion times collapses inside each task
 before the first shuffle; the distinct rows are then hash-partitioned on
 game_id and counted per game_id with a window, which needs no further
 shuffle. (A self-join of the distinct rows with their per-game counts would
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gambit.functions.columns import opening_family
+from gambit.operators.profile import distinct_rows
 from gambit.operators.relational import first_row_per_key, stack_roles
 from gambit.session import output_path
 from gambit.sources.tables import read_table, table_path
@@ -63,21 +64,17 @@ def rejection_reason(conflicting: Column) -> Column:
     return expr.when(F.col("turns") < 1, F.lit("check:turns"))
 
 
-def split_games(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows plus ``reason`` (NULL for accepted games)."""
-    d = raw.dropDuplicates()
+def split_games(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Distinct raw rows plus ``reason`` (NULL for accepted games); with
+    ``keep``, only these columns, which must hold those of the games table."""
+    d = distinct_rows(raw, keep) if keep else raw.dropDuplicates()
     versions = F.count(F.lit(1)).over(Window.partitionBy("game_id"))
     return d.withColumn("reason", rejection_reason(versions > 1))
 
 
-def accepted_games(raw: DataFrame) -> DataFrame:
-    """One raw row per accepted game_id, all raw columns."""
-    return split_games(raw).where(F.col("reason").isNull()).drop("reason")
-
-
-def rejected_games(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows that are not loaded, with the failed rule."""
-    return split_games(raw).where(F.col("reason").isNotNull())
+def accepted_games(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One raw row per accepted game_id, all raw columns or those to ``keep``."""
+    return split_games(raw, keep).where(F.col("reason").isNull()).drop("reason")
 
 
 # ---------------------------------------------------------------- stored layer
@@ -111,12 +108,14 @@ def stored_split(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 
 def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted games of ``data_dir`` (raw columns), from the stored games
-    if the session has chosen any (reading only the accepted partition)."""
+    """Accepted games of ``data_dir`` without their lists of moves, from the
+    stored games if the session has chosen any (reading only the accepted
+    partition)."""
     stored = stored_split(spark, data_dir)
     if stored is not None:
-        return stored.where(F.col("status") == "accepted").drop("status", "reason")
-    return accepted_games(raw_games(spark, data_dir))
+        return stored.where(F.col("status") == "accepted").drop("status", "reason", "moves")
+    raw = raw_games(spark, data_dir)
+    return accepted_games(raw, [c for c in raw.columns if c != "moves"])
 
 
 def load_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,10 +198,6 @@ def family_of_dimension(openings: DataFrame) -> DataFrame:
     return openings.select("opening_code", F.trim(F.substring_index("opening_fullname", ":", 1)).alias("opening_family"))
 
 
-def with_family(df: DataFrame) -> DataFrame:
-    return df.withColumn("opening_family", opening_family("opening_fullname"))
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables, used by the tests as an independent
 # statement of what each query returns. ``ACCEPTED_CTE`` defines the

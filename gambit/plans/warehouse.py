@@ -18,6 +18,7 @@ from gambit.functions.columns import is_time_control, opening_family, time_contr
 from gambit.operators.constraints import (
     check_foreign_key,
     check_not_null,
+    check_row_count,
     check_table,
     enforce,
     union_reports,
@@ -37,7 +38,8 @@ from gambit.plans.games import (
 )
 from gambit.session import output_path
 from gambit.sources.files import conform, load_cached, write_csv
-from gambit.sources.tables import GAMES_RAW_SCHEMA, GAMES_SCHEMA, OPENINGS_SCHEMA, PLAYERS_SCHEMA, table_path
+from gambit.sources.tables import GAMES_RAW_SCHEMA, GAMES_SCHEMA, OPENINGS_SCHEMA, PLAYERS_SCHEMA, query, table_path
+from gambit.sources.versions import publish, published_tables, stage_tables
 
 RAW_COLUMNS = [f.name for f in GAMES_RAW_SCHEMA.fields]
 
@@ -242,20 +244,26 @@ def game_ranking(games: DataFrame) -> DataFrame:
     )
 
 
-def feature_rows(games: DataFrame, openings: DataFrame) -> DataFrame:
+def white_experience(games: DataFrame) -> DataFrame:
+    """White's accepted games per player, written once. Spark splits a join on a
+    very active player only if both sides come straight from a shuffle, and a
+    stored table does; a fresh aggregation does not."""
+    counts = games.groupBy("white_id").agg(F.count(F.lit(1)).alias("white_experience"))
+    path = f"{output_path(games.sparkSession, 'tables', 'white_experience')}/{uuid.uuid4().hex}"
+    counts.write.parquet(path)
+    return games.sparkSession.read.schema(counts.schema).parquet(path)
+
+
+def feature_rows(games: DataFrame, openings: DataFrame, experience: DataFrame) -> DataFrame:
     """Per game: signed rating gap, turns, rated, opening short name, White's
     accepted-game count and the result label.
 
     ``white_experience`` counts all of the player's White games, later ones
     included, so it looks ahead in time; keep that in mind before training
-    on it. Counts are aggregated before the join (partial aggregation keeps a
-    very active player cheap); the join is left to AQE, which broadcasts or
-    splits skewed partitions at run time."""
-    exp = games.groupBy("white_id").agg(F.count(F.lit(1)).alias("white_experience"))
-    names = openings.select("opening_code", "opening_shortname")
+    on it."""
     return (
-        games.join(names, "opening_code", "left")
-        .join(exp, "white_id", "left")
+        games.join(openings.select("opening_code", "opening_shortname"), "opening_code", "left")
+        .join(experience, "white_id", "left")
         .select(
             "game_id",
             (F.col("white_rating") - F.col("black_rating")).alias("rating_diff"),
@@ -268,39 +276,57 @@ def feature_rows(games: DataFrame, openings: DataFrame) -> DataFrame:
     )
 
 
+WAREHOUSE_TABLES = ["players", "openings", "games"]
+
+
+def load_warehouse(accepted: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Derive the three tables from accepted games, write each once aside,
+    check every constraint and the row counts on what was written, and only
+    then put them in force below ``root``. Returns the stored tables."""
+    spark = accepted.sparkSession
+    # conform to the declared table schemas (types, column order, defaults)
+    tables = {
+        "players": conform(players_dim(accepted), PLAYERS_SCHEMA, defaults={"total_games": 0}),
+        "openings": conform(openings_dim(accepted), OPENINGS_SCHEMA),
+        "games": conform(games_fact(accepted), GAMES_SCHEMA),
+    }
+    load, stored, rows = stage_tables(tables, root)
+    counts = [check_row_count(stored[name], rows[name], name) for name in WAREHOUSE_TABLES]
+    enforce(union_reports(warehouse_report(**stored), *counts))
+    publish(spark, root, load)
+    return stored
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end load: classify raw rows (quarantining rejects), derive the
-    three tables, validate every constraint before the first write, write the
-    tables, verify the stored row counts, then write the ranking and feature
-    exports. Returns ``table_name, row_count`` of the written tables."""
+    """End-to-end load: classify raw rows (quarantining rejects), load the
+    three tables (see ``load_warehouse``), then write the ranking and feature
+    exports. Returns ``table_name, row_count`` of the tables in force."""
     accepted, _ = _split_stored(spark, data_dir)
-    # conform to the declared table schemas (types, column order, defaults)
-    games = conform(games_fact(accepted), GAMES_SCHEMA)
-    players = conform(players_dim(accepted), PLAYERS_SCHEMA, defaults={"total_games": 0})
-    openings = conform(openings_dim(accepted), OPENINGS_SCHEMA)
-    enforce(warehouse_report(players, openings, games))
-    tables = {"players": (players, "username"), "openings": (openings, "opening_code"), "games": (games, "game_id")}
-    stored, expected, run = {}, {}, uuid.uuid4().hex
-    for name, (df, _) in tables.items():
-        path = f"{_out(spark, data_dir, f'warehouse/{name}')}/{run}"
-        expected[name] = df.count()
-        df.write.parquet(path)
-        stored[name] = spark.read.schema(df.schema).parquet(path)
-    counts = None
-    for name, (_, key) in tables.items():
-        c = stored[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(key).alias("keys"),
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    verified = counts.collect()
-    bad = [r for r in verified if not r["row_count"] == r["keys"] == expected[r["table_name"]]]
-    if bad:
-        raise RuntimeError(f"stored tables lack rows or repeat keys: {bad}, expected {expected}")
+    stored = load_warehouse(accepted, _out(spark, data_dir, "warehouse"))
     write_csv(game_ranking(stored["games"]), _out(spark, data_dir, "export_game_ranks"))
-    write_csv(feature_rows(stored["games"], stored["openings"]), _out(spark, data_dir, "export_feature_table"))
-    return counts.select("table_name", "row_count")
+    features = feature_rows(stored["games"], stored["openings"], white_experience(stored["games"]))
+    write_csv(features, _out(spark, data_dir, "export_feature_table"))
+    counts = [t.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, t in stored.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+RESULTS_BY_OPENING = """
+SELECT o.opening_shortname, count(*) AS games, avg(CASE WHEN g.winner = 'White' THEN 1.0D ELSE 0.0D END) AS white_wins,
+       avg(p.last_rating) AS white_rating
+FROM games g JOIN openings o ON o.opening_code = g.opening_code JOIN players p ON p.username = g.white_id
+GROUP BY o.opening_shortname
+"""
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str, statement: str = RESULTS_BY_OPENING) -> DataFrame:
+    """The rows of any Spark SQL statement over the tables ``players``,
+    ``openings`` and ``games`` in force. Loads the warehouse first if it was never
+    loaded. By default: games, White's wins and ratings per opening."""
+    root = _out(spark, data_dir, "warehouse")
+    tables = published_tables(spark, root, WAREHOUSE_TABLES)
+    if tables is None:
+        tables = load_warehouse(load_accepted(spark, data_dir), root)
+    return query(spark, statement, **tables)
 
 
 BUILD_WAREHOUSE_SQL = ACCEPTED_CTE + _SQL_APPEARANCES + """
@@ -339,7 +365,8 @@ FROM accepted
 def feature_table_export(spark: SparkSession, data_dir: str, export: str | None = None) -> DataFrame:
     """Build the per-game feature table and export it as headed CSV."""
     accepted = load_accepted(spark, data_dir)
-    features = feature_rows(games_fact(accepted), openings_dim(accepted))
+    games = games_fact(accepted)
+    features = feature_rows(games, openings_dim(accepted), white_experience(games))
     return _stage_and_export(
         spark, features, _out(spark, data_dir, "feature_table"), export or _out(spark, data_dir, "export_feature_table")
     )

@@ -3,9 +3,10 @@ conforming to a declared schema, and checked appends."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,14 +17,15 @@ NA_TOKENS = (
 )
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Hadoop's own objects."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -118,19 +120,24 @@ def append_checked(df: DataFrame, path: str, report: DataFrame, key: str | None
     """Append ``df`` to the Parquet table at ``path`` only if ``report`` (a
     constraint report with a ``violations`` column) is all zero.
 
-    With ``key``, the table must exist, no key may occur twice among stored
-    and new rows together, and the stored row count is compared with the
-    expected one afterwards. ``df`` is read several times, so it must not
-    depend on the table it is appended to."""
+    The rows are first written aside and counted again there. With ``key``, the
+    table must exist, and no key may occur twice among stored and new rows
+    together. Only then do the new files move into the table, so a failed check
+    leaves it as it was."""
     from gambit.operators.constraints import check_primary_key, check_row_count, enforce
 
     enforce(report)
-    if key is None:
-        df.write.mode("append").parquet(path)
-        return
-    stored = lambda: df.sparkSession.read.schema(df.schema).parquet(path)
-    enforce(check_primary_key(stored().select(key).unionByName(df.select(key)), key, path))
-    before, added = stored().count(), df.count()
-    if added:
-        df.write.mode("append").parquet(path)
-    enforce(check_row_count(stored(), before + added, path))
+    spark, seen = df.sparkSession, Observation(f"rows for {path}")
+    incoming = f"{path.rstrip('/')}/_incoming-{uuid.uuid4().hex}"  # readers skip names that begin so
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(incoming)
+    new = spark.read.schema(df.schema).parquet(incoming)
+    enforce(check_row_count(new, seen.get["rows"], path))
+    if key is not None:
+        stored = spark.read.schema(df.schema).parquet(path)
+        enforce(check_primary_key(stored.select(key).unionByName(new.select(key)), key, path))
+    folder, fs = hadoop_path(spark, incoming)
+    for status in fs.listStatus(folder):
+        part = status.getPath()
+        if part.getName().startswith("part-") and not fs.rename(part, hadoop_path(spark, f"{path.rstrip('/')}/{part.getName()}")[0]):
+            raise RuntimeError(f"{part} could not be moved into the table")
+    fs.delete(folder, True)

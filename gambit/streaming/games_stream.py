@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from gambit.plans.games import FACT_COLUMNS, WINNERS
 from gambit.session import output_path
-from gambit.sources.files import _hadoop_path, is_complete
+from gambit.sources.files import hadoop_path, is_complete
 from gambit.sources.tables import table_path
 
 
@@ -75,7 +75,7 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    p, fs = _hadoop_path(spark, source)
+    p, fs = hadoop_path(spark, source)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(source)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
@@ -145,7 +145,7 @@ _PLAYERS_STORED = "username string, last_rating int, total_games bigint, last_ga
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
-    p, fs = _hadoop_path(spark, folder)
+    p, fs = hadoop_path(spark, folder)
     if not fs.exists(p):
         return []
     out = []
