@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.llm.shared import parallelism, staged, texts
@@ -231,8 +231,14 @@ def _single(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _strings(windows[own, LEFT - before]), entries["doc"][own], entries["place"][own] - before
 
 
+def _order() -> Column:
+    """Place of a document among all; rows without an id come last."""
+    return F.coalesce("doc_id", F.lit((1 << 63) - 1))
+
+
 def matched_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``end`` (bytes) of what is to go; spans may overlap."""
+    """``doc_id`` (the largest number for null), ``start``, ``end`` (bytes) of what is
+    to go; spans may overlap."""
     buckets = 4 * parallelism(docs.sparkSession)
     dealt_schema = pa.schema([("bucket", pa.int64()), ("entries", pa.int64()), ("payload", pa.binary())])
     spans = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
@@ -290,7 +296,7 @@ def matched_spans(docs: DataFrame) -> DataFrame:
             held.append(unpacked(row["payload"], row["entries"]))
         yield matches()
 
-    entries = texts(docs).mapInArrow(split, "bucket long, entries long, payload binary")
+    entries = texts(docs).withColumn("doc_id", _order()).mapInArrow(split, "bucket long, entries long, payload binary")
     dealt = entries.repartition(parallelism(docs.sparkSession), "bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(search, "doc_id long, start long, end long")
 
@@ -302,9 +308,10 @@ def remove_long_matches(docs: DataFrame) -> DataFrame:
     A byte goes if a string of ``MATCH`` bytes over it also starts in a
     document with a smaller ``doc_id``, judged on the texts as they came in.
     Null texts count as empty. Rows that share a ``doc_id`` are one document's
-    parts: they do not match each other, and each loses the runs of all."""
+    parts: they do not match each other, and each loses the runs of all. Rows
+    with a null ``doc_id`` are such parts too, of a document after all others."""
     found = staged(matched_spans(docs), "matches")
-    runs = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    runs = found.groupBy(F.col("doc_id").alias("__order")).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     schema = pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()), ("starts", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,7 +327,7 @@ def remove_long_matches(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     columns = "doc_id long, kept binary, n_bytes long, starts array<long>, ends array<long>"
-    return texts(docs).join(runs, "doc_id", "left").mapInArrow(cut, columns)
+    return texts(docs).join(runs, _order() == F.col("__order"), "left").drop("__order").mapInArrow(cut, columns)
 
 
 def documents_without_long_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Documents per Arrow batch. Spark bounds batches by rows, not bytes, so a low
 # number keeps a batch of very long texts small.
@@ -69,7 +70,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def texts(docs: DataFrame, *extra: Column | str, column: str = "text") -> DataFrame:
     """``doc_id`` and the text as UTF-8 bytes (null: empty), plus ``extra``
     columns; every other column is left behind."""
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    docs.sparkSession.conf.set(BATCH_ROWS_KEY, TEXTS_PER_BATCH)
     body = F.coalesce(F.col(column), F.lit("")).cast("binary").alias("text")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), body, *extra)
 

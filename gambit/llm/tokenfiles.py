@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,11 +96,12 @@ PAGE_SCHEMA = (
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> None:
     """Encode every text (null: empty), close each document with ``end_id``
-    and write the ids to ``folder`` in ascending ``doc_id`` order."""
+    and write the ids to ``folder`` in ascending ``doc_id`` order, null first. Rows
+    that share an id are documents of their own and follow each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4").tobytes()
-        shard, page, ids, coded, size = None, 0, [], [], 0
+        shard, page, ids, coded, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def full() -> pa.RecordBatch:
             words, starts, escapes = encode_ids(np.frombuffer(b"".join(coded), "<u4"))
@@ -109,7 +111,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
             for doc_id, raw in zip(doc_ids, encoder(tokenizer).encode(batch.column("text").to_pylist())):
-                shard = doc_id if shard is None else shard
                 ids.append(doc_id)
                 coded.append(raw + end)
                 size += len(raw) // 4 + 1
@@ -140,7 +141,7 @@ def _per_document(pages: DataFrame, schema: str, describe) -> DataFrame:
                 ids = decode_ids(row["words"], row["block_starts"], row["escapes"], int(ends[-1]))
                 described = [describe(ids[a:b]) for a, b in zip(ends - lengths, ends)]
                 start = row["before"] + ends - lengths
-                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"]), pa.array(start), pa.array(lengths), pa.array(described)], ["doc_id", "start", "n_tokens", "described"])
+                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(start), pa.array(lengths), pa.array(described)], ["doc_id", "start", "n_tokens", "described"])
 
     pages.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     size = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)

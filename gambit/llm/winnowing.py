@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -111,17 +112,18 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """How well fingerprints survive an edit, for every document.
 
     The edited text has its last quarter replaced by the beginning of the next
-    document (ascending ``doc_id``; after the last comes the first). Returns
+    document (ascending ``doc_id``, null first; after the last comes the first;
+    rows that share an id follow each other in any order). Returns
     both fingerprints' digests, their likeness, and the likeness to the next
     document. A null text counts as empty.
 
     Texts cross one shuffle, into ranges of ids. A range's last document waits
     for the first one of the range after it: those two are written whole and
     matched afterwards, one pair per range."""
-    edge = pa.schema([*_COMPARED, ("role", pa.string()), ("text", pa.string())])
+    edge = pa.schema([*_COMPARED, ("role", pa.string()), ("text", pa.string()), ("range", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
+        waiting, own = None, TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -129,11 +131,11 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                 if waiting:
                     rows.append(_compare(*waiting, text, kept))
                 else:
-                    rows.append({"doc_id": doc_id, "role": "first", "text": text})
+                    rows.append({"doc_id": doc_id, "role": "first", "text": text, "range": own})
                 waiting = (doc_id, text, kept)
             yield pa.RecordBatch.from_pylist(rows, schema=edge)
         if waiting:
-            yield pa.RecordBatch.from_pylist([{"doc_id": waiting[0], "role": "last", "text": waiting[1]}], schema=edge)
+            yield pa.RecordBatch.from_pylist([{"doc_id": waiting[0], "role": "last", "text": waiting[1], "range": own}], schema=edge)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,16 +144,14 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     plain = texts(docs).withColumn("text", F.col("text").cast("string"))
     ordered = plain.repartitionByRange(parallelism(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id")
-    found = staged(ordered.mapInArrow(run, f"{_COMPARED_COLUMNS}, role string, text string"), "compared")
+    found = staged(ordered.mapInArrow(run, f"{_COMPARED_COLUMNS}, role string, text string, range int"), "compared")
     edges = found.where("role is not null")
-    # the order of the ranges, from ids alone: a range's last id and the first id after it
-    order = Window.orderBy("doc_id", F.col("role").asc())
-    after = F.lead("doc_id").over(order)
-    first = F.min("doc_id").over(Window.partitionBy())
-    pairs = edges.select("doc_id", "role", F.coalesce(after, first).alias("next_id")).where("role = 'last'")
-    lasts = edges.where("role = 'last'").select("doc_id", "text").join(pairs.select("doc_id", "next_id"), "doc_id")
-    firsts = edges.where("role = 'first'").select(F.col("doc_id").alias("next_id"), F.col("text").alias("next"))
-    closed = lasts.join(firsts, "next_id").select("doc_id", "text", "next").mapInArrow(finish, _COMPARED_COLUMNS)
+    # a range's last document is followed by the first one of the next range that has any
+    after = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.min("range").over(Window.partitionBy()))
+    ends = edges.where("role = 'last'").select("range", after.alias("next_range"))
+    lasts = edges.where("role = 'last'").select("doc_id", "text", "range").join(ends, "range")
+    firsts = edges.where("role = 'first'").select(F.col("range").alias("next_range"), F.col("text").alias("next"))
+    closed = lasts.join(firsts, "next_range").select("doc_id", "text", "next").mapInArrow(finish, _COMPARED_COLUMNS)
     return found.where("role is null").select(*_COMPARED.names).unionByName(closed)
 
 

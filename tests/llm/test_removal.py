@@ -30,6 +30,13 @@ def test_long_matches_equal_a_plain_search(spark):
         assert r["n_bytes"] == len(raw[i]) == len(r["kept"]) + sum(r["ends"]) - sum(r["starts"])
 
 
+def test_long_matches_of_rows_without_an_id(spark):
+    a, b = words(60, 30), words(61, 30)
+    docs = spark.createDataFrame([(3, a), (None, f"{a}{b}"), (None, b), (None, None)], "doc_id long, text string")
+    got = sorted((str(r["doc_id"]), bytes(r["kept"]).decode()) for r in remove_long_matches(docs).collect())
+    assert got[0] == ("3", a) and len(got) == 4 and all(a not in kept for _, kept in got[1:])
+
+
 def test_passages_keep_their_earliest_place(spark):
     docs = odd_documents(spark)
     before, passage = texts_of(docs), words(99, 60).capitalize() + "."

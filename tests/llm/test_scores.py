@@ -58,6 +58,23 @@ def test_top_k_equals_a_full_product(spark):
     assert top_k(weights.limit(0), weights.limit(0)).count() == 0
 
 
+def test_top_k_takes_large_components_and_repeated_queries(spark):
+    rows = [(0, [70000.0, 1.0]), (0, [70000.0, 1.0]), (1, [1.0, 2.0]), (2, [70000.0, 0.5]), (3, [3e30, 0.0]), (None, [1.0, 1.0]), (5, [-3.0, 0.0])]
+    weights = integer_weights(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("vec_id != 3")
+    exact = {i: [math.floor(1024 * x) for x in v] for i, v in rows if i not in (None, 3)}
+    order = sorted((-sum(a * b for a, b in zip(exact[0], exact[i])), i) for i in exact if i)
+    found = top_k(weights, weights.where("vec_id = 0"), 3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, k, i, -s) for k, (s, i) in enumerate(order, 1)]
+    wide = integer_weights(spark.createDataFrame([(1, [3e30, 1.0]), (2, [0.0, 2.0]), (3, [0.0, 3.0])], "vec_id long, embedding array<double>"))
+    assert [tuple(r) for r in top_k(wide, wide.where("vec_id = 2")).orderBy("rank").collect()] == [(2, 1, 3, 6 << 20), (2, 2, 1, 2 << 20)]
+
+
+def test_documents_without_an_id_are_compared_too(spark):
+    docs = spark.createDataFrame([(None, words(1, 30)), (4, words(2, 30)), (None, None), (9, "end")], "doc_id long, text string")
+    found = compare_with_edits(docs).collect()
+    assert sorted(str(r["doc_id"]) for r in found) == ["4", "9", "None", "None"]
+
+
 def test_mix_meets_its_targets(spark):
     docs = odd_documents(spark)
     mix, described = mix_sources(docs, slot_words=50)

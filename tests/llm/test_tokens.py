@@ -53,6 +53,13 @@ def test_token_files_hold_all_documents_in_order(spark):
         start += len(expected)
 
 
+def test_documents_without_an_id_are_in_the_files(spark):
+    docs, folder = spark.createDataFrame([(None, "a b"), (None, None), (2, "c")], "doc_id long, text string"), new_folder(spark, "test-files")
+    write_token_files(docs, folder, tokenizer_file(BYTES))
+    rows = sorted(read_token_ids(spark, folder).collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in rows] == [None, None, 2] and rows[-1]["start"] == sum(r["n_tokens"] for r in rows[:-1])
+
+
 def test_packed_pieces_make_up_the_documents(spark):
     docs = odd_documents(spark)
     packed = pack_pieces(staged(token_pieces(docs, tokenizer_file(WORDS), 1, 256, with_ids=True), "test-pieces"), 256)
