@@ -7,10 +7,10 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from gambit.plans import climate, explore, health, play_patterns, registry, sql_analyses, table_quality, titles, warehouse
+from gambit.plans import climate, explore, game_records, health, play_patterns, registry, sql_analyses, table_quality, titles, warehouse
 from gambit.streaming import games_stream
 
-MODULES = [warehouse, sql_analyses, explore, registry, climate, titles, health, play_patterns, table_quality, games_stream]
+MODULES = [warehouse, sql_analyses, explore, registry, climate, titles, health, play_patterns, game_records, table_quality, games_stream]
 
 
 def analyses() -> dict[str, Callable]:

@@ -129,6 +129,73 @@ def mann_whitney_u(df: DataFrame, value: str, in_first: Column, in_second: Colum
     return s.select("mw_u", normal_two_sided_p("__z").alias("mw_p"))
 
 
+def rank_sum_counts(most: int) -> np.ndarray:
+    """``[m, n, u]``: in how many ways m of m + n different values can be chosen
+    so that u pairs have the chosen value above. Either the highest value is
+    chosen, above all n others, or it is not."""
+    ways = np.zeros((most + 1, most + 1, most * most + 1), np.int64)
+    ways[0, :, 0] = ways[:, 0, 0] = 1
+    for m in range(1, most + 1):
+        for n in range(1, most + 1):
+            ways[m, n] = ways[m, n - 1]
+            ways[m, n, n:] += ways[m - 1, n, : ways.shape[2] - n]
+    return ways
+
+
+def rank_sum_by_group(df: DataFrame, group: str, value: str, in_first: Column, exact_upto: int = 12) -> DataFrame:
+    """``group, n1, n2, mean1, mean2, u, p_value`` for every group with a value in
+    both samples: a two-sided rank-sum test of the rows with ``in_first`` against
+    the others. ``u`` counts the pairs where the first sample is higher, equal
+    ones by half.
+
+    Without equal values and with at most ``exact_upto`` in each sample, p is
+    exact: the share of all divisions that lie as far from the middle. Else it
+    comes from the normal approximation with tie-corrected variance and
+    continuity correction, and is 1 if all values are equal. Missing values
+    (NULL, NaN) and rows with NULL ``in_first`` take no part."""
+    x = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double")).alias("x")
+    counts = df.select(group, x, in_first.alias("first")).dropna(subset=["x", "first"]).groupBy(group, "x")
+    counts = counts.agg(F.count_if("first").alias("a"), F.count_if(~F.col("first")).alias("b"))
+    lower = F.sum("b").over(Window.partitionBy(group).orderBy("x")) - F.col("b")
+    a, b, t = F.col("a"), F.col("b"), F.col("a") + F.col("b")
+    sums = counts.withColumn("lower", lower).groupBy(group).agg(
+        F.sum("a").alias("n1"),
+        F.sum("b").alias("n2"),
+        (F.sum(a * F.col("x")) / F.sum("a")).alias("mean1"),
+        (F.sum(b * F.col("x")) / F.sum("b")).alias("mean2"),
+        F.sum(a * (F.col("lower") + b / 2)).alias("u"),
+        F.sum((t * t * t - t).cast("double")).alias("tie"),
+    )
+    sums = sums.where("n1 > 0 and n2 > 0")
+
+    ways, exact = rank_sum_counts(exact_upto), []
+    for m, n in np.ndindex(exact_upto, exact_upto):
+        own = ways[m + 1, n + 1, : (m + 1) * (n + 1) + 1]
+        upto = np.cumsum(own)
+        far = [float(min(1.0, 2 * upto[min(u, len(own) - 1 - u)] / upto[-1])) for u in range(len(own))]
+        exact.append((m + 1, n + 1, far))
+    table = df.sparkSession.createDataFrame(exact, "n1 long, n2 long, exact array<double>")
+    total = F.col("n1") + F.col("n2")
+    pairs = F.col("n1") * F.col("n2")
+    variance = pairs / 12 * (total + 1 - F.col("tie") / (total * (total - 1)))
+    z = F.when(variance > 0, (F.abs(F.col("u") - pairs / 2) - 0.5) / F.sqrt(variance))
+    judged = sums.join(F.broadcast(table), ["n1", "n2"], "left").withColumn("z", z)
+    p = F.when((F.col("tie") == 0) & F.col("exact").isNotNull(), F.get("exact", F.col("u").cast("int")))
+    p = p.when(F.col("z").isNull(), 1.0).otherwise(normal_two_sided_p("z"))
+    return judged.select(group, "n1", "n2", "mean1", "mean2", "u", p.alias("p_value"))
+
+
+def false_discovery_adjusted(df: DataFrame, p: str, out: str) -> DataFrame:
+    """Add ``out``: the smallest q * m / k over all p-values q from the row's own
+    up, with m rows in all and k rows up to q. Rows are reduced to the different
+    p-values first; these are ordered in one task."""
+    counts = df.groupBy(p).agg(F.count(F.lit(1)).alias("__c"))
+    order = Window.orderBy(p)
+    ranked = counts.select(p, F.sum("__c").over(order).alias("__k"), F.sum("__c").over(Window.partitionBy()).alias("__m"))
+    above = order.rowsBetween(0, Window.unboundedFollowing)
+    return df.join(ranked.select(p, F.min(F.col(p) * F.col("__m") / F.col("__k")).over(above).alias(out)), p)
+
+
 def mean_diff_ci(moments: DataFrame, confidence: float = 0.95) -> DataFrame:
     """``diff ± t_crit * se`` with ``se = sqrt(v1/n1 + v2/n2)`` and
     ``min(n1, n2) - 1`` degrees of freedom: diff, se, df, t_crit, lo, hi."""
