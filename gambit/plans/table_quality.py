@@ -61,13 +61,17 @@ def sparse_columns(spark: SparkSession, data_dir: str, threshold: float = 0.9) -
 def sparse_columns_drop(spark: SparkSession, data_dir: str, threshold: float = 0.9, target: str | None = None) -> DataFrame:
     """Write every table again without its mostly empty columns, to
     ``<target>/<table>.parquet`` (replacing an earlier copy), and report per
-    table the rows written and the columns dropped."""
+    table the rows written and the columns dropped.
+
+    Parquet stores no rows without columns: where every column is mostly empty,
+    all count as dropped, and an empty table replaces the earlier copy."""
     target = target or output_path(spark, "tables", "without_sparse_columns", data_dir)
     report = []
     for name, df in _tables(spark, data_dir).items():
         kept = drop_sparse_columns(df, threshold)
-        kept.write.mode("overwrite").parquet(table_path(target, name))
-        rows = spark.read.schema(kept.schema).parquet(table_path(target, name)).count()
+        written = kept if kept.columns else df.limit(0)
+        written.write.mode("overwrite").parquet(table_path(target, name))
+        rows = spark.read.schema(written.schema).parquet(table_path(target, name)).count()
         dropped = [c for c in df.columns if c not in kept.columns]
         report.append((name, rows, len(df.columns), len(kept.columns), dropped))
     return spark.createDataFrame(report, "table_name string, n_rows long, columns_before int, columns_after int, dropped array<string>")

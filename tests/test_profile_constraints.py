@@ -101,3 +101,14 @@ def test_describe_with_sketched_quartiles(spark):
     assert (exact["q1"], exact["median"]) == (250.75, 500.5)
     assert abs(approx["q1"] - 250.75) <= 1 and abs(approx["median"] - 500.5) <= 1
     assert approx["mean"] == exact["mean"] and approx["skew"] == exact["skew"]
+
+
+def test_a_table_of_empty_columns_only(spark, tmp_dir, monkeypatch):
+    from gambit.plans import table_quality
+
+    hollow = spark.createDataFrame([(None, None)] * 3, "a int, b string")
+    monkeypatch.setattr(table_quality, "_tables", lambda spark, data_dir: {"hollow": hollow})
+    for _ in range(2):  # the second run replaces the first one's copy
+        row = table_quality.sparse_columns_drop(spark, tmp_dir, target=f"{tmp_dir}/out").first()
+        assert (row["n_rows"], row["columns_before"], row["columns_after"], row["dropped"]) == (0, 2, 0, ["a", "b"])
+    assert spark.read.parquet(f"{tmp_dir}/out/hollow.parquet").count() == 0
