@@ -11,6 +11,9 @@ Groups are wanted, not all pairs. So each shingle's list of documents is first
 tied to one leader, the document with the fewest rarer shingles. Only pairs
 that this leaves in different groups are searched next, which spares a crowd of
 near copies its square. No link between different groups is missed.
+
+Before whole sets are compared, pairs are dropped that differ in too many
+parity bits, a sixty-fourth of a set's size.
 """
 
 from __future__ import annotations
@@ -71,6 +74,24 @@ def prefix(shingles: np.ndarray, counts: np.ndarray, usual: int, percent: int) -
     return shingles[order[: lengths[matches - 1]]], matches
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """Bits, at least as many as shingles: whether an odd number of hashes end in a
+    bit's number. Two sets differ in at least as many shingles as in bits."""
+    bits = 1 << max(3, (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def fewest_differences(a: bytes, b: bytes) -> int:
+    """Differing bits of two sets; the longer row of bits is folded to the shorter."""
+    a, b = sorted((a, b), key=len)
+    shorter, longer, bits = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * len(b)
+    while bits > 8 * len(a):
+        bits //= 2
+        longer = (longer >> bits) ^ (longer & ((1 << bits) - 1))
+    return (shorter ^ longer).bit_count()
+
+
 def _sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``set`` (a digest of the shingles, null if there are
     none) and ``size`` of every document; and in rows of their own, per task,
@@ -118,8 +139,8 @@ def _total_counts(parts: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, shingle_words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """``set``, the ``matches`` asked for and the ``shingles`` of its prefix. A task
-    gives each set once, however many copies it reads."""
+    """``set``, its ``parities``, the ``matches`` asked for and the ``shingles`` of its
+    prefix. A task gives each set once, however many copies it reads."""
     usual, shared = int(np.median(counts)) + 1, docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +152,12 @@ def _prefixes(docs: DataFrame, shingle_words: int, percent: int, counts: np.ndar
                 digest = hashlib.blake2b(shingles, digest_size=16).digest()
                 if len(shingles) and digest not in seen:
                     seen.add(digest)
-                    found.append((digest, *prefix(shingles, shared.value, usual, percent)))
-            keys, leading, matches = zip(*found) if found else ((), (), ())
-            columns = [pa.array(keys, pa.binary()), pa.array(matches, pa.int32()), pa.array([p.view(np.int64) for p in leading], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["set", "matches", "shingles"])
+                    found.append((digest, parities(shingles), *prefix(shingles, shared.value, usual, percent)))
+            keys, odd, leading, matches = zip(*found) if found else ((), (), (), ())
+            columns = [pa.array(keys, pa.binary()), pa.array(odd, pa.binary()), pa.array(matches, pa.int32()), pa.array([p.view(np.int64) for p in leading], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["set", "parities", "matches", "shingles"])
 
-    return texts(docs).mapInArrow(run, "set binary, matches int, shingles array<long>")
+    return texts(docs).mapInArrow(run, "set binary, parities binary, matches int, shingles array<long>")
 
 
 def _may_match(percent: int) -> Column:
@@ -147,6 +168,20 @@ def _may_match(percent: int) -> Column:
     return (F.col("a.place") < F.col("a.size") + spare) & (F.col("b.place") < F.col("b.size") + spare) & (needed <= F.least("a.size", "b.size"))
 
 
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose parities leave room for enough overlap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("sizes", "of_a", "of_b"))
+            close = [fewest_differences(a, b) <= size - 2 * _least_overlap(size, percent) for size, a, b in zip(*columns)]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    a, b = (sets.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("parities").alias(f"of_{c}")) for c in "ab")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "of_a", "of_b")
+    return both.mapInArrow(run, "a long, b long")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Of the pairs ``(a, b)`` of nodes, those whose whole sets are similar enough."""
 
@@ -184,7 +219,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     counts = _total_counts(found.where("slice is not null").select("slice", "counts"))
 
     prefixes = _prefixes(docs, shingle_words, percent, counts).dropDuplicates(["set"]).join(nodes.hint("merge"), "set")
-    prefixes = staged(prefixes.select("node", "size", "matches", "shingles"), "prefixes")
+    prefixes = staged(prefixes.select("node", "size", "parities", "matches", "shingles"), "prefixes")
     entries = prefixes.select("node", "size", "matches", F.posexplode("shingles").alias("place", "shingle"))
     # only shingles that several sets have; the set with the fewest rarer ones leads
     lists = prefixes.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
@@ -194,7 +229,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     tied = shared.where("node != head").select(F.struct("node", "place", "size", "matches").alias("a"), F.col("lead").alias("b"), "head")
     pairs = tied.where(_may_match(percent)).select(F.greatest("a.node", "head").alias("a"), F.least("a.node", "head").alias("b")).distinct()
-    links = _linked(staged(pairs, "leader-pairs"), docs, nodes, shingle_words, percent)
+    links = _linked(staged(_close(staged(pairs, "leader-pairs"), prefixes, percent), "close-leader-pairs"), docs, nodes, shingle_words, percent)
 
     groups = staged(connected_components(links), "groups")
     labels = lambda of, name: groups.select(F.col("node").alias(f"__{of}"), F.col("component").alias(name))
@@ -210,7 +245,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         "a.shingle", F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"), F.least("a.matches", "b.matches").alias("asked")
     )
     pairs = matched.distinct().groupBy("a", "b").agg(F.count("*").alias("n"), F.min("asked").alias("asked")).where("n >= asked").select("a", "b")
-    links = links.union(_linked(staged(pairs, "pairs"), docs, nodes, shingle_words, percent))
+    links = links.union(_linked(staged(_close(staged(pairs, "pairs"), prefixes, percent), "close-pairs"), docs, nodes, shingle_words, percent))
 
     groups = nodes.select("node", "set", "doc_id").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))

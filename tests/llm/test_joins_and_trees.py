@@ -5,10 +5,11 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from gambit.llm.conversation_trie import conversation_trie
-from gambit.llm.ngram_join import similar_documents
+from gambit.llm.ngram_join import fewest_differences, parities, similar_documents
 from gambit.llm.spelling import spelling_variants
 from tests.llm.data import no_documents, odd_documents, texts_of, words
 
@@ -44,6 +45,15 @@ def test_similar_documents_equal_all_pairs(spark, size, percent):
     assert got == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_sets_never_differ_in_fewer_shingles_than_in_parities():
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        a, b, both = (draw.integers(0, 1 << 62, draw.integers(1, 200)).astype(np.uint64) for _ in range(3))
+        a, b = np.union1d(a, both), np.union1d(b, both)
+        assert fewest_differences(parities(a), parities(b)) <= len(np.setxor1d(a, b))
+        assert fewest_differences(parities(a), parities(a)) == 0
+
+
 def test_similar_documents_with_repeated_and_missing_ids(spark):
     a, b = words(1, 40), words(2, 40)
     docs = spark.createDataFrame([(3, a), (5, b), (5, a), (None, b), (None, a), (7, None), (7, None)], "doc_id long, text string")
