@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gambit.functions.columns import month_name, sign_label
+from gambit.operators.least_squares import period_effects
 from gambit.operators.windows import rolling_mean_bounded
 from gambit.sources.tables import read_table
 
@@ -131,3 +132,14 @@ m AS (SELECT Source, CAST(year(d) AS INTEGER) AS Year, count(Mean) AS months, av
 SELECT a.Source, a.Year, a.Mean AS annual, coalesce(m.months, 0)::BIGINT AS months, m.monthly_mean, abs(a.Mean - m.monthly_mean) AS abs_diff
 FROM temp_annual a LEFT JOIN m ON a.Source = m.Source AND a.Year = m.Year
 """
+
+
+COMPOSITES = ("GISTEMP", "gcag")  # global series that combine stations already
+
+
+def station_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One yearly series from all stations. Each station keeps an offset of its own,
+    so stations that start or end in different years do not bend the series."""
+    finite = ~F.isnan("Mean") & (F.abs("Mean") < float("inf"))
+    rows = read_table(spark, data_dir, "temp_annual").where(~F.col("Source").isin(*COMPOSITES) & F.col("Year").isNotNull() & finite)
+    return period_effects(rows, "Source", "Year", "Mean").toDF("year", "stations", "anomaly")

@@ -1,5 +1,5 @@
-"""Records derived from accepted games: every move as a row, and the score
-between every two players who have met."""
+"""Records derived from accepted games: every move as a row, the score between
+every two players who have met, and what each player opens with."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.functions.columns import strip
+from gambit.operators.relational import stack_roles
+from gambit.operators.reshape import melt, pivot_fill
 from gambit.plans.games import ACCEPTED_CTE, accepted_games, load_accepted, raw_games
 from gambit.session import output_path
 from gambit.sources.tables import table_path
@@ -88,3 +90,36 @@ SELECT a AS player_a, b AS player_b, count(*)::BIGINT AS games, count(*) FILTER
        count(*) FILTER (WHERE turns < 5)::BIGINT AS short_games, max(game_id) AS last_game_id
 FROM s GROUP BY a, b
 """
+
+
+OPENING_GROUPS = ["a", "b", "c", "d", "e", "other"]  # first letters of opening codes
+
+
+def repertoires(games: DataFrame, folder: str) -> DataFrame:
+    """Games per player, side and group of openings, one column per group and 0
+    where a group was never played. The same counts in long form are written
+    to ``long`` in ``folder``, a new one."""
+    sides = {side: {"player": f"{side.lower()}_id", "opening_code": "opening_code"} for side in ("White", "Black")}
+    letter = F.when(F.col("opening_code").rlike(r"\A[A-E][0-9]{2}\z"), F.lower(F.substring("opening_code", 1, 1)))
+    played = stack_roles(games, sides, role_col="side").select(F.struct("player", "side").alias("who"), F.coalesce(letter, F.lit("other")).alias("opening"))
+    counts = played.groupBy("who", "opening").agg(F.count(F.lit(1)).alias("games"))
+    counts.write.parquet(f"{folder}/counts")
+    stored = games.sparkSession.read.schema(counts.schema).parquet(f"{folder}/counts")
+    wide = pivot_fill(stored, "who", "opening", "games", OPENING_GROUPS).select("who.*", *OPENING_GROUPS)
+    melt(wide, ["player", "side"], OPENING_GROUPS, "opening", "games").write.parquet(f"{folder}/long")
+    return wide.select("player", "side", sum(map(F.col, OPENING_GROUPS[1:]), F.col("a")).alias("games"), *OPENING_GROUPS)
+
+
+def player_repertoires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each player opens with as White and as Black, to prepare for an opponent."""
+    folder = f"{output_path(spark, 'games', 'repertoires', table_path(data_dir, 'games_raw'))}/{uuid.uuid4().hex}"
+    return repertoires(load_accepted(spark, data_dir), folder)
+
+
+PLAYER_REPERTOIRES_SQL = ACCEPTED_CTE + """
+, s AS (SELECT white_id AS player, 'White' AS side, opening_code AS o FROM accepted
+        UNION ALL SELECT black_id, 'Black', opening_code FROM accepted),
+g AS (SELECT player, side, CASE WHEN regexp_full_match(o, '[A-E][0-9][0-9]') THEN lower(o[1]) ELSE 'other' END AS k FROM s)
+SELECT player, side, count(*)::BIGINT AS games, """ + ", ".join(f"count(*) FILTER (WHERE k = '{k}')::BIGINT AS {k}" for k in OPENING_GROUPS) + """
+FROM g GROUP BY player, side
+"""
