@@ -18,7 +18,7 @@ OUTPUT_DIR_KEY = "spark.gambit.outputDir"
 # change to a stream's plan, a cached schema or the rules that classify raw
 # games gets a new number, so no job resumes from or reads output written
 # under different rules.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def output_root(spark: SparkSession) -> str:

@@ -15,9 +15,9 @@ same output.
 * ``count_games_by_status``: running counts per victory status; every batch
   rewrites the (small) result table whole, which makes a replay harmless.
 * ``upsert_players``: each batch is merged into the players table by
-  username. Table versions are numbered by batch id and each version is
-  derived from the newest version of an earlier batch, so a replayed batch
-  rewrites its own version identically.
+  username, in the buckets its users belong to. These are written to a folder
+  that names the batch, so a replayed batch finds its own result and is not
+  counted again.
 
 The ``(spark, data_dir)`` functions run these jobs to the end of the
 currently available input (``availableNow``) and return the resulting table.
@@ -31,6 +31,8 @@ the one it started with.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,22 +144,42 @@ def count_games_by_status(spark: SparkSession, source: str, base: str, max_files
 
 
 _PLAYERS_STORED = "username string, last_rating int, total_games bigint, last_game_id bigint, last_white int"
+# Parts of the players table, by username; a batch rewrites only those it
+# touches. A table keeps its number of parts for life.
+PLAYER_BUCKETS = 64
+
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("username"), F.lit(PLAYER_BUCKETS)).cast("int")
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+
+def _versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Batch number and folder of every completely written version, oldest first."""
     p, fs = hadoop_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _merge_players(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold one batch of games into the stored players table."""
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted((int(n.split("-")[1]), f"{folder}/{n}") for n in names if n.startswith("batch-") and is_complete(spark, f"{folder}/{n}"))
+
+
+def _buckets(spark: SparkSession, versions: list[tuple[int, str]]) -> tuple[dict[int, str], list[str]]:
+    """The newest folder of each bucket, and the older ones it replaces."""
+    newest: dict[int, str] = {}
+    replaced = []
+    for _, version in versions:
+        p, fs = hadoop_path(spark, version)
+        for name in (s.getPath().getName() for s in fs.listStatus(p)):
+            if name.startswith("bucket="):
+                number = int(name.removeprefix("bucket="))
+                replaced += [newest[number]] if number in newest else []
+                newest[number] = f"{version}/{name}"
+    return newest, replaced
+
+
+def _read_players(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(_PLAYERS_STORED).parquet(*paths) if paths else spark.createDataFrame([], _PLAYERS_STORED)
+
+
+def _players_of_batch(batch: DataFrame) -> DataFrame:
+    """Per user in a batch: games ``n``, latest rating ``r`` and that game's key ``k``."""
     seats = batch.select(
         F.inline(
             F.array(
@@ -167,11 +189,15 @@ def _merge_players(current: DataFrame, batch: DataFrame) -> DataFrame:
         )
     )
     latest = F.struct(F.col("game_id"), F.col("w"))
-    fresh = seats.groupBy("username").agg(
+    return seats.groupBy("username").agg(
         F.count(F.lit(1)).alias("n"),
         F.max_by("rating", latest).alias("r"),
         F.max(latest).alias("k"),
     )
+
+
+def _merge_players(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Fold the users of one batch into stored players."""
     old_key = F.struct(F.col("last_game_id").alias("game_id"), F.col("last_white").alias("w"))
     j = current.join(fresh, "username", "full")
     take_new = F.col("k").isNotNull() & (F.col("last_game_id").isNull() | (F.col("k") > old_key))
@@ -187,16 +213,33 @@ def _merge_players(current: DataFrame, batch: DataFrame) -> DataFrame:
 def upsert_players(spark: SparkSession, source: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``base/players`` current as games arrive: one row per username
     with ``total_games`` and the rating of its latest game (White's rating
-    when it played both sides). Returns the newest complete version."""
-    folder = f"{base}/players"
+    when it played both sides). Returns the table after the last batch.
+
+    A batch writes the buckets of its users anew and leaves the others alone.
+    Folders that this call wrote are removed once a later batch replaced
+    them; those of earlier calls stay."""
+    folder, made = f"{base}/players", []
+
+    def clean(replaced: list[str]) -> None:
+        for path in replaced:
+            if path.rsplit("/", 1)[0] in made:
+                p, fs = hadoop_path(spark, path)
+                fs.delete(p, True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, folder) if v < batch_id]
-        if earlier:
-            current = spark.read.parquet(f"{folder}/v={earlier[-1]}")
-        else:
-            current = spark.createDataFrame([], _PLAYERS_STORED)
-        _merge_players(current, batch).write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
+        versions = _versions(spark, folder)
+        if versions and versions[-1][0] >= batch_id:
+            return  # written before a stop, though not yet noted as done
+        newest, replaced = _buckets(spark, versions)
+        clean(replaced)  # all earlier batches are noted as done, so none is repeated
+        fresh = _players_of_batch(batch).persist()
+        touched = [r["bucket"] for r in fresh.select(_bucket().alias("bucket")).distinct().collect()]
+        if touched:
+            current = _read_players(spark, [newest[b] for b in touched if b in newest])
+            merged = _merge_players(current, fresh).withColumn("bucket", _bucket())
+            made.append(f"{folder}/batch-{batch_id}-{uuid.uuid4().hex}")
+            merged.repartition("bucket").write.partitionBy("bucket").parquet(made[-1])
+        fresh.unpersist()
 
     q = (
         _first_valid_per_game(read_stream(spark, source, max_files_per_trigger))
@@ -206,10 +249,9 @@ def upsert_players(spark: SparkSession, source: str, base: str, max_files_per_tr
         .start()
     )
     q.awaitTermination()
-    done = _versions(spark, folder)
-    if not done:
-        return spark.createDataFrame([], "username string, last_rating int, total_games bigint")
-    return spark.read.parquet(f"{folder}/v={done[-1]}").select("username", "last_rating", "total_games")
+    newest, replaced = _buckets(spark, _versions(spark, folder))
+    clean(replaced)
+    return _read_players(spark, list(newest.values())).select("username", "last_rating", "total_games")
 
 
 def _base(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:

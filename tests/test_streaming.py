@@ -5,6 +5,7 @@ counted twice."""
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from gambit.plans.games import games_fact, players_dim
 from gambit.streaming.games_stream import append_valid_games, count_games_by_status, upsert_players
 from tests.conftest import data_dir
+from tests.fixtures import GAMES_RAW_STORED, game_row, write_folder
 
 
 
@@ -94,9 +96,28 @@ def test_status_counts_and_players_upsert_survive_restart(spark, parts, tmp_dir)
     assert players.select("username").distinct().count() == players.count()
 
 
-def test_append_with_no_valid_rows_returns_empty_table(spark, tmp_dir):
-    from tests.fixtures import game_row, write_folder
+def test_players_upsert_rewrites_only_touched_buckets(spark, tmp_dir):
+    source, base = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "out")
+    os.makedirs(source)
+    # made-up games: the second batch has two of the forty players, the third a new one
+    first = [game_row(i, f"w{i}", 1500 + i, f"b{i}", 1400, "White", 10, "m", "A00", "Open") for i in range(20)]
+    later = [[game_row(50, "w3", 1900, "b4", 1300, "Draw", 9, "m", "A00", "Open")], [game_row(60, "new", 1000, "w3", 1950, "Draw", 9, "m", "A00", "Open")]]
+
+    def stored() -> set[str]:
+        return {os.path.join(d, f) for d, _, files in os.walk(f"{base}/players") for f in files if f.endswith(".parquet")}
 
+    seen = []
+    for number, rows in enumerate([first, *later]):
+        spark.createDataFrame(rows, GAMES_RAW_STORED).coalesce(1).write.parquet(os.path.join(tmp_dir, f"part{number}"))
+        piece = next(f for f in os.listdir(os.path.join(tmp_dir, f"part{number}")) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(tmp_dir, f"part{number}", piece), os.path.join(source, f"{number}.parquet"))
+        players = {r["username"]: (r["last_rating"], r["total_games"]) for r in upsert_players(spark, source, base).collect()}
+        seen.append(stored())
+    assert len(players) == 41 and players["w3"] == (1950, 3) and players["b4"] == (1300, 2) and players["w5"] == (1505, 1)
+    assert seen[0] < seen[1] < seen[2] and len(seen[2] - seen[0]) <= 4
+
+
+def test_append_with_no_valid_rows_returns_empty_table(spark, tmp_dir):
     # every row is made up and breaks a games-table rule
     rows = [
         game_row(1, "ann", 1400, "bob", 1500, "white", 10, "m", "A00", "Polish Opening"),
