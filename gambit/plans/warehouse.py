@@ -277,20 +277,25 @@ def feature_rows(games: DataFrame, openings: DataFrame, experience: DataFrame) -
 
 
 WAREHOUSE_TABLES = ["players", "openings", "games"]
+BY_PLAYER = ["white_id", "game_id"]
 
 
 def load_warehouse(accepted: DataFrame, root: str) -> dict[str, DataFrame]:
     """Derive the three tables from accepted games, write each once aside,
     check every constraint and the row counts on what was written, and only
-    then put them in force below ``root``. Returns the stored tables."""
+    then put them in force below ``root``. Returns the stored tables.
+
+    Games lie in the order of White's name, so that looking up a player opens
+    few files; a very active player's games are spread by number. Finding the
+    ranges reads ``accepted`` once more."""
     spark = accepted.sparkSession
     # conform to the declared table schemas (types, column order, defaults)
     tables = {
         "players": conform(players_dim(accepted), PLAYERS_SCHEMA, defaults={"total_games": 0}),
         "openings": conform(openings_dim(accepted), OPENINGS_SCHEMA),
-        "games": conform(games_fact(accepted), GAMES_SCHEMA),
+        "games": conform(games_fact(accepted), GAMES_SCHEMA).repartitionByRange(*BY_PLAYER).sortWithinPartitions(*BY_PLAYER),
     }
-    load, stored, rows = stage_tables(tables, root)
+    load, stored, rows = stage_tables(tables, root, looked_up_by=("username", "white_id", "black_id"))
     counts = [check_row_count(stored[name], rows[name], name) for name in WAREHOUSE_TABLES]
     enforce(union_reports(warehouse_report(**stored), *counts))
     publish(spark, root, load)
@@ -318,15 +323,34 @@ GROUP BY o.opening_shortname
 """
 
 
+def _tables_in_force(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    root = _out(spark, data_dir, "warehouse")
+    return published_tables(spark, root, WAREHOUSE_TABLES) or load_warehouse(load_accepted(spark, data_dir), root)
+
+
 def warehouse_sql(spark: SparkSession, data_dir: str, statement: str = RESULTS_BY_OPENING) -> DataFrame:
     """The rows of any Spark SQL statement over the tables ``players``,
     ``openings`` and ``games`` in force. Loads the warehouse first if it was never
     loaded. By default: games, White's wins and ratings per opening."""
-    root = _out(spark, data_dir, "warehouse")
-    tables = published_tables(spark, root, WAREHOUSE_TABLES)
-    if tables is None:
-        tables = load_warehouse(load_accepted(spark, data_dir), root)
-    return query(spark, statement, **tables)
+    return query(spark, statement, **_tables_in_force(spark, data_dir))
+
+
+def player_lookup(spark: SparkSession, data_dir: str, player: str | None = None) -> DataFrame:
+    """The games ``player`` played as White, from the stored games table, of which
+    only the files that may hold this name are opened. Loads the warehouse first
+    if it was never loaded. By default the player with the most games."""
+    tables = _tables_in_force(spark, data_dir)
+    if player is None:
+        most = tables["players"].orderBy(F.col("total_games").desc(), "username").first()
+        player = most["username"] if most else ""
+    return tables["games"].where(F.col("white_id") == player)
+
+
+PLAYER_LOOKUP_SQL = ACCEPTED_CTE + _SQL_APPEARANCES + """
+SELECT game_id, white_id, black_id, winner, victory_status, turns, time_increment, CAST(rated AS INTEGER) AS rated,
+       opening_code, white_rating, black_rating
+FROM accepted WHERE white_id = (SELECT username FROM a GROUP BY username ORDER BY count(*) DESC, username LIMIT 1)
+"""
 
 
 BUILD_WAREHOUSE_SQL = ACCEPTED_CTE + _SQL_APPEARANCES + """

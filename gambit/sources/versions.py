@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from gambit.sources.files import hadoop_path
 
 
-def stage_tables(tables: dict[str, DataFrame], root: str) -> tuple[str, dict[str, DataFrame], dict[str, int]]:
+def stage_tables(tables: dict[str, DataFrame], root: str, looked_up_by: tuple[str, ...] = ()) -> tuple[str, dict[str, DataFrame], dict[str, int]]:
     """Write each table once, aside from the published ones. Returns the load's
-    name, the stored tables and the rows that were handed to each writer."""
+    name, the stored tables and the rows that were handed to each writer. The
+    columns in ``looked_up_by`` get Bloom filters where a table has them."""
     load, stored, rows = uuid.uuid4().hex, {}, {}
     for name, df in tables.items():
         path, seen = f"{root}/loads/{load}/{name}", Observation(f"{name} of {load}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in looked_up_by if c in df.columns}
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write
+        writer.options(**filters, **{"parquet.bloom.filter.adaptive.enabled": "true"}).parquet(path)
         stored[name], rows[name] = df.sparkSession.read.schema(df.schema).parquet(path), seen.get["rows"]
     return load, stored, rows
 

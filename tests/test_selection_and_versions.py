@@ -110,3 +110,15 @@ def test_any_statement_over_the_warehouse(spark):
     assert warehouse.warehouse_sql(spark, folder, "SELECT count(*) AS n FROM games").first()["n"] == accepted.count()
     by_opening = warehouse.warehouse_sql(spark, folder)
     assert by_opening.agg(F.sum("games")).first()[0] == accepted.count()
+
+
+def test_a_player_is_looked_up_in_few_files(spark, tmp_dir):
+    accepted = load_accepted(spark, data_dir("sf0.01"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    games = warehouse.load_warehouse(accepted, tmp_dir)["games"]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = games.select("white_id", F.input_file_name().alias("file")).groupBy("white_id").agg(F.countDistinct("file").alias("files"))
+    held = {r["white_id"]: r["files"] for r in files.collect()}
+    assert len(games.inputFiles()) > 2 and sum(n > 1 for n in held.values()) < len(games.inputFiles())
+    ranges = games.groupBy(F.input_file_name()).agg(F.min("white_id").alias("first"), F.max("white_id").alias("last")).orderBy("first", "last").collect()
+    assert all(a["last"] <= b["first"] for a, b in zip(ranges, ranges[1:]))
