@@ -1,14 +1,17 @@
 """Records derived from accepted games: every move as a row, the score between
-every two players who have met, and what each player opens with."""
+every two players who have met, what each player opens with, and how strong
+each player is."""
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.functions.columns import strip
+from gambit.operators.paired_comparison import fit_strengths
 from gambit.operators.relational import stack_roles
 from gambit.operators.reshape import melt, pivot_fill
 from gambit.plans.games import ACCEPTED_CTE, accepted_games, load_accepted, raw_games
@@ -123,3 +126,18 @@ g AS (SELECT player, side, CASE WHEN regexp_full_match(o, '[A-E][0-9][0-9]') THE
 SELECT player, side, count(*)::BIGINT AS games, """ + ", ".join(f"count(*) FILTER (WHERE k = '{k}')::BIGINT AS {k}" for k in OPENING_GROUPS) + """
 FROM g GROUP BY player, side
 """
+
+
+MEAN_STRENGTH, POINTS_PER_TENFOLD_ODDS = 1500, 400
+
+
+def player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's strength, estimated from all results at once with the
+    opponents met and White's advantage allowed for. 400 points more mean
+    tenfold odds; the average player has 1500."""
+    score = F.when(F.col("winner") == "White", 1.0).when(F.col("winner") == "Black", 0.0).otherwise(0.5)
+    games = load_accepted(spark, data_dir).select(F.col("white_id").alias("first"), F.col("black_id").alias("second"), score.alias("score"))
+    folder = f"{output_path(spark, 'games', 'strengths', table_path(data_dir, 'games_raw'))}/{uuid.uuid4().hex}"
+    players, _ = fit_strengths(games, folder)
+    strength = MEAN_STRENGTH + POINTS_PER_TENFOLD_ODDS * F.col("s") / math.log(10)
+    return players.select("player", "games", "points", strength.alias("strength"))
