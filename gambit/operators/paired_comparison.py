@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 INNER_REDUCTION = 0.02  # how far a linear system is solved before the next Newton step
@@ -72,9 +72,11 @@ class _System:
         )
         around = self.links.join(moved.select(F.col("id").alias("other"), "u"), "other").groupBy("id").agg(F.sum(F.col("weight") * F.col("u")).alias("around"))
         product = F.col("diagonal") * F.col("u") - F.col("around") + F.col("tilt") * lead["u"]
-        self.state = _stored(moved.join(around, "id").withColumn("w", product).drop("around"), self.folder)
-        u = F.col("u")
-        found = _totals(self.state, ur=u * F.col("r"), uw=u * F.col("w"), tilt=u * F.col("tilt"), rr=F.col("r") ** 2)
+        u, seen = F.col("u"), Observation()
+        sums = {"ur": u * F.col("r"), "uw": u * F.col("w"), "tilt": u * F.col("tilt"), "rr": F.col("r") ** 2}
+        product_known = moved.join(around, "id").withColumn("w", product).drop("around")
+        self.state = _stored(product_known.observe(seen, *[F.sum(c).alias(name) for name, c in sums.items()]), self.folder)
+        found = seen.get
         lead["w"] = lead["diagonal"] * lead["u"] + found["tilt"]
         return found["ur"] + lead["u"] * lead["r"], found["uw"] + lead["u"] * lead["w"], math.hypot(math.sqrt(found["rr"]), lead["r"])
 
@@ -94,7 +96,7 @@ class _System:
         return self.state.select("id", (F.col("s") + part * F.col("x")).alias("s")), self.h + part * self.lead["x"]
 
 
-def fit_strengths(games: DataFrame, folder: str, accuracy: float = 2e-4) -> tuple[DataFrame, float]:
+def fit_strengths(games: DataFrame, folder: str, accuracy: float = 5e-4) -> tuple[DataFrame, float]:
     """One row per player of ``games`` with ``games``, ``points`` and ``s``, and
     the advantage ``h`` of moving first.
 

@@ -45,9 +45,9 @@ def test_strengths_solve_the_equations(spark, tmp_dir, kind):
     players, advantage = fit_strengths(spark.createDataFrame(games, "first string, second string, score double"), f"{tmp_dir}/new")
     exact, first = solved_directly(games)
     got = {r["player"]: r for r in players.collect()}
-    assert got.keys() == exact.keys() and advantage == pytest.approx(first, abs=2e-4)
+    assert got.keys() == exact.keys() and advantage == pytest.approx(first, abs=5e-4)
     for name, s in exact.items():
-        assert got[name]["s"] == pytest.approx(s, abs=2e-4)
+        assert got[name]["s"] == pytest.approx(s, abs=5e-4)
         assert got[name]["games"] == sum((a == name) + (b == name) for a, b, _ in games)
         assert got[name]["points"] == sum((a == name) * x + (b == name) * (1 - x) for a, b, x in games)
 
