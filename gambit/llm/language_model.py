@@ -1,11 +1,13 @@
 """Scoring texts with a log-bilinear language model trained on the corpus.
 
-The model predicts a word's class from the classes before it. The most
-frequent words are classes of their own; all others are grouped by their
-ending, and within such a class a word has its smoothed share of the counts.
-Context vectors, scaled position by position, are summed and multiplied with
-the class vectors. Training uses noise-contrastive estimation; scoring
-normalises over all classes.
+The model predicts each word from the words before it. Every word seen often
+enough has vectors of its own, so the vocabulary grows with the corpus; rarer
+words are grouped by their ending, and within such a group a word has its
+smoothed share of the counts. Context vectors, scaled position by position, are
+summed and multiplied first with the vectors of classes of words, then with
+those of the words in the class. Training uses noise-contrastive estimation at
+both levels; scoring normalises over all classes and over the words of a class,
+so the chances of all words sum to one.
 
 Word counts cover every training document. Each task trains on its own
 documents, and the results are averaged by the tokens they saw.
@@ -13,6 +15,7 @@ documents, and the results are averaged by the tokens they saw.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -28,16 +31,17 @@ from gambit.sources.tables import read_table
 
 END = b"\n"  # the token that closes a document; no word can contain it
 SMOOTHING = 0.1
-OWN_CLASSES, ENDING_CLASSES = 128, 128
-CLASSES = OWN_CLASSES + ENDING_CLASSES
+OWN_VECTORS_FROM = 100  # occurrences in the training documents
+ENDINGS = 128  # groups of the rarer words
 KNOWN_WORDS = 400_000  # words whose counts every task gets, at most
 COUNTED_AT_ONCE = 500_000  # distinct words a task counts before passing them on
-CONTEXT, WIDTH, NOISE = 4, 24, 32
-TRAINED_AT_ONCE, SCORED_AT_ONCE = 1024, 4096
+CONTEXT, WIDTH, NOISE, NOISE_IN_CLASS = 4, 16, 32, 8
+TRAINED_AT_ONCE, SCORED_AT_ONCE = 2048, 16384
+AVERAGED_AT_ONCE = 1 << 14  # parameters per row on their way to the averages
 
 
-def ending_class(word: bytes) -> int:
-    return OWN_CLASSES + zlib.crc32(word[-3:]) % ENDING_CLASSES
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-3:]) % ENDINGS
 
 
 def held_out() -> Column:
@@ -70,11 +74,12 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 class Vocabulary:
     """What scoring needs of the counts: totals, the counts of the most
-    frequent words, and the classes' shares."""
+    frequent words, and the units the model predicts. A unit is a word with
+    vectors of its own or all other words of one ending; ``mass`` holds their
+    smoothed counts, the document end first."""
 
     def __init__(self, counts: DataFrame):
         is_end = F.col("word") == F.lit(bytearray(END))
-        by_ending = F.crc32(F.substring("word", -3, 3)) % ENDING_CLASSES
         self.tokens, self.types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
         band = F.floor(F.log2("count") * 8).cast("int")
         least, held = 1 << 30, 0
@@ -87,27 +92,21 @@ class Vocabulary:
         known = sorted(zip(top["word"].to_pylist(), top["count"].to_pylist()), key=lambda x: (x[0] != END, -x[1], x[0]))
         self.place = {word: i for i, (word, _) in enumerate(known)}
         self.logs = np.log10(np.array([n for _, n in known] + [0.0]) + SMOOTHING)
-        own = known[:OWN_CLASSES]
-        self.classes = np.array([i if i < OWN_CLASSES else ending_class(w) for i, (w, _) in enumerate(known)] + [0], np.uint8)
-        mass = np.full(CLASSES, 1e-9)
-        mass[OWN_CLASSES:] = SMOOTHING
-        for row in counts.groupBy(by_ending.alias("ending")).agg(F.sum("count").alias("n"), F.count("word").alias("v")).collect():
-            mass[OWN_CLASSES + row["ending"]] += row["n"] + SMOOTHING * row["v"]
-        for i, (word, n) in enumerate(own):
-            mass[ending_class(word)] -= n + SMOOTHING
-            mass[i] = n + SMOOTHING
-        mass = np.maximum(mass, 1e-9)
-        self.shares = (mass / mass.sum()).astype(np.float32)
-        # what turns a class's chance into a word's, but for log10(count + SMOOTHING)
-        self.within = np.where(np.arange(CLASSES) < OWN_CLASSES, np.append(-self.logs[: len(own)], np.zeros(CLASSES - len(own))), -np.log10(mass))
+        own = [n for word, n in known if n >= OWN_VECTORS_FROM or word == END]
+        rare = counts.where(~(((band >= least) & (F.col("count") >= OWN_VECTORS_FROM)) | is_end))
+        by_ending = F.crc32(F.substring("word", -3, 3)) % ENDINGS
+        self.mass = np.array(own + [0.0] * ENDINGS) + SMOOTHING
+        for row in rare.groupBy(by_ending.alias("ending")).agg(F.sum("count").alias("n"), F.count("word").alias("v")).collect():
+            self.mass[len(own) + row["ending"]] += row["n"] + SMOOTHING * row["v"]
+        self.first_ending = len(own)
+        self.units = np.array([i if i < len(own) else len(own) + ending(w) for i, (w, _) in enumerate(known)] + [0], np.int32)
 
 
 def encode_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each document's word ``classes`` (a byte per token), the sums over its
-    known words, and its other words with their counts in the document."""
+    """Each document's ``units`` (four bytes per token), the sums over its known words, and its other words with their counts in the document."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("classes", pa.binary()), ("n_known", pa.int64()), ("logs", pa.float64())]
+        [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("units", pa.binary()), ("n_known", pa.int64()), ("logs", pa.float64())]
         + [("words", pa.list_(pa.binary())), ("times", pa.list_(pa.int64()))]
     )
 
@@ -119,130 +118,194 @@ def encode_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 words = text.lower().split()
                 words.append(END)
                 place = np.fromiter(map(known.place.get, words, repeat(-1)), np.int64, len(words))
-                classes, other = known.classes[place], np.flatnonzero(place < 0).tolist()
+                units, other = known.units[place], np.flatnonzero(place < 0).tolist()
                 rare = [words[i] for i in other]
-                classes[other] = [ending_class(w) for w in rare]
+                units[other] = [known.first_ending + ending(w) for w in rare]
                 times = Counter(rare)
-                rows.append((classes.tobytes(), len(words) - len(rare), float(known.logs[place[place >= 0]].sum()), list(times), list(times.values())))
+                rows.append((units.tobytes(), len(words) - len(rare), float(known.logs[place[place >= 0]].sum()), list(times), list(times.values())))
             columns = list(zip(*rows)) or [()] * 5
             arrays = [pa.array(c, t) for c, t in zip(columns, schema.types[2:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *arrays], schema=schema)
 
-    columns = "doc_id long, held_out boolean, classes binary, n_known long, logs double, words array<binary>, times array<long>"
+    columns = "doc_id long, held_out boolean, units binary, n_known long, logs double, words array<binary>, times array<long>"
     return texts(docs, held_out().alias("held_out")).mapInArrow(run, columns)
 
 
-def contexts(texts_classes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of the texts, and the ``CONTEXT`` classes before each; before
-    a text's start stand end tokens (class 0)."""
-    gap = bytes(CONTEXT)
-    joined = np.frombuffer(gap + gap.join(texts_classes), np.uint8)
-    lengths = np.array([len(t) for t in texts_classes])
+def contexts(texts_units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of the texts, and the ``CONTEXT`` units before each; before
+    a text's start stand end tokens (unit 0)."""
+    gap = bytes(4 * CONTEXT)
+    joined = np.frombuffer(gap + gap.join(texts_units), np.int32)
+    lengths = np.array([len(t) // 4 for t in texts_units])
     starts = np.cumsum(lengths + CONTEXT) - lengths
     place = np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
     return joined[place], joined[place[:, None] - np.arange(1, CONTEXT + 1)]
 
 
+class Level:
+    """Vectors and biases of things to choose from: the classes, or the units
+    within them. ``shares`` are their chances by the counts."""
+
+    def __init__(self, shares: np.ndarray, noise: int, spread: float, random: np.random.Generator):
+        self.bias = np.log(shares).astype(np.float32)
+        self.noise_log = self.bias + np.float32(math.log(noise))
+        self.vectors = random.normal(0, spread, (len(shares), WIDTH)).astype(np.float32)
+        self.squares = [np.full_like(p, 1e-6) for p in (self.vectors, self.bias)]
+
+    def wanted(self, places: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much likelier the true choices should get, and their vectors."""
+        vectors = self.vectors[places]
+        return 1 / (1 + np.exp((predicted * vectors).sum(axis=1) + (self.bias - self.noise_log)[places])), vectors
+
+    def unwanted(self, places: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for noise, which all rows of ``predicted`` share."""
+        vectors = self.vectors[places]
+        return -1 / (1 + np.exp(self.noise_log[places] - self.bias[places] - predicted @ vectors.T)), vectors
+
+    def learn(self, places: np.ndarray, steps: np.ndarray, bias_steps: np.ndarray, rows: int, rate: float) -> None:
+        _learn(self.vectors, self.squares[0], places, steps, rows, rate)
+        _learn(self.bias, self.squares[1], places, bias_steps, rows, rate)
+
+
 class LogBilinearModel:
-    """Context vectors, their scale by position, class vectors and biases."""
+    """Context vectors, their scale by position, and two levels of choice: a
+    class of units, then a unit of the class. Classes are runs of units with
+    about equal sums of square roots of ``mass``; there are about as many as
+    the root of the number of units, so both levels stay small."""
 
-    def __init__(self, shares: np.ndarray, seed: int = 7):
+    def __init__(self, mass: np.ndarray, seed: int = 7):
         random = np.random.default_rng(seed)
-        self.noise = shares
-        self.parameters = [
-            random.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32),
-            np.full((CONTEXT, WIDTH), 1 / CONTEXT, np.float32),
-            random.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32),
-            np.log(shares).astype(np.float32),
-        ]
-        self.squares = [np.full_like(p, 1e-3) for p in self.parameters]
-
-    def predict(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        context, scale = self.parameters[:2]
-        vectors = context[before]
-        return vectors, np.einsum("bnd,nd->bd", vectors, scale)
+        reached = np.cumsum(np.sqrt(mass))
+        cut = ((reached - np.sqrt(mass) / 2) / reached[-1] * math.isqrt(len(mass))).astype(np.int64)
+        self.class_of = np.unique(cut, return_inverse=True)[1]
+        self.starts = np.searchsorted(self.class_of, np.arange(self.class_of[-1] + 2))
+        class_mass = np.bincount(self.class_of, mass)
+        self.unit_ends, self.class_ends = np.cumsum(mass), np.cumsum(class_mass)
+        self.context = random.normal(0, 0.1, (len(mass), WIDTH)).astype(np.float32)
+        self.scale = np.full((CONTEXT, WIDTH), 1 / CONTEXT, np.float32)
+        self.squares = [np.full_like(p, 1e-6) for p in (self.context, self.scale)]
+        self.classes = Level(class_mass / class_mass.sum(), NOISE, 0.1, random)
+        self.units = Level(mass / class_mass[self.class_of], NOISE_IN_CLASS, 0.0, random)
+
+    def parameters(self) -> list[np.ndarray]:
+        return [self.context, self.scale, self.classes.vectors, self.classes.bias, self.units.vectors, self.units.bias]
 
     def train(self, tokens: np.ndarray, before: np.ndarray, random: np.random.Generator, rate: float = 0.2) -> None:
-        """One pass of noise-contrastive estimation in random order; the noise
-        words, drawn by class share, serve a whole batch."""
+        """One pass of noise-contrastive estimation in random order. Each step
+        takes its rows in the order of their units, hence class by class."""
         order = random.permutation(len(tokens))
         for at in range(0, len(order), TRAINED_AT_ONCE):
             rows = order[at : at + TRAINED_AT_ONCE]
-            self._step(tokens[rows], before[rows], random.choice(CLASSES, NOISE, p=self.noise / self.noise.sum(dtype=np.float64)), rate)
-
-    def _step(self, target: np.ndarray, before: np.ndarray, noise: np.ndarray, rate: float) -> None:
-        context, scale, classes, bias = self.parameters
-        vectors, predicted = self.predict(before)
-        offset = bias - np.log(NOISE * self.noise)
-        wanted, drawn = classes[target], classes[noise]
-        up = 1 / (1 + np.exp(np.einsum("bd,bd->b", predicted, wanted) + offset[target]))
-        down = -1 / (1 + np.exp(-(predicted @ drawn.T + offset[noise])))
-        back = up[:, None] * wanted + down @ drawn
-        class_step, bias_step = _summed(target, up[:, None] * predicted), np.bincount(target, up, CLASSES)
-        np.add.at(class_step, noise, down.T @ predicted)
-        np.add.at(bias_step, noise, down.sum(axis=0))
-        context_step = sum(_summed(before[:, i], back * scale[i]) for i in range(CONTEXT))
-        steps = [context_step, np.einsum("bnd,bd->nd", vectors, back), class_step, bias_step.astype(np.float32)]
-        for parameter, square, step in zip(self.parameters, self.squares, steps):
-            step /= len(target)
-            square += step * step
-            parameter += rate * step / np.sqrt(square)
+            rows = rows[np.argsort(tokens[rows], kind="stable")]
+            self._step(tokens[rows], before[rows], random, rate)
+
+    def _step(self, target: np.ndarray, before: np.ndarray, random: np.random.Generator, rate: float) -> None:
+        rows, own = len(target), self.class_of[target]
+        vectors = self.context[before]
+        predicted = (vectors * self.scale).sum(axis=1)
+
+        drawn = _drawn(self.class_ends, random.random(NOISE) * self.class_ends[-1])
+        up, wanted = self.classes.wanted(own, predicted)
+        down, unwanted = self.classes.unwanted(drawn, predicted)
+        back = up[:, None] * wanted + down @ unwanted
+        class_steps = np.concatenate([own, drawn]), np.concatenate([up[:, None] * predicted, down.T @ predicted]), np.concatenate([up, down.sum(axis=0)])
+
+        up, wanted = self.units.wanted(target, predicted)
+        up[np.diff(self.starts)[own] == 1] = 0  # nothing to choose from
+        back += up[:, None] * wanted
+        steps = [(target, up[:, None] * predicted, up)]
+        found, first = np.unique(own, return_index=True)
+        for c, start, end in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), rows]):
+            if self.starts[c + 1] - self.starts[c] > 1:
+                low, high = self.unit_ends[self.starts[c] - 1] if c else 0.0, self.unit_ends[self.starts[c + 1] - 1]
+                drawn = _drawn(self.unit_ends, low + random.random(NOISE_IN_CLASS) * (high - low)).clip(self.starts[c], self.starts[c + 1] - 1)
+                down, unwanted = self.units.unwanted(drawn, predicted[start:end])
+                back[start:end] += down @ unwanted
+                steps.append((drawn, down.T @ predicted[start:end], down.sum(axis=0)))
+
+        self.classes.learn(*class_steps, rows, rate)
+        self.units.learn(*map(np.concatenate, zip(*steps)), rows, rate)
+        scale_step = np.einsum("bnd,bd->nd", vectors, back)
+        for i in range(CONTEXT):
+            _learn(self.context, self.squares[0], before[:, i], back * self.scale[i], rows, rate)
+        _learn(self.scale, self.squares[1], np.arange(CONTEXT), scale_step, rows, rate)
 
     def log10_chances(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Normalised log10 probability of each token's class."""
-        _, _, classes, bias = self.parameters
+        """Normalised log10 probability of each token's unit."""
         out = np.empty(len(tokens))
         for at in range(0, len(tokens), SCORED_AT_ONCE):
-            rows = slice(at, at + SCORED_AT_ONCE)
-            scores = self.predict(before[rows])[1] @ classes.T + bias
-            scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), tokens[rows]]
-            out[rows] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
-        return out / np.log(10)
+            target = tokens[at : at + SCORED_AT_ONCE]
+            order = np.argsort(target, kind="stable")
+            target = target[order]
+            own = self.class_of[target]
+            predicted = (self.context[before[at : at + SCORED_AT_ONCE][order]] * self.scale).sum(axis=1)
+            chances = _log_softmax(predicted @ self.classes.vectors.T + self.classes.bias, own)
+            found, first = np.unique(own, return_index=True)
+            for c, start, end in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(own)]):
+                units = slice(self.starts[c], self.starts[c + 1])
+                scores = predicted[start:end] @ self.units.vectors[units].T + self.units.bias[units]
+                chances[start:end] += _log_softmax(scores, target[start:end] - units.start)
+            out[at + order] = chances
+        return out / math.log(10)
 
 
-def _summed(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sum of the rows that go to each class."""
+def _drawn(ends: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ends, points, side="right").clip(0, len(ends) - 1)
+
+
+def _log_softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(scores)), chosen].astype(np.float64)
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1, dtype=np.float64))
+
+
+def _learn(parameter: np.ndarray, squares: np.ndarray, places: np.ndarray, steps: np.ndarray, rows: int, rate: float) -> None:
+    """Add up the steps of each place and move it, less far the more it has moved."""
     order = np.argsort(places, kind="stable")
     found, starts = np.unique(places[order], return_index=True)
-    out = np.zeros((CLASSES, rows.shape[1]), np.float32)
-    out[found] = np.add.reduceat(rows[order], starts, axis=0)
-    return out
+    step = np.add.reduceat(steps[order], starts, axis=0) / np.float32(rows)
+    square = squares[found] + step * step
+    squares[found] = square
+    parameter[found] += rate * step / np.sqrt(square)
 
 
-def train_model(encoded: DataFrame, shares: np.ndarray) -> LogBilinearModel:
-    """Train on every row of ``classes``. Tasks return one set of parameters
-    each; these meet in at most 32 tasks before the driver averages them."""
-    start = LogBilinearModel(shares)
-    shapes = [p.shape for p in start.parameters]
-    schema = pa.schema([("weight", pa.float64()), ("parameters", pa.binary())])
+def train_model(encoded: DataFrame, mass: np.ndarray) -> LogBilinearModel:
+    """Train on every row of ``units``. Each task returns its parameters in
+    parts; a part's average over all tasks, weighted by the tokens they saw, is
+    made where its rows meet, and only the averages reach the driver."""
+    shared = encoded.sparkSession.sparkContext.broadcast(mass)
+    schema = pa.schema([("part", pa.int32()), ("weight", pa.float64()), ("parameters", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, random, seen = LogBilinearModel(shares), np.random.default_rng(11), 0
+        model, random, seen = LogBilinearModel(shared.value), np.random.default_rng(11), 0
         for batch in batches:
             if batch.num_rows:
-                tokens, before = contexts(batch.column("classes").to_pylist())
+                tokens, before = contexts(batch.column("units").to_pylist())
                 model.train(tokens, before, random)
                 seen += len(tokens)
         if seen:
-            flat = np.concatenate([p.ravel() for p in model.parameters])
-            yield pa.RecordBatch.from_pylist([{"weight": float(seen), "parameters": flat.tobytes()}], schema=schema)
+            flat = np.concatenate([p.ravel() for p in model.parameters()])
+            for part, at in enumerate(range(0, len(flat), AVERAGED_AT_ONCE)):
+                yield pa.RecordBatch.from_pylist([{"part": part, "weight": float(seen), "parameters": flat[at : at + AVERAGED_AT_ONCE].tobytes()}], schema=schema)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = 0.0, 0.0
+        sums, seen = {}, Counter()
         for row in (r for b in batches for r in b.to_pylist()):
-            total, seen = total + row["weight"] * np.frombuffer(row["parameters"], np.float32).astype(np.float64), seen + row["weight"]
-        if seen:
-            yield pa.RecordBatch.from_pylist([{"weight": seen, "parameters": (total / seen).astype(np.float32).tobytes()}], schema=schema)
-
-    columns = "weight double, parameters binary"
-    found = encoded.select("classes").mapInArrow(run, columns).repartition(32).mapInArrow(average, columns).toArrow()
-    merged = list(average(iter(found.to_batches())))
-    if merged:
-        flat = np.frombuffer(merged[0].column("parameters")[0].as_py(), np.float32)
-        cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
-        start.parameters = [p.reshape(s).copy() for p, s in zip(np.split(flat, cuts), shapes)]
-    return start
+            part, weight = row["part"], row["weight"]
+            sums[part] = sums.get(part, 0.0) + weight * np.frombuffer(row["parameters"], np.float32).astype(np.float64)
+            seen[part] += weight
+        for part, total in sums.items():
+            yield pa.RecordBatch.from_pylist([{"part": part, "weight": seen[part], "parameters": (total / seen[part]).astype(np.float32).tobytes()}], schema=schema)
+
+    columns = "part int, weight double, parameters binary"
+    parts = encoded.select("units").mapInArrow(run, columns).repartition("part").mapInArrow(average, columns).toArrow().sort_by("part")
+    model = LogBilinearModel(mass)
+    if parts.num_rows:
+        flat, at = np.frombuffer(b"".join(parts["parameters"].to_pylist()), np.float32), 0
+        for parameter in model.parameters():
+            parameter[...] = flat[at : at + parameter.size].reshape(parameter.shape)
+            at += parameter.size
+    return model
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -255,24 +318,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = staged(count_words(docs.where(~held_out())), "word-counts")
     vocabulary = Vocabulary(counts)
     encoded = staged(encode_words(docs, vocabulary), "encoded")
-    model = train_model(encoded.where("not held_out"), vocabulary.shares)
-    shared = docs.sparkSession.sparkContext.broadcast((model, vocabulary.within))
+    model = train_model(encoded.where("not held_out"), vocabulary.mass)
+    shared = docs.sparkSession.sparkContext.broadcast((model, -np.log10(vocabulary.mass)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, within = shared.value
+        model, within = shared.value  # within turns a unit's chance into a word's, but for log10(count + SMOOTHING)
         for batch in batches:
             if batch.num_rows:
-                own = batch.column("classes").to_pylist()
+                own = batch.column("units").to_pylist()
                 tokens, before = contexts(own)
                 chances = model.log10_chances(tokens, before) + within[tokens]
-                starts = np.cumsum([0, *map(len, own[:-1])])
+                starts = np.cumsum([0, *(len(u) // 4 for u in own[:-1])])
                 sums = pa.array(np.add.reduceat(chances, starts))
-                lengths = pa.array([len(c) for c in own], pa.int64())
+                lengths = pa.array([len(u) // 4 for u in own], pa.int64())
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lengths, sums], [*kept, "n_tokens", "chances"])
 
     kept = ["row", "doc_id", "held_out", "n_known", "logs"]
     numbered = encoded.withColumn("row", F.monotonically_increasing_id())
-    scored = numbered.select(*kept, "classes").mapInArrow(
+    scored = numbered.select(*kept, "units").mapInArrow(
         run, "row long, doc_id long, held_out boolean, n_known long, logs double, n_tokens long, chances double"
     )
     rare = numbered.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gambit.llm.language_model import score_documents
+from gambit.llm.language_model import LogBilinearModel, contexts, score_documents
 from gambit.llm.mixing import mix_sources, mixed_documents
 from gambit.llm.quality import fit_quality, grade_documents, select_documents
 from gambit.llm.topk import integer_weights, top_k
@@ -109,6 +109,21 @@ def test_language_model_scores(spark):
     assert score_documents(no_documents(spark)).count() == 0
 
 
+def test_chances_of_all_units_sum_to_one():
+    draw = np.random.default_rng(6)
+    mass = np.append(5.0, np.sort(draw.pareto(1, 300) * 50 + 0.1)[::-1])
+    texts = [draw.choice(301, n, p=mass / mass.sum()).astype(np.int32) for n in (1, 4000, 9)]
+    tokens, before = contexts([t.tobytes() for t in texts])
+    assert tokens.tolist() == np.concatenate(texts).tolist()
+    assert before[:3].tolist() == [[0] * 4, [0] * 4, [texts[1][0], 0, 0, 0]]
+    model = LogBilinearModel(mass)
+    for _ in range(3):
+        for row in before[[0, 5, 900]]:
+            chances = 10 ** model.log10_chances(np.arange(301), np.tile(row, (301, 1)))
+            assert chances.sum() == pytest.approx(1, abs=1e-5) and chances.min() > 0
+        model.train(tokens, before, draw)
+
+
 def test_quality_on_held_out_documents(spark):
     # invented texts: some hold a made-up insult, some are marked up with symbols
     kinds = [("", ""), ("", " grumblewort"), (" &&& ### $$$", ""), (" &&& ###", " grumblewort")]
