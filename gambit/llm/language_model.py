@@ -36,7 +36,8 @@ ENDINGS = 128  # groups of the rarer words
 KNOWN_WORDS = 400_000  # words whose counts every task gets, at most
 COUNTED_AT_ONCE = 500_000  # distinct words a task counts before passing them on
 CONTEXT, WIDTH, NOISE, NOISE_IN_CLASS = 4, 16, 32, 8
-TRAINED_AT_ONCE, SCORED_AT_ONCE = 2048, 16384
+TRAINED_AT_ONCE, SCORED_AT_ONCE = 2048, 1 << 17
+GROUPED, COMPARED_AT_ONCE = 16, 512  # rows that meet their noise, or all choices, in one product
 AVERAGED_AT_ONCE = 1 << 14  # parameters per row on their way to the averages
 
 
@@ -151,20 +152,25 @@ class Level:
         self.noise_log = self.bias + np.float32(math.log(noise))
         self.vectors = random.normal(0, spread, (len(shares), WIDTH)).astype(np.float32)
         self.squares = [np.full_like(p, 1e-6) for p in (self.vectors, self.bias)]
+        self.number = np.zeros(len(shares), np.int64)
 
     def wanted(self, places: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How much likelier the true choices should get, and their vectors."""
-        vectors = self.vectors[places]
-        return 1 / (1 + np.exp((predicted * vectors).sum(axis=1) + (self.bias - self.noise_log)[places])), vectors
+        vectors = self.vectors.take(places, 0)
+        return 1 / (1 + np.exp(np.einsum("bd,bd->b", predicted, vectors) + (self.bias - self.noise_log)[places])), vectors
 
     def unwanted(self, places: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same for noise, which all rows of ``predicted`` share."""
+        """The same for noise, which all rows of ``predicted`` share. Both may
+        have a first axis of groups with noise of their own."""
         vectors = self.vectors[places]
-        return -1 / (1 + np.exp(self.noise_log[places] - self.bias[places] - predicted @ vectors.T)), vectors
+        scores = predicted @ vectors.swapaxes(-1, -2)
+        scores += (self.bias - self.noise_log)[places][..., None, :]
+        return -1 / (1 + np.exp(-scores)), vectors
 
     def learn(self, places: np.ndarray, steps: np.ndarray, bias_steps: np.ndarray, rows: int, rate: float) -> None:
-        _learn(self.vectors, self.squares[0], places, steps, rows, rate)
-        _learn(self.bias, self.squares[1], places, bias_steps, rows, rate)
+        found, own = _numbered(places, self.number)
+        _move(self.vectors, self.squares[0], found, _summed(steps, own, len(found)), rows, rate)
+        _move(self.bias, self.squares[1], found, np.bincount(own, bias_steps), rows, rate)
 
 
 class LogBilinearModel:
@@ -184,6 +190,7 @@ class LogBilinearModel:
         self.context = random.normal(0, 0.1, (len(mass), WIDTH)).astype(np.float32)
         self.scale = np.full((CONTEXT, WIDTH), 1 / CONTEXT, np.float32)
         self.squares = [np.full_like(p, 1e-6) for p in (self.context, self.scale)]
+        self.number = np.zeros(len(mass), np.int64)
         self.classes = Level(class_mass / class_mass.sum(), NOISE, 0.1, random)
         self.units = Level(mass / class_mass[self.class_of], NOISE_IN_CLASS, 0.0, random)
 
@@ -196,55 +203,75 @@ class LogBilinearModel:
         order = random.permutation(len(tokens))
         for at in range(0, len(order), TRAINED_AT_ONCE):
             rows = order[at : at + TRAINED_AT_ONCE]
-            rows = rows[np.argsort(tokens[rows], kind="stable")]
-            self._step(tokens[rows], before[rows], random, rate)
+            rows = rows[np.argsort(tokens[rows])]
+            self._step(tokens[rows], before.take(rows, 0), random, rate)
+
+    def _predicted(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        vectors = self.context.take(before, 0)
+        return np.einsum("bnd,nd->bd", vectors, self.scale), vectors
 
     def _step(self, target: np.ndarray, before: np.ndarray, random: np.random.Generator, rate: float) -> None:
         rows, own = len(target), self.class_of[target]
-        vectors = self.context[before]
-        predicted = (vectors * self.scale).sum(axis=1)
+        predicted, vectors = self._predicted(before)
+        found, first = _runs(own)
 
         drawn = _drawn(self.class_ends, random.random(NOISE) * self.class_ends[-1])
         up, wanted = self.classes.wanted(own, predicted)
         down, unwanted = self.classes.unwanted(drawn, predicted)
         back = up[:, None] * wanted + down @ unwanted
-        class_steps = np.concatenate([own, drawn]), np.concatenate([up[:, None] * predicted, down.T @ predicted]), np.concatenate([up, down.sum(axis=0)])
+        class_steps = np.append(own, drawn), np.concatenate([up[:, None] * predicted, down.T @ predicted]), np.append(up, down.sum(axis=0))
 
         up, wanted = self.units.wanted(target, predicted)
         up[np.diff(self.starts)[own] == 1] = 0  # nothing to choose from
         back += up[:, None] * wanted
-        steps = [(target, up[:, None] * predicted, up)]
-        found, first = np.unique(own, return_index=True)
-        for c, start, end in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), rows]):
-            if self.starts[c + 1] - self.starts[c] > 1:
-                low, high = self.unit_ends[self.starts[c] - 1] if c else 0.0, self.unit_ends[self.starts[c + 1] - 1]
-                drawn = _drawn(self.unit_ends, low + random.random(NOISE_IN_CLASS) * (high - low)).clip(self.starts[c], self.starts[c + 1] - 1)
-                down, unwanted = self.units.unwanted(drawn, predicted[start:end])
-                back[start:end] += down @ unwanted
-                steps.append((drawn, down.T @ predicted[start:end], down.sum(axis=0)))
+        wanted_steps = up[:, None] * predicted
+        # Rows of a class share their noise. They are compared with it in groups of equal size, the last one filled up.
+        low, high = np.append(0.0, self.unit_ends)[self.starts[found]], self.unit_ends[self.starts[found + 1] - 1]
+        drawn = _drawn(self.unit_ends, low[:, None] + random.random((len(found), NOISE_IN_CLASS)) * (high - low)[:, None])
+        drawn = drawn.clip(self.starts[found][:, None], self.starts[found + 1][:, None] - 1)
+        sizes = np.diff(np.append(first, rows))
+        groups = -(-sizes // GROUPED)
+        begins = np.cumsum(groups) - groups
+        place = np.arange(rows) + np.repeat(begins * GROUPED - first, sizes)
+        grouped = np.zeros((groups.sum() * GROUPED, WIDTH), np.float32)
+        grouped[place] = predicted
+        grouped = grouped.reshape(-1, GROUPED, WIDTH)
+        noise = np.repeat(drawn, groups, axis=0)
+        down, unwanted = self.units.unwanted(noise, grouped)
+        real = np.zeros(groups.sum() * GROUPED, np.float32)
+        real[place] = np.diff(self.starts)[own] > 1
+        down *= real.reshape(-1, GROUPED, 1)
+        back += (down @ unwanted).reshape(-1, WIDTH)[place]
+        noise_steps = (down.swapaxes(1, 2) @ grouped).reshape(-1, WIDTH)
+        unit_steps = np.append(target, noise), np.concatenate([wanted_steps, noise_steps]), np.append(up, down.sum(axis=1))
 
         self.classes.learn(*class_steps, rows, rate)
-        self.units.learn(*map(np.concatenate, zip(*steps)), rows, rate)
+        self.units.learn(*unit_steps, rows, rate)
         scale_step = np.einsum("bnd,bd->nd", vectors, back)
-        for i in range(CONTEXT):
-            _learn(self.context, self.squares[0], before[:, i], back * self.scale[i], rows, rate)
-        _learn(self.scale, self.squares[1], np.arange(CONTEXT), scale_step, rows, rate)
+        places, own = _numbered(before.ravel(), self.number)
+        steps = back[:, None] * self.scale
+        _move(self.context, self.squares[0], places, _summed(steps.reshape(-1, WIDTH), own, len(places)), rows, rate)
+        _move(self.scale, self.squares[1], np.arange(CONTEXT), scale_step, rows, rate)
 
     def log10_chances(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each token's unit."""
         out = np.empty(len(tokens))
         for at in range(0, len(tokens), SCORED_AT_ONCE):
-            target = tokens[at : at + SCORED_AT_ONCE]
-            order = np.argsort(target, kind="stable")
-            target = target[order]
+            order = np.argsort(tokens[at : at + SCORED_AT_ONCE])
+            target = tokens[at + order]
             own = self.class_of[target]
-            predicted = (self.context[before[at : at + SCORED_AT_ONCE][order]] * self.scale).sum(axis=1)
-            chances = _log_softmax(predicted @ self.classes.vectors.T + self.classes.bias, own)
-            found, first = np.unique(own, return_index=True)
+            predicted, chances = np.empty((len(order), WIDTH), np.float32), np.empty(len(order))
+            for i in range(0, len(order), COMPARED_AT_ONCE):
+                rows = slice(i, i + COMPARED_AT_ONCE)
+                predicted[rows] = self._predicted(before.take(at + order[rows], 0))[0]
+                chances[rows] = _log_softmax(predicted[rows] @ self.classes.vectors.T, self.classes.bias, own[rows])
+            found, first = _runs(own)
             for c, start, end in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(own)]):
                 units = slice(self.starts[c], self.starts[c + 1])
-                scores = predicted[start:end] @ self.units.vectors[units].T + self.units.bias[units]
-                chances[start:end] += _log_softmax(scores, target[start:end] - units.start)
+                vectors, bias = self.units.vectors[units].T, self.units.bias[units]
+                for i in range(start, end if len(bias) > 1 else start, COMPARED_AT_ONCE):
+                    rows = slice(i, min(i + COMPARED_AT_ONCE, end))
+                    chances[rows] += _log_softmax(predicted[rows] @ vectors, bias, target[rows] - units.start)
             out[at + order] = chances
         return out / math.log(10)
 
@@ -253,20 +280,38 @@ def _drawn(ends: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.searchsorted(ends, points, side="right").clip(0, len(ends) - 1)
 
 
-def _log_softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of an ordered array, and where each starts."""
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[starts], starts
+
+
+def _numbered(places: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places, and which of them each one is. ``number`` is room for one entry per possible place."""
+    found = _runs(np.sort(places))[0]
+    number[found] = np.arange(len(found))
+    return found, number.take(places)
+
+
+def _summed(steps: np.ndarray, own: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows that ``own`` gives to each of ``count`` places."""
+    cells = own[:, None] * WIDTH + np.arange(WIDTH)
+    return np.bincount(cells.ravel(), steps.ravel(), count * WIDTH).reshape(-1, WIDTH)
+
+
+def _log_softmax(scores: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    scores += bias
+    scores -= scores.max(axis=1)[:, None]
     own = scores[np.arange(len(scores)), chosen].astype(np.float64)
-    return own - np.log(np.exp(scores, out=scores).sum(axis=1, dtype=np.float64))
+    return own - np.log(np.exp(scores, out=scores) @ np.ones(len(bias), np.float32))
 
 
-def _learn(parameter: np.ndarray, squares: np.ndarray, places: np.ndarray, steps: np.ndarray, rows: int, rate: float) -> None:
-    """Add up the steps of each place and move it, less far the more it has moved."""
-    order = np.argsort(places, kind="stable")
-    found, starts = np.unique(places[order], return_index=True)
-    step = np.add.reduceat(steps[order], starts, axis=0) / np.float32(rows)
-    square = squares[found] + step * step
-    squares[found] = square
-    parameter[found] += rate * step / np.sqrt(square)
+def _move(parameter: np.ndarray, squares: np.ndarray, places: np.ndarray, steps: np.ndarray, rows: int, rate: float) -> None:
+    """Move each place by its summed steps, less far the more it has moved."""
+    step = (steps / rows).astype(np.float32)
+    square = squares.take(places, 0) + step * step
+    squares[places] = square
+    parameter[places] = parameter.take(places, 0) + rate * step / np.sqrt(square)
 
 
 def train_model(encoded: DataFrame, mass: np.ndarray) -> LogBilinearModel:
