@@ -8,7 +8,6 @@ same wherever it stands, and most words of a corpus have been seen before.
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,7 +16,7 @@ from gambit.llm.shared import kept_by_worker
 
 # Words kept per Python worker; the cache starts anew when it is full.
 CACHED_WORDS = 900_000
-OTHER_SPACE = re.compile(r"[^\S \n]")
+OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
 def tokenizer_file(name: str) -> str:
@@ -65,27 +64,34 @@ class TextEncoder:
     def _learn(self, words: set[bytes], cache: dict[bytes, bytes], before: str) -> None:
         if len(cache) > CACHED_WORDS:
             cache.clear()
-        new = [w.decode() for w in words - cache.keys()]
-        bodies = {w: w.rstrip(".,") for w in new if w[-1:] in (".", ",") and w.rstrip(".,").lower().isalpha()}
-        letters = {w for w in new if w.lower().isalpha()} | set(bodies.values())
-        self._learn_letters([w for w in letters if w.encode() not in cache], cache, before)
-        for word in new:
-            body = bodies.get(word)
-            if body:
-                end = word[len(body) :]
-                if end not in self.endings:
-                    self.endings[end] = self._ids(end)
-                cache[word.encode()] = cache[body.encode()] + self.endings[end]
-            elif word.encode() not in cache:
-                cache[word.encode()] = self._ids(word if before == "\n" else before + word)
+        letters, ended, others = set(), [], []
+        for word in words.difference(cache):
+            body = word.rstrip(b".,")
+            if not (body.isalpha() if body.isascii() else body.decode().lower().isalpha()):
+                others.append(word)
+                continue
+            if len(body) < len(word):
+                ended.append((word, body, word[len(body) :].decode()))
+            if body not in cache:
+                letters.add(body)
+        self._learn_letters([w.decode() for w in letters], cache, before)
+        for word, body, end in ended:
+            if end not in self.endings:
+                self.endings[end] = self._ids(end)
+            cache[word] = cache[body] + self.endings[end]
+        prefix = "" if before == "\n" else before
+        for at in range(0, len(others), 5000):
+            part = others[at : at + 5000]
+            found = self.tokenizer.encode_batch_fast([prefix + w.decode() for w in part], add_special_tokens=False)
+            cache.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(part, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, the same as the tokenizer gives for it whole."""
         if self.drops_space:
             parts = [t.encode().lower().split() for t in texts]
-            return self._retried(parts, self._join_words, lambda new: self._learn({w for p in new for w in p}, self.after_blank, " "))
+            return self._retried(parts, self._join_words, lambda new: self._learn(set().union(*new), self.after_blank, " "))
         parts = [
-            None if any(x in t for x in ("  ", "\n\n", " \n", "\n ")) or t[:1].isspace() or t[-1:].isspace() or OTHER_SPACE.search(t)
+            None if any(x in t for x in ("  ", "\n\n", " \n", "\n ")) or t[:1].isspace() or t[-1:].isspace() or any(map(t.__contains__, OTHER_SPACES))
             else [line.split(b" ") for line in t.encode().split(b"\n")]
             for t in texts
         ]
@@ -118,7 +124,7 @@ class TextEncoder:
 
     def _learn_lines(self, texts: list[list[list[bytes]]]) -> None:
         self._learn({x[0] for t in texts for x in t}, self.line_start, "\n")
-        self._learn({w for t in texts for x in t for w in x[1:]}, self.after_blank, " ")
+        self._learn(set().union(*(x[1:] for t in texts for x in t)), self.after_blank, " ")
 
 
 def encoder(path: str) -> TextEncoder:
