@@ -227,7 +227,9 @@ class LogBilinearModel:
         wanted_steps = up[:, None] * predicted
         # Rows of a class share their noise. They are compared with it in groups of equal size, the last one filled up.
         low, high = np.append(0.0, self.unit_ends)[self.starts[found]], self.unit_ends[self.starts[found + 1] - 1]
-        drawn = _drawn(self.unit_ends, low[:, None] + random.random((len(found), NOISE_IN_CLASS)) * (high - low)[:, None])
+        several, points = np.diff(self.starts)[found] > 1, np.zeros((len(found), NOISE_IN_CLASS))
+        points[several] = random.random((several.sum(), NOISE_IN_CLASS))
+        drawn = _drawn(self.unit_ends, low[:, None] + points * (high - low)[:, None])
         drawn = drawn.clip(self.starts[found][:, None], self.starts[found + 1][:, None] - 1)
         sizes = np.diff(np.append(first, rows))
         groups = -(-sizes // GROUPED)
@@ -248,9 +250,9 @@ class LogBilinearModel:
         self.classes.learn(*class_steps, rows, rate)
         self.units.learn(*unit_steps, rows, rate)
         scale_step = np.einsum("bnd,bd->nd", vectors, back)
-        places, own = _numbered(before.ravel(), self.number)
-        steps = back[:, None] * self.scale
-        _move(self.context, self.squares[0], places, _summed(steps.reshape(-1, WIDTH), own, len(places)), rows, rate)
+        for i in range(CONTEXT):
+            places, own = _numbered(before[:, i], self.number)
+            _move(self.context, self.squares[0], places, _summed(back * self.scale[i], own, len(places)), rows, rate)
         _move(self.scale, self.squares[1], np.arange(CONTEXT), scale_step, rows, rate)
 
     def log10_chances(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 import random
 
-from gambit.llm.long_matches import MATCH, remove_long_matches
+from gambit.llm.long_matches import MATCH, anchors, remove_long_matches
 from gambit.llm.passages import MIN_WORDS, remove_repeated_passages
 from tests.llm.data import no_documents, odd_documents, texts_of, words
 
@@ -98,3 +98,17 @@ def test_rows_that_share_an_id_are_cut_by_their_own_text(spark):
 def test_empty_tables(spark):
     assert remove_long_matches(no_documents(spark)).count() == 0
     assert remove_repeated_passages(no_documents(spark)).count() == 0
+
+
+def test_equal_strings_have_equal_anchors():
+    shared = words(3, 40).encode()
+    found = []
+    for before in ("", words(8, 1), words(9, 30)):
+        text = before.encode() + shared + words(len(before), 12).encode()
+        entries, own = anchors([(1, b"x" * 70), (2, text)]), {}
+        for e in entries[entries["doc"] == 2]:
+            for start in range(e["place"] - e["far"], e["place"] - e["near"] + 1):
+                assert own.setdefault(start, (int(e["hash"]), int(e["place"]) - start))[0] == e["hash"]
+        assert sorted(own) == list(range(len(text) - MATCH + 1))
+        found.append([own[len(before.encode()) + i] for i in range(len(shared) - MATCH + 1)])
+    assert found[0] == found[1] == found[2]
