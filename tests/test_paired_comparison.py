@@ -52,6 +52,24 @@ def test_strengths_solve_the_equations(spark, tmp_dir, kind):
         assert got[name]["points"] == sum((a == name) * x + (b == name) * (1 - x) for a, b, x in games)
 
 
+def test_steps_move_neither_players_nor_pairs(spark, tmp_dir):
+    """What is shuffled stays within a few times the size of the pairs, though dozens of steps read them all."""
+    draw = np.random.default_rng(3)
+    first, second = draw.integers(0, 8000, (2, 60_000)).tolist()
+    games = [(f"p{a}", f"p{b}", float(a > b)) for a, b in zip(first, second)]
+    shuffled = lambda: spark.sparkContext._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with more players than fit a broadcast
+    try:
+        before = shuffled()
+        players, _ = fit_strengths(spark.createDataFrame(games, "first string, second string, score double"), f"{tmp_dir}/new")
+        assert players.count() == len({p for g in games for p in g[:2]})
+        moved = (shuffled() - before) / len(games)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert moved < 400, moved
+
+
 def test_no_games_give_no_players(spark, tmp_dir):
     players, advantage = fit_strengths(spark.createDataFrame([], "first string, second string, score double"), f"{tmp_dir}/new")
     assert players.count() == 0 and advantage == 0
