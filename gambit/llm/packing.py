@@ -103,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int =
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            coded = encoder(tokenizer).encode(batch.column("text").to_pylist())
+            coded = encoder(tokenizer).encode(batch.column("text"))
             for doc_id, raw in zip(batch.column("doc_id").to_pylist(), coded):
                 raw += end
                 for at in range(0, len(raw), 4 * length):

@@ -110,7 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            for doc_id, raw in zip(doc_ids, encoder(tokenizer).encode(batch.column("text").to_pylist())):
+            for doc_id, raw in zip(doc_ids, encoder(tokenizer).encode(batch.column("text"))):
                 ids.append(doc_id)
                 coded.append(raw + end)
                 size += len(raw) // 4 + 1

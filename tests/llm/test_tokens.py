@@ -31,6 +31,17 @@ def test_cached_words_give_the_tokenizers_own_ids(name):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_a_word_is_learned_once_whatever_signs_end_it(name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    coder, draw = TextEncoder(tokenizer_file(name)), random.Random(8)
+    names = ["".join(draw.choices("abcdeéößÄйжÉ", k=12)) for _ in range(500)]  # made-up words
+    texts = [" ".join(w + draw.choice(["", ".", ",", "!?", "$$$", "...)", ";"]) for w in draw.sample(names, 200)) for _ in range(40)]
+    for text, ids in zip(texts, coder.encode(texts[:20]) + coder.encode(texts[20:])):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(coder.known) < len(names) + len(texts) + 10  # words that begin a text, and signs, count apart
+
+
 @pytest.mark.parametrize("count", [0, 1, 1023, 1024, 1025, 5000])
 def test_coded_integers_come_back(count):
     draw = np.random.default_rng(count)
