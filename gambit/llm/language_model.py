@@ -19,10 +19,10 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,24 +50,44 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
 
 
+def split_words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of a batch of texts (A-Z lower-cased), which of them
+    each token is, and where each text's tokens start. The end of a text counts
+    as its last word."""
+    lower = pc.ascii_trim_whitespace(pc.ascii_lower(batch.column("text").cast(pa.string(), safe=False)))
+    # A blank at the end leaves an empty word there; a text without words has this one already.
+    blank = pc.if_else(pc.equal(pc.binary_length(lower), 0), "", " ")
+    lists = pc.ascii_split_whitespace(pc.binary_join_element_wise(lower, blank, ""))
+    words = lists.flatten().dictionary_encode()
+    distinct = words.dictionary.cast(pa.binary())
+    distinct = pc.if_else(pc.equal(pc.binary_length(distinct), 0), pa.scalar(END, pa.binary()), distinct)
+    lengths = pc.list_value_length(lists).to_numpy()
+    return distinct, words.indices.to_numpy(), np.cumsum(lengths) - lengths
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (bytes, A-Z lower-cased) and ``count``, document ends included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
+        parts, rows = [], 0
 
-        def counted() -> pa.RecordBatch:
-            columns = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["word", "count"])
+        def counted() -> pa.Table:
+            sums = pa.concat_tables(parts).group_by("word").aggregate([("count", "sum")])
+            return sums.select(["word", "count_sum"]).rename_columns(["word", "count"])
 
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                counts.update(text.lower().split())
-            counts[END] += batch.num_rows
-            if len(counts) > COUNTED_AT_ONCE:
-                yield counted()
-                counts = Counter()
-        yield counted()
+            if batch.num_rows:
+                words, tokens, _ = split_words(batch)
+                parts.append(pa.table({"word": words, "count": np.bincount(tokens, minlength=len(words))}))
+                rows += len(words)
+            if rows > 2 * COUNTED_AT_ONCE:
+                parts = [counted()]
+                rows = parts[0].num_rows
+                if rows > COUNTED_AT_ONCE:
+                    yield from parts[0].to_batches()
+                    parts, rows = [], 0
+        if parts:
+            yield from counted().to_batches()
 
     partial = texts(docs).mapInArrow(run, "word binary, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0")
@@ -91,7 +111,7 @@ class Vocabulary:
             least = row["band"]
         top = counts.where((band >= least) | is_end).toArrow()
         known = sorted(zip(top["word"].to_pylist(), top["count"].to_pylist()), key=lambda x: (x[0] != END, -x[1], x[0]))
-        self.place = {word: i for i, (word, _) in enumerate(known)}
+        self.words = pa.array([word for word, _ in known], pa.binary())
         self.logs = np.log10(np.array([n for _, n in known] + [0.0]) + SMOOTHING)
         own = [n for word, n in known if n >= OWN_VECTORS_FROM or word == END]
         rare = counts.where(~(((band >= least) & (F.col("count") >= OWN_VECTORS_FROM)) | is_end))
@@ -114,18 +134,25 @@ def encode_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
-                words = text.lower().split()
-                words.append(END)
-                place = np.fromiter(map(known.place.get, words, repeat(-1)), np.int64, len(words))
-                units, other = known.units[place], np.flatnonzero(place < 0).tolist()
-                rare = [words[i] for i in other]
-                units[other] = [known.first_ending + ending(w) for w in rare]
-                times = Counter(rare)
-                rows.append((units.tobytes(), len(words) - len(rare), float(known.logs[place[place >= 0]].sum()), list(times), list(times.values())))
-            columns = list(zip(*rows)) or [()] * 5
-            arrays = [pa.array(c, t) for c, t in zip(columns, schema.types[2:])]
+            if not batch.num_rows:
+                continue
+            words, tokens, starts = split_words(batch)
+            place = np.full(len(words) + 1, -1)  # the last entry takes the known words that do not occur
+            place[pc.fill_null(pc.index_in(known.words, words), len(words)).to_numpy()] = np.arange(len(known.words))
+            place = place[:-1]
+            units, other = known.units[place], np.flatnonzero(place < 0)
+            units[other] = [known.first_ending + ending(w) for w in words.take(pa.array(other)).to_pylist()]
+            seen = place >= 0
+            logs = np.add.reduceat(np.where(seen, known.logs[place], 0.0)[tokens], starts)
+            n_known = np.add.reduceat(seen[tokens].astype(np.int64), starts)
+            rare = np.flatnonzero(~seen[tokens])
+            document = np.searchsorted(starts, rare, side="right") - 1
+            pairs, times = np.unique(document * len(words) + tokens[rare], return_counts=True)
+            cuts = pa.array(np.searchsorted(pairs, np.arange(len(starts) + 1) * len(words)), pa.int32())
+            raw, ends = units[tokens].tobytes(), np.append(starts[1:], len(tokens))
+            coded = [raw[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())]
+            lists = [pa.ListArray.from_arrays(cuts, x) for x in (words.take(pa.array(pairs % len(words))), pa.array(times, pa.int64()))]
+            arrays = [pa.array(coded, pa.binary()), pa.array(n_known), pa.array(logs), *lists]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *arrays], schema=schema)
 
     columns = "doc_id long, held_out boolean, units binary, n_known long, logs double, words array<binary>, times array<long>"
@@ -157,21 +184,27 @@ class Level:
     def wanted(self, places: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How much likelier the true choices should get, and their vectors."""
         vectors = self.vectors.take(places, 0)
-        return 1 / (1 + np.exp(np.einsum("bd,bd->b", predicted, vectors) + (self.bias - self.noise_log)[places])), vectors
+        return 1 / (1 + np.exp(np.einsum("bd,bd->b", predicted, vectors) + (self.bias.take(places) - self.noise_log.take(places)))), vectors
 
     def unwanted(self, places: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same for noise, which all rows of ``predicted`` share. Both may
         have a first axis of groups with noise of their own."""
-        vectors = self.vectors[places]
+        vectors = self.vectors.take(places, 0)
         scores = predicted @ vectors.swapaxes(-1, -2)
-        scores += (self.bias - self.noise_log)[places][..., None, :]
-        return -1 / (1 + np.exp(-scores)), vectors
+        scores += (self.bias.take(places) - self.noise_log.take(places))[..., None, :]
+        np.exp(np.negative(scores, out=scores), out=scores)
+        scores += 1
+        return np.divide(-1, scores, out=scores), vectors
 
     def learn(self, places: np.ndarray, steps: np.ndarray, bias_steps: np.ndarray, rows: int, rate: float) -> None:
         found, own = _numbered(places, self.number)
         _move(self.vectors, self.squares[0], found, _summed(steps, own, len(found)), rows, rate)
         _move(self.bias, self.squares[1], found, np.bincount(own, bias_steps), rows, rate)
 
+    def with_bias(self) -> np.ndarray:
+        """Vectors with the bias as one more component, one column for each choice."""
+        return np.vstack([self.vectors.T, self.bias])
+
 
 class LogBilinearModel:
     """Context vectors, their scale by position, and two levels of choice: a
@@ -187,6 +220,8 @@ class LogBilinearModel:
         self.starts = np.searchsorted(self.class_of, np.arange(self.class_of[-1] + 2))
         class_mass = np.bincount(self.class_of, mass)
         self.unit_ends, self.class_ends = np.cumsum(mass), np.cumsum(class_mass)
+        self.several = np.diff(self.starts) > 1  # classes with something to choose from
+        self.low, self.high = np.append(0.0, self.unit_ends)[self.starts[:-1]], self.unit_ends[self.starts[1:] - 1]
         self.context = random.normal(0, 0.1, (len(mass), WIDTH)).astype(np.float32)
         self.scale = np.full((CONTEXT, WIDTH), 1 / CONTEXT, np.float32)
         self.squares = [np.full_like(p, 1e-6) for p in (self.context, self.scale)]
@@ -222,12 +257,12 @@ class LogBilinearModel:
         class_steps = np.append(own, drawn), np.concatenate([up[:, None] * predicted, down.T @ predicted]), np.append(up, down.sum(axis=0))
 
         up, wanted = self.units.wanted(target, predicted)
-        up[np.diff(self.starts)[own] == 1] = 0  # nothing to choose from
+        up[~self.several[own]] = 0
         back += up[:, None] * wanted
         wanted_steps = up[:, None] * predicted
         # Rows of a class share their noise. They are compared with it in groups of equal size, the last one filled up.
-        low, high = np.append(0.0, self.unit_ends)[self.starts[found]], self.unit_ends[self.starts[found + 1] - 1]
-        several, points = np.diff(self.starts)[found] > 1, np.zeros((len(found), NOISE_IN_CLASS))
+        low, high = self.low[found], self.high[found]
+        several, points = self.several[found], np.zeros((len(found), NOISE_IN_CLASS))
         points[several] = random.random((several.sum(), NOISE_IN_CLASS))
         drawn = _drawn(self.unit_ends, low[:, None] + points * (high - low)[:, None])
         drawn = drawn.clip(self.starts[found][:, None], self.starts[found + 1][:, None] - 1)
@@ -241,7 +276,7 @@ class LogBilinearModel:
         noise = np.repeat(drawn, groups, axis=0)
         down, unwanted = self.units.unwanted(noise, grouped)
         real = np.zeros(groups.sum() * GROUPED, np.float32)
-        real[place] = np.diff(self.starts)[own] > 1
+        real[place] = self.several[own]
         down *= real.reshape(-1, GROUPED, 1)
         back += (down @ unwanted).reshape(-1, WIDTH)[place]
         noise_steps = (down.swapaxes(1, 2) @ grouped).reshape(-1, WIDTH)
@@ -257,23 +292,22 @@ class LogBilinearModel:
 
     def log10_chances(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each token's unit."""
-        out = np.empty(len(tokens))
+        out, classes, units = np.empty(len(tokens)), self.classes.with_bias(), self.units.with_bias()
         for at in range(0, len(tokens), SCORED_AT_ONCE):
             order = np.argsort(tokens[at : at + SCORED_AT_ONCE])
             target = tokens[at + order]
             own = self.class_of[target]
-            predicted, chances = np.empty((len(order), WIDTH), np.float32), np.empty(len(order))
+            predicted, chances = np.ones((len(order), WIDTH + 1), np.float32), np.empty(len(order))
             for i in range(0, len(order), COMPARED_AT_ONCE):
                 rows = slice(i, i + COMPARED_AT_ONCE)
-                predicted[rows] = self._predicted(before.take(at + order[rows], 0))[0]
-                chances[rows] = _log_softmax(predicted[rows] @ self.classes.vectors.T, self.classes.bias, own[rows])
+                predicted[rows, :WIDTH] = self._predicted(before.take(at + order[rows], 0))[0]
+                chances[rows] = _log_softmax(predicted[rows], classes, own[rows])
             found, first = _runs(own)
             for c, start, end in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(own)]):
-                units = slice(self.starts[c], self.starts[c + 1])
-                vectors, bias = self.units.vectors[units].T, self.units.bias[units]
-                for i in range(start, end if len(bias) > 1 else start, COMPARED_AT_ONCE):
+                low, high = self.starts[c], self.starts[c + 1]
+                for i in range(start, end if high - low > 1 else start, COMPARED_AT_ONCE):
                     rows = slice(i, min(i + COMPARED_AT_ONCE, end))
-                    chances[rows] += _log_softmax(predicted[rows] @ vectors, bias, target[rows] - units.start)
+                    chances[rows] += _log_softmax(predicted[rows], units[:, low:high], target[rows] - low)
             out[at + order] = chances
         return out / math.log(10)
 
@@ -301,27 +335,42 @@ def _summed(steps: np.ndarray, own: np.ndarray, count: int) -> np.ndarray:
     return np.bincount(cells.ravel(), steps.ravel(), count * WIDTH).reshape(-1, WIDTH)
 
 
-def _log_softmax(scores: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    scores += bias
-    scores -= scores.max(axis=1)[:, None]
-    own = scores[np.arange(len(scores)), chosen].astype(np.float64)
-    return own - np.log(np.exp(scores, out=scores) @ np.ones(len(bias), np.float32))
+def _log_softmax(predicted: np.ndarray, choices: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log chance of each row's chosen column, over all columns of ``choices``."""
+    scores, ones = predicted @ choices, np.ones(choices.shape[1], np.float32)
+    own, shift = scores[np.arange(len(scores)), chosen].astype(np.float64), np.zeros(len(scores))
+    with np.errstate(over="ignore"):
+        sums = np.exp(scores, out=scores) @ ones
+    far = np.flatnonzero(~((sums > 1e-20) & (sums < 1e30)))
+    if len(far):  # beyond what 32 bits hold: shift these rows by their highest score
+        scores = predicted[far] @ choices
+        highest = scores.max(axis=1)
+        sums[far], shift[far] = np.exp(scores - highest[:, None]) @ ones, highest
+    return own - shift - np.log(sums)
 
 
 def _move(parameter: np.ndarray, squares: np.ndarray, places: np.ndarray, steps: np.ndarray, rows: int, rate: float) -> None:
     """Move each place by its summed steps, less far the more it has moved."""
     step = (steps / rows).astype(np.float32)
-    square = squares.take(places, 0) + step * step
+    square = squares.take(places, 0)
+    square += step * step
     squares[places] = square
-    parameter[places] = parameter.take(places, 0) + rate * step / np.sqrt(square)
+    step *= rate
+    step /= np.sqrt(square, out=square)
+    step += parameter.take(places, 0)
+    parameter[places] = step
 
 
-def train_model(encoded: DataFrame, mass: np.ndarray) -> LogBilinearModel:
-    """Train on every row of ``units``. Each task returns its parameters in
-    parts; a part's average over all tasks, weighted by the tokens they saw, is
-    made where its rows meet, and only the averages reach the driver."""
+PARTS_SCHEMA = "part int, weight double, parameters binary"
+PARTS = pa.schema([("part", pa.int32()), ("weight", pa.float64()), ("parameters", pa.binary())])
+
+
+def train_by_task(encoded: DataFrame, mass: np.ndarray) -> DataFrame:
+    """Train a model on every row of ``units`` in each task, and return its
+    parameters in parts, with the tokens it saw as their weight. There are no
+    more tasks than run at once, so that the parameters to average do not
+    multiply with the corpus."""
     shared = encoded.sparkSession.sparkContext.broadcast(mass)
-    schema = pa.schema([("part", pa.int32()), ("weight", pa.float64()), ("parameters", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, random, seen = LogBilinearModel(shared.value), np.random.default_rng(11), 0
@@ -333,7 +382,15 @@ def train_model(encoded: DataFrame, mass: np.ndarray) -> LogBilinearModel:
         if seen:
             flat = np.concatenate([p.ravel() for p in model.parameters()])
             for part, at in enumerate(range(0, len(flat), AVERAGED_AT_ONCE)):
-                yield pa.RecordBatch.from_pylist([{"part": part, "weight": float(seen), "parameters": flat[at : at + AVERAGED_AT_ONCE].tobytes()}], schema=schema)
+                yield pa.RecordBatch.from_pylist([{"part": part, "weight": float(seen), "parameters": flat[at : at + AVERAGED_AT_ONCE].tobytes()}], schema=PARTS)
+
+    return encoded.select("units").coalesce(encoded.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, PARTS_SCHEMA)
+
+
+def train_model(encoded: DataFrame, mass: np.ndarray) -> LogBilinearModel:
+    """The average of the models that the tasks trained, weighted by the tokens
+    they saw. It is made where the rows of a part meet, and only the averages
+    reach the driver."""
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, seen = {}, Counter()
@@ -342,10 +399,9 @@ def train_model(encoded: DataFrame, mass: np.ndarray) -> LogBilinearModel:
             sums[part] = sums.get(part, 0.0) + weight * np.frombuffer(row["parameters"], np.float32).astype(np.float64)
             seen[part] += weight
         for part, total in sums.items():
-            yield pa.RecordBatch.from_pylist([{"part": part, "weight": seen[part], "parameters": (total / seen[part]).astype(np.float32).tobytes()}], schema=schema)
+            yield pa.RecordBatch.from_pylist([{"part": part, "weight": seen[part], "parameters": (total / seen[part]).astype(np.float32).tobytes()}], schema=PARTS)
 
-    columns = "part int, weight double, parameters binary"
-    parts = encoded.select("units").mapInArrow(run, columns).repartition("part").mapInArrow(average, columns).toArrow().sort_by("part")
+    parts = train_by_task(encoded, mass).repartition("part").mapInArrow(average, PARTS_SCHEMA).toArrow().sort_by("part")
     model = LogBilinearModel(mass)
     if parts.num_rows:
         flat, at = np.frombuffer(b"".join(parts["parameters"].to_pylist()), np.float32), 0

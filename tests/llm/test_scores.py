@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gambit.llm.language_model import LogBilinearModel, contexts, score_documents
+from gambit.llm.language_model import LogBilinearModel, contexts, score_documents, train_by_task
 from gambit.llm.mixing import mix_sources, mixed_documents
 from gambit.llm.quality import fit_quality, grade_documents, select_documents
 from gambit.llm.topk import integer_weights, top_k
@@ -124,6 +124,21 @@ def test_chances_of_all_units_sum_to_one():
         model.train(tokens, before, draw)
 
 
+def test_trained_parameters_do_not_multiply_with_the_partitions(spark):
+    units = np.arange(20, dtype=np.int32).tobytes()
+    encoded = spark.createDataFrame([(bytearray(units),)] * 200, "units binary").repartition(5 * spark.sparkContext.defaultParallelism)
+    parts = train_by_task(encoded, np.ones(20)).collect()
+    assert len(parts) <= spark.sparkContext.defaultParallelism and sum(p["weight"] for p in parts) == 200 * 20
+
+
+def test_chances_hold_for_very_large_scores():
+    model = LogBilinearModel(np.ones(30))
+    model.classes.vectors *= 3000
+    model.units.vectors += np.arange(30, dtype=np.float32)[:, None] * 100
+    before = np.tile(np.array([3, 1, 4, 1]), (30, 1))
+    assert (10 ** model.log10_chances(np.arange(30), before)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_quality_on_held_out_documents(spark):
     # invented texts: some hold a made-up insult, some are marked up with symbols
     kinds = [("", ""), ("", " grumblewort"), (" &&& ### $$$", ""), (" &&& ###", " grumblewort")]
